@@ -4,7 +4,22 @@ What a job writes goes to a new folder in the shared working space. To choose th
 call the functions that these plans are made of.
 """
 
-from importlib import resources
+import inspect
+from collections.abc import Callable
+from importlib import import_module, resources
+
+_AREAS = ("producing", "landing", "following", "upkeep", "health", "people", "learning")
+
+
+def catalog() -> dict[str, Callable]:
+    """Every plan, by name."""
+    modules = [import_module(f"{__name__}.{area}") for area in _AREAS]
+    return {
+        name: plan
+        for module in modules
+        for name, plan in inspect.getmembers(module, inspect.isfunction)
+        if plan.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def equivalent_sql() -> dict[str, str]:
