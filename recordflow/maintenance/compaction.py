@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from recordflow import storage
 from recordflow.functions.folders import from_folder_name
 from recordflow.functions.times import utc_date
 from recordflow.operators.lookup import lookup
 from recordflow.operators.skew import shuffle_partitions
-from recordflow.schemas import TEXT, struct_of
+from recordflow.schemas import LONG, TEXT, joined, struct_of
 from recordflow.sinks.commits import Commit, CommitFolder
 from recordflow.sinks.files import with_topic_folder
 from recordflow.sources.landed import data_lines
-from recordflow.workspace import materialize
+from recordflow.workspace import materialize, small_frame
 
 _FOLDER = ("topic", "landed_date")
 _STORED = struct_of(value=TEXT, topic=TEXT, landed_date=DateType())
@@ -69,10 +70,12 @@ def compact(
 
 
 def _checked_report(spark: SparkSession, path: str, planned: DataFrame) -> DataFrame:
+    if any(storage.matching(spark, path, "topic=*")):
+        lines = spark.read.schema(_STORED).text(path).select("*", "_metadata.*")
+    else:
+        lines = small_frame(spark, [], joined(_STORED, struct_of(file_name=TEXT, file_size=LONG)))
     stored = (
-        spark.read.schema(_STORED)
-        .text(path)
-        .groupBy(*_FOLDER, "_metadata.file_name", "_metadata.file_size")
+        lines.groupBy(*_FOLDER, "file_name", "file_size")
         .agg(F.count("*").alias("lines"))
         .groupBy(from_folder_name(F.col("topic")).alias("topic"), "landed_date")
         .agg(

@@ -11,7 +11,7 @@ def comparable(value):
     if isinstance(value, float) and math.isnan(value):
         return "not a number"
     if isinstance(value, datetime) and value.tzinfo:
-        return value.astimezone(timezone.utc)
+        return value.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(value, (tuple, list)):
         return tuple(map(comparable, value))
     return value
