@@ -3,19 +3,21 @@
 1. Records that agree once case, accents and spacing are ignored collapse into one profile.
 2. Profiles are grouped in several ways, and each is compared with its group's commonest profile.
    Every member of every group is scored, and the work is linear however large a group is.
-3. EM learns from the counts of comparison patterns how fields agree when they are shared, and how
-   often a pair is one person and not housemates, relatives, namesakes or sharers of a mailbox.
+3. Agreement counts for more the rarer the value is, so a placeholder email or a common name proves
+   little. EM learns how reliably shared fields agree, and how often a pair is one person rather
+   than housemates, relatives or strangers.
 4. Likely pairs are chained into persons.
 """
 
 import unicodedata
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from recordflow.functions.common import all_of, constant
+from recordflow.functions.common import all_of
 from recordflow.functions.users import NULL_TEXT, email_key
 from recordflow.operators.components import connected_components
 from recordflow.operators.lookup import lookup
@@ -36,26 +38,16 @@ _GROUPINGS = (
     ("given", "family", "home"),
 )
 
-# The fields that two profiles share, by how they are related. Other fields agree only by chance.
-_RELATIONS = {
-    "same person": _FIELDS,
-    "housemates": ("home",),
-    "relatives": ("family", "home"),
-    "namesakes": ("given", "family"),
-    "one mailbox": ("email",),
-}
+# The fields that two profiles share, by how they are related. Strangers share none.
+_RELATIONS = {"same person": _FIELDS, "relatives": ("family", "home"), "housemates": ("home",)}
+_SHARES = np.array([[name in shared for name in _FIELDS] for shared in _RELATIONS.values()])
 
-# How a field compares. A pattern holds one such level per field, as a number in base four.
-_MISSING, _DIFFERENT, _CLOSE, _SAME = range(4)
-_LEVELS = 4
-_PATTERNS = _LEVELS ** len(_FIELDS)
+# How a field compares. A missing field is no evidence either way.
+_DIFFERENT, _CLOSE, _SAME, _MISSING = range(4)
 
-# Crowded groups hold more strangers, so relations are counted apart for each fourfold in size.
-_CROWD_CLASSES = 4
-
-# A profile weighs as its records do, up to this many, so that no one person decides the model.
-_MAX_WEIGHT = 10
-_EM_STEPS = 200
+# Imagined comparisons of a shared field that start the fit and steady it, by level.
+_PRIOR_COMPARISONS = (1.0, 1.0, 18.0)
+_EM_STEPS = 50
 
 
 class Linkage(NamedTuple):
@@ -75,14 +67,10 @@ def link_records(users: DataFrame, threshold: float = 0.9) -> Linkage:
     profiles = records.groupBy("node", *_FIELDS).agg(
         F.min("record_id").alias("first_record"), F.count("*").alias("records")
     )
-    profiles = materialize(profiles, "profiles")
-    compared = materialize(_compare(_candidates(profiles), profiles), "comparisons")
-
-    tallies = compared.groupBy("is_random", "crowd", "pattern").agg(F.sum("weight")).collect()
-    scores = constant(_fit(tallies).ravel().tolist(), "array<double>")
-    pairs = compared.where(~F.col("is_random") & (F.col("a") != F.col("b"))).withColumn(
-        "score", F.get(scores, F.col("crowd") * _PATTERNS + F.col("pattern"))
-    )
+    profiles = materialize(_with_frequencies(profiles), "profiles")
+    population = max(profiles.count(), 1)
+    compared = materialize(_compare(_candidates(profiles), profiles, population), "comparisons")
+    pairs = compared.withColumn("score", _score(*_fit(_tallies(compared), population)))
     labels = connected_components(pairs.where(F.col("score") >= threshold).select("a", "b"))
     best = (
         pairs.select(F.explode(F.array("a", "b")).alias("node"), "score")
@@ -134,85 +122,116 @@ def _folded(column: str) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(plain, r"\p{M}", ""), r"\s+", " "))
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Each profile ``a`` with the commonest profile ``b`` of each of its groups.
-
-    One more grouping is random. Its pairs show how often fields agree by chance.
-    """
-    groups = [
-        F.when(all_of(F.col(name).isNotNull() for name in names), F.xxhash64(F.lit(at), *names))
-        for at, names in enumerate(_GROUPINGS)
-    ]
-    by_lot = F.pmod(F.xxhash64("node"), F.lit(profiles.count() // 2 + 1))
-    members = (
-        profiles.select("node", "records", F.posexplode(F.array(by_lot, *groups)))
-        .where(F.col("col").isNotNull())
-        .select("node", "records", (F.col("pos") == 0).alias("is_random"), F.col("col").alias("group"))
+def _with_frequencies(profiles: DataFrame) -> DataFrame:
+    """Add ``frequency``: for each field, how many profiles have the same value."""
+    hashes = F.array(*(_group([name]) for name in _FIELDS))
+    values = profiles.select("node", F.posexplode(hashes).alias("field", "value")).dropna()
+    repeated = values.groupBy("value").count().where(F.col("count") > 1)
+    counts = [F.max(F.when(F.col("field") == at, F.col("count"))) for at in range(len(_FIELDS))]
+    frequencies = (
+        lookup(values, repeated, ["value"], "inner")
+        .groupBy("node")
+        .agg(F.array(*counts).alias("frequency"))
     )
-    leaders = members.groupBy("is_random", "group").agg(
-        F.max_by("node", F.struct("records", "node")).alias("b"), F.count("*").alias("size")
+    return profiles.join(frequencies, "node", "left")
+
+
+def _group(names: Sequence[str]) -> Column:
+    is_complete = all_of(F.col(name).isNotNull() for name in names)
+    return F.when(is_complete, F.xxhash64(F.lit(" ".join(names)), *names))
+
+
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Each profile paired with the commonest profile of each of its groups."""
+    groups = F.explode(F.array_compact(F.array(*map(_group, _GROUPINGS))))
+    members = profiles.select("node", "records", groups.alias("group"))
+    leaders = (
+        members.groupBy("group")
+        .agg(F.max_by("node", F.struct("records", "node")).alias("leader"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
     )
-    crowd = F.least(F.floor(F.log(4.0, F.min("size"))), F.lit(_CROWD_CLASSES - 1))
     return (
-        lookup(members, leaders, ["is_random", "group"], "inner")
-        .groupBy(F.col("node").alias("a"), "b", "is_random")
-        .agg(crowd.cast("int").alias("crowd"))
+        lookup(members, leaders, ["group"], "inner")
+        .where(F.col("node") != F.col("leader"))
+        .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+        .distinct()
     )
 
 
-def _compare(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
+def _compare(candidates: DataFrame, profiles: DataFrame, population: int) -> DataFrame:
+    """Per pair and field, the level of agreement and the log of how rarely strangers reach it."""
     pairs = materialize(candidates, "candidates")
     for side in "ab":
         details = profiles.select(F.col("node").alias(side), F.struct("*").alias(f"profile_{side}"))
         pairs = lookup(pairs, details, [side], "inner")
     one, other = F.col("profile_a"), F.col("profile_b")
-    pattern = sum(_level(one[name], other[name]) * _LEVELS**at for at, name in enumerate(_FIELDS))
-    # A profile's pair with itself stands for its repeated records.
-    repeats = F.when(F.col("is_random"), 0).otherwise(one["records"] - 1)
-    weight = F.when(F.col("a") == F.col("b"), repeats).otherwise(one["records"])
-    return pairs.select(
-        *candidates.columns,
+
+    def surprise(at: int) -> Column:
+        # A profile cannot be its own stranger, so it is not counted among the value's holders.
+        holders = F.greatest(one["frequency"][at], other["frequency"][at], F.lit(2)) - 1
+        is_agreed = F.col("levels")[at].isin(_CLOSE, _SAME)
+        return F.when(is_agreed, F.log(population / holders)).otherwise(0.0)
+
+    levels = F.array(*(_level(one[name], other[name]) for name in _FIELDS))
+    return pairs.withColumn("levels", levels).select(
+        "a",
+        "b",
         one["first_record"].alias("record_a"),
         other["first_record"].alias("record_b"),
-        pattern.alias("pattern"),
-        F.least(weight, F.lit(_MAX_WEIGHT)).alias("weight"),
+        "levels",
+        F.array(*map(surprise, range(len(_FIELDS)))).alias("surprises"),
     )
 
 
 def _level(one: Column, other: Column) -> Column:
+    """A slip of the pen is close, but another house number or mailbox number is different."""
     allowed = F.when(F.least(F.length(one), F.length(other)) >= 5, 2).otherwise(1)
+    same_digits = F.regexp_replace(one, r"\D", "") == F.regexp_replace(other, r"\D", "")
     return (
         F.when(one.isNull() | other.isNull(), _MISSING)
         .when(one == other, _SAME)
-        .when(F.levenshtein(one, other, 2).between(1, allowed), _CLOSE)
+        .when(F.levenshtein(one, other, 2).between(1, allowed) & same_digits, _CLOSE)
         .otherwise(_DIFFERENT)
     )
 
 
-def _fit(tallies: list[Row]) -> np.ndarray:
-    """The match probability of every crowd class and pattern, from at most 2,048 tallies."""
-    counts = np.zeros((2, _CROWD_CLASSES, _PATTERNS))
-    for is_random, crowd, pattern, weight in tallies:
-        counts[int(is_random), crowd, pattern] = weight
-    observed, by_chance = counts
+def _tallies(compared: DataFrame) -> list[Row]:
+    """Pairs counted by levels and coarse surprise: at most 22 states per field for any population
+    under ten trillion, and in practice a few thousand rows in all."""
+    coarse = F.transform("surprises", lambda surprise: F.floor(surprise / 3))
+    means = F.array(*(F.avg(F.col("surprises")[at]) for at in range(len(_FIELDS))))
+    tallies = compared.groupBy("levels", coarse.alias("coarse")).agg(means, F.count("*"))
+    return tallies.drop("coarse").collect()
 
-    # shows[pattern, field, level]. A missing field shows nothing, and so is no evidence.
-    levels = np.arange(_PATTERNS)[:, None] // _LEVELS ** np.arange(len(_FIELDS)) % _LEVELS
-    shows = levels[:, :, None] == np.array([_DIFFERENT, _CLOSE, _SAME])
-    shares = np.array([[name in shared for name in _FIELDS] for shared in _RELATIONS.values()])
 
-    def normalised(weights: np.ndarray) -> np.ndarray:
-        return weights / weights.sum(axis=-1, keepdims=True)
+def _fit(tallies: list[Row], population: int) -> tuple[np.ndarray, np.ndarray]:
+    """The prior odds of each relation against strangers, and each shared field's level chances."""
+    levels, surprises = (np.reshape([row[at] for row in tallies], (-1, len(_FIELDS))) for at in (0, 1))
+    pairs = np.array([row[2] for row in tallies])
+    shows = levels[:, :, None] == np.array([_DIFFERENT, _CLOSE, _SAME])
 
-    agreeing, disagreeing = np.array([1.0, 1.0, 18.0]), np.array([100.0, 0.1, 0.1])
-    if_unshared = normalised(np.einsum("cp,pfl->fl", by_chance, shows) + disagreeing)
-    if_shared = normalised(np.tile(agreeing, (len(_FIELDS), 1)))
-    mix = normalised(np.ones((_CROWD_CLASSES, len(_RELATIONS))))
+    related_pairs = np.full(len(_RELATIONS), population / 2)
+    comparisons = np.tile(_PRIOR_COMPARISONS, (len(_FIELDS), 1))
     for _ in range(_EM_STEPS):
-        per_field = np.log(np.where(shares[:, :, None], if_shared, if_unshared))
-        likelihood = np.exp(np.einsum("pfl,rfl->pr", shows, per_field))
-        posterior = normalised(mix[:, None, :] * likelihood)
-        explained = observed[:, :, None] * posterior
-        mix = normalised(explained.sum(axis=1) + 1)
-        if_shared = normalised(np.einsum("cpr,rf,pfl->fl", explained, shares, shows) + agreeing)
-    return posterior[:, :, 0]
+        priors = related_pairs / (population**2 / 2)
+        chances = comparisons / comparisons.sum(axis=1, keepdims=True)
+        evidence = (shows * np.log(chances)).sum(axis=2) + surprises
+        odds = priors * np.exp(evidence @ _SHARES.T)
+        explained = pairs[:, None] * odds / (1 + odds.sum(axis=1, keepdims=True))
+        related_pairs = explained.sum(axis=0) + 1
+        comparisons = np.einsum("tr,rf,tfl->fl", explained, _SHARES, shows) + _PRIOR_COMPARISONS
+    return priors, chances
+
+
+def _score(priors: np.ndarray, chances: np.ndarray) -> Column:
+    """The probability that a compared pair is the same person."""
+    evidence = {
+        name: F.get(F.lit([*np.log(chances[at]).tolist(), 0.0]), F.col("levels")[at])
+        + F.col("surprises")[at]
+        for at, name in enumerate(_FIELDS)
+    }
+    odds = [
+        F.exp(sum(evidence[name] for name in shared)) * prior
+        for prior, shared in zip(priors.tolist(), _RELATIONS.values())
+    ]
+    return odds[0] / (1 + sum(odds))

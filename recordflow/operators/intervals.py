@@ -22,11 +22,13 @@ def lowest_cover(ranges: DataFrame, keys: Sequence[str], value: str) -> DataFram
     longest = ranges.agg(F.max(end.cast("decimal(20,0)") - begin)).first()[0] or 1
     levels = F.explode(F.lit(list(range(int(longest).bit_length())))).alias("level")
 
-    first_inside, last_inside = shift_right(begin - 1, level) + 1, shift_right(end, level) - 1
+    is_unaligned = F.call_function("shiftleft", shift_right(begin, level), level) != begin
+    first_inside = shift_right(begin, level) + is_unaligned.cast("int")
+    past_inside = shift_right(end, level)
     blocks = (
         ranges.select("*", levels)
-        .where(first_inside <= last_inside)
-        .withColumn("block", F.explode(F.array(first_inside, last_inside)))
+        .where(first_inside < past_inside)
+        .withColumn("block", F.explode(F.array(first_inside, past_inside - 1)))
         .groupBy(*keys, "level", "block")
         .agg(F.min(value).alias(value))
     )

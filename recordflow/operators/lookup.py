@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators import skew
+from recordflow.schemas import only
 
 # A stream cannot be sampled ahead, so each of its keys is spread this many ways.
 _STREAM_SALTS = 32
@@ -39,5 +40,6 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         tiers.setdefault(1 << frequency.bit_length(), set()).add(key)
     if not tiers:
         return None
-    salts = (F.when(skew.hash_is_among(keys, hashes), ways) for ways, hashes in tiers.items())
+    typed = only(rows.schema, *keys)
+    salts = (F.when(skew.hash_is_among(typed, hashes), ways) for ways, hashes in tiers.items())
     return F.coalesce(*salts, F.lit(1))

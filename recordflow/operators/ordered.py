@@ -91,7 +91,7 @@ def scan(
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
 
-    is_hot = skew.hash_is_among(keys, {cut[0] for cut in cuts})
+    is_hot = skew.hash_is_among(only(rows.schema, *keys), {cut[0] for cut in cuts})
     blocks = rows.withColumn("_block", F.when(is_hot, _cuts_passed(rows, keys, order, cuts)))
     block_keys = [*keys, "_block"]
     within = Window.partitionBy(*block_keys).orderBy(*order)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SAMPLE_RATE_SETTING = "spark.recordflow.skew.sampleRate"
 _DEFAULT_SAMPLE_RATE = "0.001"
@@ -33,10 +34,10 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def hash_is_among(keys: Sequence[str], hashes: set[int]) -> Column:
-    """Whether the ``key_hash`` of a row is one of ``hashes``, by a set lookup."""
-    names = ", ".join(f"`{name}`" for name in keys)
-    return F.expr(f"xxhash64({names}) IN ({', '.join(f'{value}L' for value in sorted(hashes))})")
+def hash_is_among(keys: StructType, hashes: set[int]) -> Column:
+    """Whether a row's ``key_hash`` is one of ``hashes``, which were taken of keys of these types."""
+    typed = ", ".join(f"try_cast(`{key.name}` AS {key.dataType.simpleString()})" for key in keys)
+    return F.expr(f"xxhash64({typed}) IN ({', '.join(f'{value}L' for value in sorted(hashes))})")
 
 
 def sample_hot_rows(rows: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> list[Row]:

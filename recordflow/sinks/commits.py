@@ -62,7 +62,7 @@ class CommitFolder:
         if not paths:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).format(file_format).option("basePath", self.root)
-        return reader.load(list(paths)).select(*schema.names)
+        return reader.load([storage.escape_glob(path) for path in paths]).select(*schema.names)
 
     def _describe(self, folder: str) -> Commit:
         number, label, _ = folder.removeprefix(_PREFIX).split(".")
