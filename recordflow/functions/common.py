@@ -14,10 +14,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return functools.reduce(operator.or_, conditions)
-
-
 def names_that_hold(conditions: dict[str, Column]) -> Column:
     """The names of the true conditions, joined by commas; empty if there are none."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
@@ -31,8 +27,8 @@ def constant(value: list | dict, data_type: DataType | str) -> Column:
 def once(expensive: Column) -> Column:
     """``expensive`` as a top-level column that is computed once per row.
 
-    Catalyst copies a projected expression into every filter that uses it. It does not look through
-    a generator, so exploding a one-element array keeps a JSON parse from being repeated.
+    Catalyst copies a projected expression into the filters and lambdas that use it. It does not
+    look through a generator, so exploding a one-element array keeps the work from being repeated.
     """
     return F.explode(F.array(expensive))
 

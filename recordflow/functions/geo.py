@@ -1,7 +1,5 @@
 """Positions on a spherical Earth."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,13 +23,17 @@ def unit_vector(latitude: Column | str, longitude: Column | str) -> Column:
     )
 
 
-def distance_km(here: Column, there: Column) -> Column:
-    """The great-circle distance between unit vectors. It equals the haversine distance."""
-    dx, dy, dz = (here[axis] - there[axis] for axis in AXES)
-    half_chord = F.sqrt(dx * dx + dy * dy + dz * dz) / 2
-    return F.asin(F.least(half_chord, F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
+def squared_chord(here: Column, there: Column) -> Column:
+    """The squared straight distance between unit vectors: cheap, and in the order of true distance."""
+    dx, dy, dz = ((here[axis] - there[axis]) ** 2 for axis in AXES)
+    return dx + dy + dz
+
 
+def surface_km(squared: Column) -> Column:
+    """The great-circle distance that belongs to a ``squared_chord``."""
+    return F.atan2(F.sqrt(squared), F.sqrt(F.abs(4 - squared))) * (2 * EARTH_RADIUS_KM)
 
-def chord(kilometres: float) -> float:
-    """The straight distance between unit vectors that are this far apart on the surface."""
-    return 2 * math.sin(min(kilometres / EARTH_RADIUS_KM, math.pi) / 2)
+
+def distance_km(here: Column, there: Column) -> Column:
+    """The great-circle distance between unit vectors. It equals the haversine distance."""
+    return surface_km(squared_chord(here, there))

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,9 @@ def digest_as_decimal(digest: Column) -> Column:
     high, low = (F.conv(digest.substr(at, 16), 16, 10).cast("decimal(20,0)") for at in (1, 17))
     word_tens, word_units = divmod(2**64, 10)
     units = high * word_units + low
-    tens = high * word_tens + F.floor(units / 10)
-    return F.regexp_replace(F.concat(tens.cast("string"), (units % 10).cast("string")), "^0", "")
+    # Decimal division and remainder are several times slower than this product and these texts.
+    tens = high * word_tens + F.floor(units * F.lit(Decimal("0.1")))
+    return F.concat(F.ltrim(tens.cast("string"), F.lit("0")), units.cast("string").substr(-1, 1))
 
 
 def hmac_sha256(spark: SparkSession, secret: str) -> Callable[[Column], Column]:

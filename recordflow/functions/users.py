@@ -10,7 +10,8 @@ NULL_TEXT = "None"
 
 _DIGITS = r"\d++(?:_\d++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?"
-_NUMBER = rf"(?i)\A\s*[+-]?(?:{_DECIMAL}|inf|infinity|nan)\s*\z"
+# The group leaves out surrounding white space and the sign of a NaN.
+_NUMBER = rf"(?i)\A\s*(?:[+-](?=n))?([+-]?(?:{_DECIMAL}|inf|infinity)|nan)\s*\z"
 
 
 def printed(piece: Column) -> Column:
@@ -33,8 +34,7 @@ def lenient_double(text: Column) -> Column:
 
     A bare cast differs both ways: it takes ``4.5d`` and ``0x1p4`` but not ``1_000`` or ``-nan``.
     """
-    castable = F.regexp_replace(text, r"[\s_]|[+-](?=[nN])", "")
-    return F.when(text.rlike(_NUMBER), castable.try_cast("double"))
+    return F.replace(F.regexp_extract(text, _NUMBER, 1), F.lit("_")).try_cast("double")
 
 
 def email_key(email: Column | str = "email") -> Column:
@@ -42,6 +42,11 @@ def email_key(email: Column | str = "email") -> Column:
     return F.lower(F.nullif(F.trim(email), F.lit("")))
 
 
+def user_only_if(condition: Column) -> dict[str, Column]:
+    """The nine user columns by name, all null in the rows where ``condition`` does not hold."""
+    return {name: F.when(condition, F.col(name)) for name in USER_COLUMNS}
+
+
 def is_empty_user() -> Column:
     """Whether all nine user columns are null, as they are for an unreadable message."""
     return F.expr(" AND ".join(f"{name} IS NULL" for name in USER_COLUMNS))

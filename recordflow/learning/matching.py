@@ -21,6 +21,7 @@ from recordflow.functions.common import all_of
 from recordflow.functions.users import NULL_TEXT, email_key
 from recordflow.operators.components import connected_components
 from recordflow.operators.lookup import lookup
+from recordflow.operators.skew import settled
 from recordflow.workspace import materialize
 
 _FIELDS = ("given", "family", "email", "home")
@@ -67,7 +68,7 @@ def link_records(users: DataFrame, threshold: float = 0.9) -> Linkage:
     profiles = records.groupBy("node", *_FIELDS).agg(
         F.min("record_id").alias("first_record"), F.count("*").alias("records")
     )
-    profiles = materialize(_with_frequencies(profiles), "profiles")
+    profiles = materialize(_with_frequencies(settled(profiles, "profiles")), "profiles")
     population = max(profiles.count(), 1)
     compared = materialize(_compare(_candidates(profiles), profiles, population), "comparisons")
     pairs = compared.withColumn("score", _score(*_fit(_tallies(compared), population)))

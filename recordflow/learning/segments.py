@@ -34,10 +34,7 @@ def fit_centres(users: DataFrame, count: int = 12, seed: int = 0) -> list[Centre
         return []
     if count > 1:
         candidates.append(_k_means(cells, count, seed))
-    distances = placed.select(
-        *(_nearest(centres).alias(f"nearest_{at}") for at, centres in enumerate(candidates))
-    )
-    costs = distances.agg(*(F.sum(_distance(name) ** 2) for name in distances.columns)).first()
+    costs = placed.agg(*(F.sum(_angle_to_nearest(centres) ** 2) for centres in candidates)).first()
     return sorted(min(zip(costs, candidates))[1])
 
 
@@ -48,7 +45,8 @@ def assign_segments(users: DataFrame, centres: list[Centre]) -> DataFrame:
     centre = F.get(constant(centres, "array<array<double>>"), F.col("segment"))
     return (
         _placed(users)
-        .withColumn("segment", _nearest(centres)["segment"])
+        .withColumn("chords", _squared_chords(centres))
+        .withColumn("segment", (F.array_position("chords", F.array_min("chords")) - 1).cast("int"))
         .select(
             "record_id",
             "segment",
@@ -88,19 +86,17 @@ def _k_means(cells: DataFrame, count: int, seed: int) -> list[Centre]:
     return [_to_centre(*centre) for centre in model.clusterCenters()]
 
 
-def _nearest(centres: list[Centre]) -> Column:
-    """The squared ``chord`` from ``position`` to the nearest centre, and that ``segment``."""
-    options = []
-    for segment, centre in enumerate(centres):
+def _squared_chords(centres: list[Centre]) -> Column:
+    """The squared straight distance from ``position`` to each centre."""
+    chords = []
+    for centre in centres:
         gaps = [f"(position.{axis} - {at!r}D)" for axis, at in zip(AXES, _to_vector(centre))]
-        chord = " + ".join(f"{gap} * {gap}" for gap in gaps)
-        options.append(F.expr(f"named_struct('chord', {chord}, 'segment', {segment})"))
-    return F.least(*options) if len(options) > 1 else options[0]
+        chords.append(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    return F.expr(f"array({', '.join(chords)})")
 
 
-def _distance(nearest: str) -> Column:
-    """Half the angle to the nearest centre, which ranks candidates as kilometres would."""
-    return F.asin(F.least(F.sqrt(f"{nearest}.chord") / 2, F.lit(1.0)))
+def _angle_to_nearest(centres: list[Centre]) -> Column:
+    return 2 * F.asin(F.least(F.sqrt(F.array_min(_squared_chords(centres))) / 2, F.lit(1.0)))
 
 
 def _to_vector(centre: Centre) -> tuple[float, float, float]:

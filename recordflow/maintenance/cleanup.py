@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from recordflow import storage
 from recordflow.operators.lookup import lookup
 from recordflow.operators.ordered import scan, sum_before
+from recordflow.operators.skew import settled
 from recordflow.schemas import LANDED_LINE
 from recordflow.sinks.files import write_table
-from recordflow.sources.landed import data_lines, landed_users
+from recordflow.sources.landed import data_lines, is_blank, is_hidden, landed_users, with_topic
 from recordflow.sources.synthetic import FallbackLists
 from recordflow.workspace import materialize
 
@@ -61,6 +62,32 @@ def drop_replays(lines: DataFrame, target: str) -> DataFrame:
     return files
 
 
+def triage_leftovers(lines: DataFrame) -> DataFrame:
+    """For each hidden file, whether removing it would lose a line that its topic has nowhere else.
+
+    Failed writes leave such files behind. The ``verdict`` is ``marker`` for a file without text,
+    ``redundant`` if visible files hold all of its lines too, and ``salvage`` otherwise.
+    """
+    keyed = with_topic(lines).withColumn("digest", F.unhex(F.sha2("line_text", 256)))
+    content = ["topic", "digest"]
+    hidden = keyed.where(is_hidden()).select("file_path", *content, (~is_blank()).alias("has_text"))
+    hidden = settled(hidden, "leftovers")
+    visible = keyed.where(~is_hidden()).select(content)
+    landed = lookup(visible, hidden.select(content).distinct(), content, "left_semi").distinct()
+    is_unique = F.col("has_text") & F.col("is_landed").isNull()
+    verdict = (
+        F.when(F.col("line_count") == 0, "marker")
+        .when(F.col("unique_lines") == 0, "redundant")
+        .otherwise("salvage")
+    )
+    return (
+        lookup(hidden, landed.withColumn("is_landed", F.lit(True)), content)
+        .groupBy("file_path", "topic")
+        .agg(F.count_if("has_text").alias("line_count"), F.count_if(is_unique).alias("unique_lines"))
+        .withColumn("verdict", verdict)
+    )
+
+
 def purge_synthetic(lines: DataFrame, fallback: FallbackLists, target: str) -> DataFrame:
     """Take the synthetic users out of landed lines, and report what happens to each file.
 

@@ -51,8 +51,18 @@ def _forecast_weights(span: int, horizon: int) -> np.ndarray:
     """For each coming hour, the weights that turn a topic's four sums into its fitted value."""
     if span < _PERIOD:
         return np.tile([1 / span, 0.0, 0.0, 0.0], (horizon, 1))
-    hours = np.arange(span + horizon)
-    angles = (hours % _PERIOD) * (2 * math.pi / _PERIOD)
-    terms = np.column_stack([np.ones(len(hours)), hours / span - 0.5, np.sin(angles), np.cos(angles)])
-    past, coming = terms[:span], terms[span:]
-    return np.linalg.solve(past.T @ past, coming.T).T
+    # The hours at one time of day differ only in the trend term, so their count, mean and variance
+    # give their part of the normal matrix, however long the history is.
+    times_of_day = np.arange(_PERIOD)
+    days = (span - 1 - times_of_day) // _PERIOD + 1.0
+    means = _terms_at(times_of_day + _PERIOD * (days - 1) / 2, times_of_day, span)
+    normal = means.T @ (means * days[:, None])
+    normal[1, 1] += np.sum(days * (days**2 - 1) / 12) * (_PERIOD / span) ** 2
+    coming = np.arange(span, span + horizon)
+    return np.linalg.solve(normal, _terms_at(coming, coming % _PERIOD, span).T).T
+
+
+def _terms_at(hours: np.ndarray, times_of_day: np.ndarray, span: int) -> np.ndarray:
+    angles = times_of_day * (2 * math.pi / _PERIOD)
+    trend = hours / span - 0.5
+    return np.column_stack([np.ones(len(hours)), trend, np.sin(angles), np.cos(angles)])

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from recordflow.functions.times import HOUR, MINUTE, slot_number, slot_start
 from recordflow.ingest.polling import planned_fetches
 from recordflow.ingest.producer import INVALID, PUBLISHED, end_runs_at_invalid, judge_requests
-from recordflow.ingest.responses import resolve_requests
+from recordflow.ingest.responses import resolve_requests, usable_results
+from recordflow.operators.lookup import lookup
 from recordflow.operators.ordered import scan, sum_before
 from recordflow.workspace import materialize
 
@@ -53,6 +54,31 @@ def outages(attempts: DataFrame, min_failures: int = 3) -> DataFrame:
     )
 
 
+def retry_yield(attempts: DataFrame) -> DataFrame:
+    """Per endpoint and attempt number, what that attempt gained and cost, to set the retry limit.
+
+    An attempt is ``needed`` unless an earlier one of its request had succeeded. Attempts beyond the
+    usual limit are included, since they show what a higher limit would bring.
+    """
+    attempt, first_success = F.col("attempt"), F.col("first_success")
+    succeeded = usable_results().isNotNull().alias("succeeded")
+    tried = attempts.where(attempt >= 1).select("request_id", attempt, "url", "elapsed_ms", succeeded)
+    tried = materialize(tried.distinct(), "attempts")
+    settling = tried.where("succeeded").groupBy("request_id").agg(F.min(attempt).alias("first_success"))
+    is_needed = first_success.isNull() | (attempt <= first_success)
+    return (
+        lookup(tried, settling, ["request_id"])
+        .groupBy("url", "attempt")
+        .agg(
+            F.count_if(is_needed).alias("needed"),
+            F.count_if(attempt == first_success).alias("gained"),
+            F.count_if(~is_needed).alias("needless"),
+            F.coalesce(F.sum("elapsed_ms"), F.lit(0)).alias("spent_ms"),
+        )
+        .withColumn("success_rate", F.try_divide("gained", "needed"))
+    )
+
+
 def response_times(attempts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per endpoint, percentiles of the response time whose rank is off by at most n / accuracy."""
     percentiles = F.percentile_approx("elapsed_ms", [0.5, 0.9, 0.99], accuracy)

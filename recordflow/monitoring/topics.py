@@ -1,13 +1,14 @@
 """Reports on what topics hold. A message that was delivered twice counts once in all of them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.common import once, single_bit
-from recordflow.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE
+from recordflow.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE, utc_date
 from recordflow.operators.codec import decode
 from recordflow.operators.lookup import lookup
 from recordflow.operators.ordered import max_before, scan
+from recordflow.operators.skew import settled
 from recordflow.schemas import PARTITION, POSITION, USER, USER_COLUMNS, only
 
 
@@ -24,7 +25,7 @@ def is_pending() -> Column:
 
 def lag(messages: DataFrame, progress: DataFrame) -> DataFrame:
     """How far each partition's landing job is behind, in messages, bytes and age."""
-    saved = saved_offsets(progress)
+    saved = settled(saved_offsets(progress), "saved-offsets")
     size = F.coalesce(F.length("msg_value"), F.lit(0)).alias("size")
     pending = F.col("pending_offset").isNotNull()
     # Landed messages share the null key, so only pending ones are shuffled to drop their copies.
@@ -44,6 +45,26 @@ def lag(messages: DataFrame, progress: DataFrame) -> DataFrame:
     return partitions.fillna(0, ["pending_messages", "pending_bytes"])
 
 
+def expiring(messages: DataFrame, progress: DataFrame, retention_s: int = 7 * DAY) -> DataFrame:
+    """Per topic and UTC day, the pending messages that retention deletes unless they land first.
+
+    ``lost_by_then`` is their running total, and so the price of each further day of standstill.
+    """
+    saved = settled(saved_offsets(progress), "saved-offsets")
+    expires_at = F.timestamp_micros(F.unix_micros("msg_time") + retention_s * MICROS_PER_SECOND)
+    # The calendar bounds a topic's days.
+    so_far = Window.partitionBy("topic").orderBy("expiry_date")
+    return (
+        lookup(messages.select(*POSITION, "msg_time"), saved, PARTITION)
+        .where(is_pending())
+        .select(*POSITION, expires_at.alias("expires_at"))
+        .distinct()
+        .groupBy("topic", utc_date("expires_at").alias("expiry_date"))
+        .agg(F.min("expires_at").alias("first_expiry_at"), F.count("*").alias("expiring"))
+        .withColumn("lost_by_then", F.sum("expiring").over(so_far))
+    )
+
+
 def gaps(messages: DataFrame, progress: DataFrame) -> DataFrame:
     """The offset ranges that a landing job would pass over without a word.
 

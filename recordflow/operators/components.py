@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.lookup import lookup
+from recordflow.operators.skew import settled
 from recordflow.schemas import struct_of
 from recordflow.workspace import materialize
 
@@ -63,7 +64,7 @@ def _contract(stars: DataFrame, merged: DataFrame) -> DataFrame:
         .distinct()
     )
     remaining = (
-        lookup(half_done, merged, ["node"], "inner")
+        lookup(settled(half_done, "edges"), merged, ["node"], "inner")
         .where(F.col("a") != F.col("component"))
         .select(F.least("a", "component").alias("a"), F.greatest("a", "component").alias("b"))
         .distinct()

@@ -88,15 +88,13 @@ def scan(
         rows = materialize(rows, "scan")
         cuts = skew.sample_hot_rows(rows, keys, order)[::_SAMPLED_ROWS_PER_BLOCK]
     if not cuts:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
+        return _windowed(rows, keys, order, measures)
 
     is_hot = skew.hash_is_among(only(rows.schema, *keys), {cut[0] for cut in cuts})
     blocks = rows.withColumn("_block", F.when(is_hot, _cuts_passed(rows, keys, order, cuts)))
     block_keys = [*keys, "_block"]
-    within = Window.partitionBy(*block_keys).orderBy(*order)
+    local = _windowed(blocks, block_keys, order, measures)
     across = Window.partitionBy(*keys).orderBy("_block")
-    local = blocks.withColumns({name: m.over(m.value, within) for name, m in measures.items()})
     carried = (
         blocks.where(is_hot)
         .groupBy(*block_keys)
@@ -147,6 +145,16 @@ def first_per_group(
     )
 
 
+def _windowed(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    # Spark sorts fastest on a key's first eight bytes, which many topics and paths have in common.
+    hashed = rows.withColumn("_hash", skew.key_hash(keys))
+    window = Window.partitionBy("_hash", *keys).orderBy(*order)
+    results = {name: measure.over(measure.value, window) for name, measure in measures.items()}
+    return hashed.withColumns(results).drop("_hash")
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recordflow.workspace import materialize
+
 SAMPLE_RATE_SETTING = "spark.recordflow.skew.sampleRate"
 _DEFAULT_SAMPLE_RATE = "0.001"
 
@@ -26,6 +28,14 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def settled(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as they are if they are small, and otherwise materialized.
+
+    Large rows can then be read again cheaply, and rows that only seemed large show their true size.
+    """
+    return rows if is_small(rows) else materialize(rows, label)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.numShufflePartitions()
 

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.lookup import lookup
-from recordflow.operators.skew import shuffle_partitions
+from recordflow.operators.skew import settled, shuffle_partitions
 from recordflow.workspace import materialize
 
 MAX_EDITS = 2
@@ -23,22 +23,21 @@ def near_spellings(texts: DataFrame, keys: Sequence[str], text: str) -> DataFram
     has fewer rows than that, it is cheaper to meet the texts of nearly its length directly. Either
     way no pair is missed, and a text's cost is set by its own length and its near neighbours.
     """
+    texts = settled(texts, "texts")
     sizes = texts.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
     members = lookup(texts, sizes, keys, "inner").select(
-        F.unhex(F.sha2(F.to_json(F.struct(*keys, text)), 256)).alias("id"),
+        F.monotonically_increasing_id().alias("id"),
         F.xxhash64(*keys).alias("group"),
         F.col(text).alias("text"),
         F.floor(F.sqrt(F.col("_size") * 2)).alias("longest_by_variants"),
         F.struct(*texts.columns).alias("row"),
     )
     members = materialize(members, "spellings")
-    signed = members.repartition(shuffle_partitions(members), "id").select(
-        "id", "group", F.explode(_signatures(F.col("text"))).alias("signature")
-    )
+    signed = _signatures(members.drop("row").repartition(shuffle_partitions(members), "id"))
     candidates = (
         signed.withColumnRenamed("id", "id_a")
         .hint("merge")
-        .join(signed.withColumnRenamed("id", "id_b"), ["group", "signature"])
+        .join(signed.withColumnRenamed("id", "id_b"), "signature")
         .where(F.col("id_a") < F.col("id_b"))
         .select("id_a", "id_b")
         .distinct()
@@ -62,25 +61,23 @@ def near_spellings(texts: DataFrame, keys: Sequence[str], text: str) -> DataFram
     )
 
 
-def _signatures(text: Column) -> Column:
-    """Values of which any two texts within two edits share one. The shorter text picks the kind."""
-    length, limit = F.length(text), F.col("longest_by_variants")
-    nothing = F.array().cast("array<bigint>")
-    by_variants = F.when(length - MAX_EDITS <= limit, _deletion_variants(text)).otherwise(nothing)
+def _signatures(members: DataFrame) -> DataFrame:
+    """Hashes of which any two texts within two edits share one. The shorter text picks the kind."""
+    length, limit = F.length("text"), F.col("longest_by_variants")
     nearby_lengths = F.sequence(F.greatest(length - MAX_EDITS, limit + 1), length.cast("long"))
-    return F.concat(by_variants, F.when(length > limit, nearby_lengths).otherwise(nothing))
-
-
-def _deletion_variants(text: Column) -> Column:
-    """Hashes of the text without none, one or two of its characters."""
-    length = F.length(text)
-
-    def without(first: Column, second: Column) -> Column:
-        head, middle = text.substr(F.lit(1), first - 1), text.substr(first + 1, second - first - 1)
-        return F.xxhash64(F.concat(head, middle, text.substr(second + 1, length)))
-
-    # Positions past the end delete nothing.
-    def starting_at(first: Column) -> Column:
-        return F.transform(F.sequence(first + 1, length + 2), lambda second: without(first, second))
-
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), length + 1), starting_at)))
+    by_length = (
+        members.where(length > limit)
+        .withColumn("shorter", F.explode(nearby_lengths))
+        .select("id", F.xxhash64("group", "shorter").alias("signature"))
+    )
+    text, at, start = F.col("text"), F.col("at"), F.col("start")
+    variants = members.where(length - MAX_EDITS <= limit).withColumn("start", F.lit(1))
+    for _ in range(MAX_EDITS):
+        # Deletions go from left to right, once in each run of equal characters. The position past
+        # the end deletes nothing.
+        variants = (
+            variants.withColumn("at", F.explode(F.sequence(start, length + 1)))
+            .where((at == start) | (F.substring(text, at, 1) != F.substring(text, at - 1, 1)))
+            .select("id", "group", at.alias("start"), F.overlay(text, F.lit(""), at, 1).alias("text"))
+        )
+    return by_length.union(variants.select("id", F.xxhash64("group", "text")))

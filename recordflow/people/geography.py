@@ -3,9 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.geo import AXES, chord, distance_km, on_the_globe, unit_vector
+from recordflow.functions.common import once
+from recordflow.functions.geo import (
+    AXES,
+    EARTH_RADIUS_KM,
+    distance_km,
+    on_the_globe,
+    squared_chord,
+    surface_km,
+    unit_vector,
+)
 from recordflow.operators.components import connected_components
 from recordflow.operators.lookup import lookup
+from recordflow.operators.skew import settled
 from recordflow.workspace import materialize
 
 _TIE_KM = 1e-6
@@ -14,52 +24,43 @@ _TIE_KM = 1e-6
 _ONWARD_STEPS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 
 
-def nearest_areas(users: DataFrame, areas: DataFrame, within_km: float = 25.0) -> DataFrame:
+def nearest_areas(
+    users: DataFrame, areas: DataFrame, within_km: float = 25.0, max_list_length: int = 10_000
+) -> DataFrame:
     """For each user on the globe, the nearest postal area within reach, or nulls.
 
-    Space is cut into cubes, and each distinct area centre is listed in the cubes that it can reach.
-    A user needs only the list of its own cube, so a small directory means no shuffle of users.
+    Space is cut into cubes, and each distinct area centre is entered in the at most eight cubes
+    that it reaches. A user needs only its own cube. Its centres normally come as one list, so that
+    a small directory means no shuffle of users; past ``max_list_length`` they come as rows.
     """
-    side = chord(within_km + _TIE_KM)
+    # A straight line is shorter than its arc, so the arc is a safe reach along each axis.
+    arc = within_km / EARTH_RADIUS_KM
     position = F.col("position")
-    cube = [F.floor(position[axis] / side).alias(axis) for axis in AXES]
     centres = (
         areas.where(on_the_globe())
         .groupBy("latitude", "longitude")
         .agg(F.min("area_id").alias("area_id"), F.min_by("country", "area_id").alias("country"))
         .withColumn("position", unit_vector("latitude", "longitude"))
-        .select(F.struct("area_id", "country", "position").alias("area"), *cube)
     )
     for axis in AXES:
-        centres = centres.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    cubes = materialize(centres.groupBy(*AXES).agg(F.collect_list("area").alias("areas")), "cubes")
-
-    def measured(area: Column) -> Column:
-        return F.struct(
-            area["area_id"].alias("area_id"),
-            area["country"].alias("country"),
-            distance_km(position, area["position"]).alias("km"),
-        )
-
+        ends = (F.floor((position[axis] + step) / (2 * arc)) for step in (-arc, arc))
+        centres = centres.withColumn(axis, F.explode(F.sequence(*ends)))
+    centres = centres.select(*AXES, F.struct("area_id", "country", "position.*").alias("area"))
+    centres = settled(centres, "centres")
     placed = (
         users.where(on_the_globe())
         .select("record_id", "nation", unit_vector("latitude", "longitude").alias("position"))
-        .select("*", *cube)
+        .withColumns({axis: F.floor(position[axis] / (2 * arc)) for axis in AXES})
     )
-    limit = F.least(F.array_min("areas.km") + _TIE_KM, F.lit(within_km))
-    nearest = F.col("nearest")
-    matches = F.when(nearest.isNotNull(), F.col("nation").eqNullSafe(nearest["country"]))
-    return (
-        lookup(placed, cubes, AXES)
-        .withColumn("areas", F.transform("areas", measured))
-        .withColumn("limit", limit)
-        .withColumn("nearest", F.array_min(F.filter("areas", lambda a: a["km"] <= F.col("limit"))))
-        .select(
-            "record_id",
-            nearest["area_id"].alias("area_id"),
-            F.when(nearest["km"] <= F.col("limit"), nearest["km"]).alias("distance_km"),
-            matches.alias("nation_matches"),
-        )
+    fits_in_lists = centres.groupBy(*AXES).count().where(F.col("count") > max_list_length).isEmpty()
+    search = _search_lists if fits_in_lists else _search_rows
+    area = F.col("area")
+    matches = F.when(area.isNotNull(), F.col("nation").eqNullSafe(area["country"]))
+    return search(placed, centres, within_km).select(
+        "record_id",
+        "area.area_id",
+        distance_km(position, area).alias("distance_km"),
+        matches.alias("nation_matches"),
     )
 
 
@@ -92,5 +93,40 @@ def busy_regions(users: DataFrame, cells_per_degree: int = 16, min_records: int
     return lookup(labelled, regions, ["component"]).drop("component", "node")
 
 
-def _cell_number(y, x):
+def _search_lists(placed: DataFrame, centres: DataFrame, within_km: float) -> DataFrame:
+    cubes = centres.groupBy(*AXES).agg(F.sort_array(F.collect_list("area")).alias("areas"))
+    chords = F.transform("areas", lambda area: squared_chord(F.col("position"), area))
+    first = F.array_position(F.transform("chords", lambda chord: chord <= F.col("reach")), True)
+    return (
+        lookup(placed, materialize(cubes, "cubes"), AXES)
+        .withColumn("chords", chords)
+        .withColumn("reach", once(_reach(F.array_min("chords"), within_km)))
+        .withColumn("area", F.get("areas", (first - 1).cast("int")))
+    )
+
+
+def _search_rows(placed: DataFrame, centres: DataFrame, within_km: float) -> DataFrame:
+    """Join each distinct position twice, reducing at once: to the least chord, then to the area."""
+    chord = squared_chord(F.col("position"), F.col("area"))
+    spots = settled(placed.select("position", *AXES).distinct(), "spots")
+    reach = _reach(F.min(chord), within_km).alias("reach")
+    reaches = lookup(spots, centres, AXES, "inner").groupBy(*spots.columns).agg(reach)
+    nearest = (
+        lookup(materialize(reaches, "reaches"), centres, AXES, "inner")
+        .where(chord <= F.col("reach"))
+        .groupBy("position")
+        .agg(F.min("area.area_id").alias("area_id"))
+    )
+    by_id = centres.select("area.area_id", "area").distinct()
+    nearest = lookup(materialize(nearest, "nearest"), by_id, ["area_id"]).drop("area_id")
+    return lookup(placed, nearest, ["position"])
+
+
+def _reach(least_chord: Column, within_km: float) -> Column:
+    """The squared chord up to which areas are in reach and tie with the nearest."""
+    kilometres = F.least(surface_km(least_chord) + _TIE_KM, F.lit(within_km))
+    return (2 * F.sin(kilometres / (2 * EARTH_RADIUS_KM))) ** 2
+
+
+def _cell_number(y: Column | int, x: Column | int) -> Column | int:
     return y * 2**32 + x

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.common import once
 from recordflow.functions.geo import on_the_globe
 from recordflow.functions.pseudonyms import hmac_sha256, postcode_pseudonym
 from recordflow.functions.users import NULL_TEXT, email_key
@@ -18,17 +19,13 @@ def reversible_pseudonyms(users: DataFrame, areas: DataFrame, max_digits: int =
 
     The candidates are the postcodes of the directory and all texts of up to ``max_digits`` digits.
     """
-    listed = areas.select("postcode", F.lit("directory").alias("found_by"))
-    guessed = _guesses(users.sparkSession, max_digits).withColumn("found_by", F.lit("guess"))
+    listed = areas.select("postcode", F.lit(True).alias("is_listed"))
+    guessed = _guesses(users.sparkSession, max_digits).withColumn("is_listed", F.lit(False))
     candidates = (
-        listed.unionByName(guessed)
-        .groupBy("postcode")
-        .agg(F.bool_or(F.col("found_by") == "directory").alias("is_listed"))
-        .select(
-            postcode_pseudonym(F.col("postcode")).alias("zip"),
-            "postcode",
-            F.when(F.col("is_listed"), "directory").otherwise("guess").alias("found_by"),
-        )
+        listed.union(guessed)
+        .withColumn("zip", once(postcode_pseudonym(F.col("postcode"))))
+        .groupBy("zip", "postcode")
+        .agg(F.when(F.bool_or("is_listed"), "directory").otherwise("guess").alias("found_by"))
     )
     used = users.where(F.col("zip").isNotNull()).groupBy("zip").agg(F.count("*").alias("records"))
     return used.join(candidates, "zip", "left")

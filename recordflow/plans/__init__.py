@@ -22,7 +22,7 @@ def catalog() -> dict[str, Callable]:
     }
 
 
-def equivalent_sql() -> dict[str, str]:
-    """By plan name, the DuckDB statements that say independently what a plan must return."""
-    files = sorted((resources.files(__name__) / "sql").iterdir(), key=lambda file: file.name)
-    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
+def equivalent_sql(name: str) -> str | None:
+    """The DuckDB statement that says independently what a plan must return, if it has one."""
+    file = resources.files(__name__) / "sql" / f"{name}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None

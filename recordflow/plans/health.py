@@ -11,6 +11,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.lag(*_messages_and_progress(spark, data_dir))
 
 
+def expiring_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and day, the messages that a week's retention deletes unless they land first."""
+    return topics.expiring(*_messages_and_progress(spark, data_dir))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges that have expired or were lost before they could land."""
     return topics.gaps(*_messages_and_progress(spark, data_dir))
@@ -57,6 +62,11 @@ def api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return producers.outages(read_table(spark, data_dir, "fetch_attempts"))
 
 
+def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each further attempt gains and costs at each endpoint."""
+    return producers.retry_yield(read_table(spark, data_dir, "fetch_attempts"))
+
+
 def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated response-time percentiles per endpoint."""
     return producers.response_times(read_table(spark, data_dir, "fetch_attempts"))

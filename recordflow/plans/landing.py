@@ -8,11 +8,8 @@ from recordflow.plans.inputs import new_topic
 from recordflow.schemas import POSITION, USER_COLUMNS
 from recordflow.sources.tables import read_table, stream_table
 from recordflow.streaming.landing import Landing
-from recordflow.streaming.routing import (
-    DeadLetterLanding,
-    after_saved_offsets,
-    land_first_deliveries,
-)
+from recordflow.streaming.redeliveries import land_first_deliveries
+from recordflow.streaming.routing import DeadLetterLanding, after_saved_offsets
 from recordflow.workspace import new_folder
 
 

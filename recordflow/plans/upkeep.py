@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.maintenance.backfill import DailyTable, land_missing
-from recordflow.maintenance.cleanup import drop_replays, purge_synthetic
+from recordflow.maintenance.cleanup import drop_replays, purge_synthetic, triage_leftovers
 from recordflow.maintenance.compaction import compact
 from recordflow.plans.inputs import fallback_lists
 from recordflow.sources.landed import landed_users
@@ -27,6 +27,11 @@ def drop_replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_replays(read_table(spark, data_dir, "landed_lines"), new_folder(spark, "originals"))
 
 
+def triage_leftover_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which leftovers of failed writes can go, and which hold lines that never landed."""
+    return triage_leftovers(read_table(spark, data_dir, "landed_lines"))
+
+
 def purge_synthetic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take synthetic users out of the landed files, and show what that does to each file."""
     lines = read_table(spark, data_dir, "landed_lines")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow import storage
@@ -39,15 +39,25 @@ def list_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines that hold data, with their ``topic``: by default the first segment of the path.
+def with_topic(lines: DataFrame) -> DataFrame:
+    """The lines with their ``topic``, which by default is the first segment of the path."""
+    if "topic" in lines.columns:
+        return lines
+    return lines.withColumn("topic", F.substring_index("file_path", "/", 1))
 
-    Blank lines are passed over, and so are markers and leftovers, which have a path segment that
-    starts with ``_`` or ``.``.
-    """
-    if "topic" not in lines.columns:
-        lines = lines.withColumn("topic", F.substring_index("file_path", "/", 1))
-    return lines.where(~F.col("file_path").rlike(r"(\A|/)[_.]") & F.col("line_text").rlike(r"\S"))
+
+def is_hidden() -> Column:
+    """Whether a line is in a marker or leftover: a path segment starts with ``_`` or ``.``."""
+    return F.col("file_path").rlike(r"(\A|/)[_.]")
+
+
+def is_blank() -> Column:
+    return ~F.col("line_text").rlike(r"\S")
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither hidden nor blank, with their ``topic``."""
+    return with_topic(lines).where(~is_hidden() & ~is_blank())
 
 
 def landed_users(lines: DataFrame, keep: Sequence[str]) -> DataFrame:

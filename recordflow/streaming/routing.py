@@ -15,7 +15,6 @@ from recordflow.schemas import MESSAGE, PARTITION, POSITION, TEXT, USER, joined,
 from recordflow.sinks.commits import CommitFolder
 from recordflow.sinks.files import append_json_lines, with_topic_folder
 from recordflow.streaming import runner
-from recordflow.streaming.landing import Landing
 from recordflow.workspace import materialize
 
 DEAD_LETTER = joined(only(MESSAGE, *POSITION, "msg_value"), struct_of(reason=TEXT))
@@ -44,14 +43,6 @@ def after_saved_offsets(messages: DataFrame, progress: DataFrame) -> DataFrame:
     return lookup(messages, saved, PARTITION).where(is_pending()).select(messages.columns)
 
 
-def land_first_deliveries(
-    messages: DataFrame, landing: Landing, poll_seconds: float | None = None
-) -> StreamingQuery:
-    """Land each (topic, partition, offset) once, however late it is delivered again."""
-    with runner.state_on_disk(messages.sparkSession):
-        return landing.start(messages.dropDuplicates(list(POSITION)), poll_seconds)
-
-
 @dataclass(frozen=True)
 class DeadLetterLanding:
     """Lands readable messages with their position, and keeps the bytes of all others apart."""

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from recordflow.schemas import USER_COLUMNS
 from tests.support.brute_force.landing import distinct_messages, saved_offsets
-from tests.support.brute_force.producing import planned, requests
+from tests.support.brute_force.producing import planned, requests, usable_results
 from tests.support.brute_force.upkeep import data_lines
 from tests.support.records import decode, floor_time, grouped, micros, read_object
 
@@ -28,6 +28,15 @@ def consumer_lag(tables):
         )
 
 
+def expiring_backlog(tables):
+    saved = saved_offsets(tables)
+    pending = [m for m in distinct_messages(tables) if m[2] >= saved.get(m[:2], m[2])]
+    for topic, messages in grouped(pending, lambda message: message.topic).items():
+        ends = sorted(message.msg_time + timedelta(days=7) for message in messages)
+        for day, times in grouped(ends, lambda time: time.date()).items():
+            yield topic, day, times[0], len(times), sum(end.date() <= day for end in ends)
+
+
 def offset_gaps(tables):
     saved = saved_offsets(tables)
     for key, messages in _partitions(tables).items():
@@ -139,6 +148,17 @@ def api_outages(tables):
             failed = []
 
 
+def retry_yield(tables):
+    tried = {attempt for attempt in tables.fetch_attempts if attempt.attempt >= 1}
+    successes = grouped(filter(usable_results, tried), lambda attempt: attempt.request_id)
+    for key, rows in grouped(tried, lambda attempt: (attempt.url, attempt.attempt)).items():
+        needed = [a for a in rows if all(s.attempt >= a.attempt for s in successes[a.request_id])]
+        gained = sum(bool(usable_results(attempt)) for attempt in needed)
+        spent = sum(attempt.elapsed_ms or 0 for attempt in rows)
+        rate = gained / len(needed) if needed else None
+        yield *key, len(needed), gained, len(rows) - len(needed), spent, rate
+
+
 def run_completeness(tables):
     by_run = grouped(requests(tables), lambda request: request.run_id)
     for run in tables.producer_runs:

@@ -10,7 +10,7 @@ from tests.support.records import EMPTY, flatten, grouped, missing_paths
 Request = namedtuple("Request", "id run_id url time attempts body results error alone outcome")
 
 
-def _results(attempt):
+def usable_results(attempt):
     if attempt.http_status is None or 400 <= attempt.http_status <= 599:
         return []
     try:
@@ -27,10 +27,10 @@ def requests(tables):
     for request_id, rows in sorted(grouped(tables.fetch_attempts, lambda a: a.request_id).items()):
         rows.sort(key=lambda attempt: attempt.attempt)
         counted = [attempt for attempt in rows if 1 <= attempt.attempt <= 3]
-        success = next(filter(_results, counted), None)
+        success = next(filter(usable_results, counted), None)
         if success:
-            answer = (success.attempt, success.body, _results(success), None)
-            alone = "invalid" if missing_paths(_results(success)[0]) else "fetched"
+            answer = (success.attempt, success.body, usable_results(success), None)
+            alone = "invalid" if missing_paths(usable_results(success)[0]) else "fetched"
         else:
             status = counted[-1].http_status if counted else None
             error = "network" if status is None else "status" if 400 <= status <= 599 else "body"

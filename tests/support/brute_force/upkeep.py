@@ -7,12 +7,19 @@ from tests.support.records import decode, grouped, is_synthetic
 Line = namedtuple("Line", "path number time text topic user")
 
 
+def _has_text(row):
+    return bool(row.line_text.strip(" \t\n\r\v\f"))
+
+
+def _is_hidden(row):
+    return any(segment.startswith(("_", ".")) for segment in row.file_path.split("/"))
+
+
 def data_lines(tables):
     return sorted(
         Line(*row, row.file_path.split("/")[0], decode(row.line_text))
         for row in tables.landed_lines
-        if row.line_text.strip(" \t\n\r\v\f")
-        and not any(segment.startswith(("_", ".")) for segment in row.file_path.split("/"))
+        if _has_text(row) and not _is_hidden(row)
     )
 
 
@@ -30,6 +37,15 @@ def drop_replayed_files(tables):
         yield path, topic, len(files[path]), original, original != path
 
 
+def triage_leftover_files(tables):
+    landed = {(line.topic, line.text) for line in data_lines(tables)}
+    for path, rows in grouped(filter(_is_hidden, tables.landed_lines), lambda row: row[0]).items():
+        topic, texts = path.split("/")[0], [row.line_text for row in rows if _has_text(row)]
+        unique = sum((topic, text) not in landed for text in texts)
+        verdict = "salvage" if unique else "redundant" if texts else "marker"
+        yield path, topic, len(texts), unique, verdict
+
+
 def purge_synthetic_lines(tables):
     for path, lines in grouped(data_lines(tables), lambda line: line.path).items():
         removed = sum(is_synthetic(tables, line.user) for line in lines)

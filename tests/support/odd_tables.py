@@ -60,7 +60,11 @@ _ODD_BODIES = [
     *('{"results":[1]} x', '{"results":[1]}]', '{"results":[1]},{"results":[1]}', '[{"results":[1]}]'),
     *('{"results":[1],"results":"x"}', '{"results":[1],"results":null}', '{"results":[1],"results":[]}'),
 ]
-_ODD_RESULTS = ['{"results":[null]}', '{"results":7,"results":["x",{}]}', ' {"results":[[{}],2]}\n']
+_ODD_RESULTS = [
+    *('{"results":[null]}', '{"results":7,"results":["x",{}]}', ' {"results":[[{}],2]}\n'),
+    json.dumps({"results": [json.dumps({"gender": "inside a string"})]}),
+    '{"results":[{"gender":"first","gender":"\\"last\\""}]}',
+]
 
 
 def build(seed=7):

@@ -12,6 +12,7 @@ from recordflow.sinks.files import read_topic_folders
 from recordflow.sources.tables import read_table
 from recordflow.streaming import routing
 from recordflow.streaming.landing import Landing
+from recordflow.streaming.redeliveries import land_first_deliveries
 from recordflow.streaming.runner import stop_when_caught_up
 from tests.support import records
 from tests.support.brute_force import landing as expected
@@ -141,7 +142,7 @@ def test_redeliveries_are_dropped_across_restarts(spark, built_tables, inbox, me
     landing = Landing(root, keep=(*POSITION, "msg_time"), replay_safe=True)
 
     def run():
-        routing.land_first_deliveries(inbox.stream(), landing).awaitTermination()
+        land_first_deliveries(inbox.stream(), landing).awaitTermination()
 
     deliver_with_a_replay(inbox, messages, run, landing.checkpoint)
     inbox.add(messages)

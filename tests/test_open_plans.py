@@ -9,7 +9,9 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from recordflow.people.geography import nearest_areas
 from recordflow.plans import following, health, learning, people, producing, upkeep
+from recordflow.sources.tables import read_table
 from tests.support import records
 from tests.support.brute_force.landing import distinct_messages
 from tests.support.brute_force.people import identified
@@ -162,6 +164,11 @@ def test_nearest_postal_area(spark, tables):
         assert row == pytest.approx((user.record_id, *expected), abs=1e-8)
 
 
+def test_crowded_cubes_give_the_same_nearest_areas(spark, tables):
+    inputs = [read_table(spark, tables.folder, name) for name in ("flat_users", "postal_areas")]
+    assert_same_rows(nearest_areas(*inputs, max_list_length=1), rows_of(nearest_areas(*inputs)))
+
+
 def test_geo_segments(spark, tables):
     rows = sorted(rows_of(learning.geo_segments(spark, tables.folder)))
     users = sorted(filter(on_globe, tables.flat_users))
