@@ -35,7 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def produce(spark: SparkSession, options: argparse.Namespace) -> None:
     """Poll web services and publish one user per fetch."""
-    lists = fallback_lists(spark, options.fallback_dir) if options.fallback_dir else DEFAULT_FALLBACK
+    folder = options.fallback_dir
+    lists = fallback_lists(spark, folder) if folder else DEFAULT_FALLBACK
     pace = (datetime.now(timezone.utc), options.duration, options.interval)
     runs = small_frame(spark, [(at, url, *pace) for at, url in enumerate(options.url)], _RUN)
     requests = Producer(lists, options.seed, options.attempts).produce_live(
@@ -135,7 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(cycle, topic, polling, landing)
     planning = add(plan)
-    planning.add_argument("name", choices=sorted(plans.catalog()), metavar="name", help="%(choices)s")
+    names = sorted(plans.catalog())
+    planning.add_argument("name", choices=names, metavar="name", help="one of %(choices)s")
     planning.add_argument("data_dir", help="the folder that holds the tables")
     planning.add_argument("--output", help="write the result to this new Parquet folder")
     return parser

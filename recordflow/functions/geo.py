@@ -24,7 +24,7 @@ def unit_vector(latitude: Column | str, longitude: Column | str) -> Column:
 
 
 def squared_chord(here: Column, there: Column) -> Column:
-    """The squared straight distance between unit vectors: cheap, and in the order of true distance."""
+    """The squared straight distance between unit vectors. It sorts as true distance does."""
     dx, dy, dz = ((here[axis] - there[axis]) ** 2 for axis in AXES)
     return dx + dy + dz
 

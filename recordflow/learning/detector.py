@@ -80,7 +80,7 @@ def _common_pieces(examples: DataFrame) -> list[str]:
 
 
 def _pieces() -> Column:
-    """The parts of a flat user as tagged texts. Numbers that are drawn freely keep only their form."""
+    """The parts of a flat user as tagged texts. Freely drawn numbers keep only their length."""
     parts = {
         "given": F.concat("gender", F.lit(" "), F.substring_index("name", " ", 2)),
         "family": F.substring_index("name", " ", -1),

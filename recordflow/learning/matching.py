@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.common import all_of
 from recordflow.functions.users import NULL_TEXT, email_key
-from recordflow.operators.components import connected_components
+from recordflow.operators.components import with_component_totals
 from recordflow.operators.lookup import lookup
 from recordflow.operators.skew import settled
 from recordflow.workspace import materialize
@@ -59,7 +59,7 @@ class Linkage(NamedTuple):
 
 
 def link_records(users: DataFrame, threshold: float = 0.9) -> Linkage:
-    """Group flat users into persons, linking profiles whose match probability reaches ``threshold``.
+    """Group flat users into persons, linking profiles whose score reaches ``threshold``.
 
     A person is named after its smallest record id. A record's ``match_score`` is the probability
     of its best comparison with a different profile, and null if there was nothing to compare with.
@@ -72,26 +72,19 @@ def link_records(users: DataFrame, threshold: float = 0.9) -> Linkage:
     population = max(profiles.count(), 1)
     compared = materialize(_compare(_candidates(profiles), profiles, population), "comparisons")
     pairs = compared.withColumn("score", _score(*_fit(_tallies(compared), population)))
-    labels = connected_components(pairs.where(F.col("score") >= threshold).select("a", "b"))
     best = (
         pairs.select(F.explode(F.array("a", "b")).alias("node"), "score")
         .groupBy("node")
         .agg(F.max("score").alias("match_score"))
     )
-    nodes = (
-        profiles.select("node", "first_record", "records")
-        .join(labels, "node", "left")
-        .join(best, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    nodes = materialize(nodes, "linked")
-    totals = nodes.groupBy("component").agg(
-        F.min("first_record").alias("person_id"), F.sum("records").alias("person_records")
-    )
-    result = ["person_id", "person_records", "match_score"]
-    by_node = lookup(nodes, totals, ["component"]).select("node", *result)
+    by_node = with_component_totals(
+        profiles.select("node", "first_record", "records").join(best, "node", "left"),
+        pairs.where(F.col("score") >= threshold).select("a", "b"),
+        person_id=F.min("first_record"),
+        person_records=F.sum("records"),
+    ).select("node", "person_id", "person_records", "match_score")
     persons = lookup(records.select("record_id", "node"), by_node, ["node"])
-    return Linkage(persons.select("record_id", *result), pairs.select("record_a", "record_b", "score"))
+    return Linkage(persons.drop("node"), pairs.select("record_a", "record_b", "score"))
 
 
 def _cleaned(users: DataFrame) -> DataFrame:
@@ -117,8 +110,8 @@ def _cleaned(users: DataFrame) -> DataFrame:
 
 def _folded(column: str) -> Column:
     """Text in lower case, without accents and with single spaces."""
-    letters = [chr(code) for code in range(0xC0, 0x500)]
-    bare = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters if letter.islower()}
+    letters = filter(str.islower, map(chr, range(0xC0, 0x500)))
+    bare = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
     plain = F.translate(F.lower(column), "".join(bare), "".join(bare.values()))
     return F.trim(F.regexp_replace(F.regexp_replace(plain, r"\p{M}", ""), r"\s+", " "))
 
@@ -207,7 +200,8 @@ def _tallies(compared: DataFrame) -> list[Row]:
 
 def _fit(tallies: list[Row], population: int) -> tuple[np.ndarray, np.ndarray]:
     """The prior odds of each relation against strangers, and each shared field's level chances."""
-    levels, surprises = (np.reshape([row[at] for row in tallies], (-1, len(_FIELDS))) for at in (0, 1))
+    levels = np.reshape([row[0] for row in tallies], (-1, len(_FIELDS)))
+    surprises = np.reshape([row[1] for row in tallies], (-1, len(_FIELDS)))
     pairs = np.array([row[2] for row in tallies])
     shows = levels[:, :, None] == np.array([_DIFFERENT, _CLOSE, _SAME])
 

@@ -70,5 +70,6 @@ class NationModel:
 
 
 def _cell(degrees: float) -> Column:
-    row, column = F.floor((F.col("latitude") + 90) / degrees), F.floor((F.col("longitude") + 180) / degrees)
+    row = F.floor((F.col("latitude") + 90) / degrees)
+    column = F.floor((F.col("longitude") + 180) / degrees)
     return F.when(on_the_globe(), row * 2**20 + column)

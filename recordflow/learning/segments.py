@@ -26,7 +26,8 @@ def fit_centres(users: DataFrame, count: int = 12, seed: int = 0) -> list[Centre
     """
     placed = _placed(users)
     cells = placed.groupBy(
-        *(F.floor(F.col(name) * _CELLS_PER_DEGREE).alias(name) for name in ("latitude", "longitude"))
+        F.floor(F.col("latitude") * _CELLS_PER_DEGREE).alias("latitude"),
+        F.floor(F.col("longitude") * _CELLS_PER_DEGREE).alias("longitude"),
     ).agg(F.count("*").alias("weight"), *(F.sum(f"position.{axis}").alias(axis) for axis in AXES))
     cells = materialize(cells, "cells")
     candidates = _fullest_blocks(cells, count)
@@ -72,7 +73,10 @@ def _fullest_blocks(cells: DataFrame, count: int) -> list[list[Centre]]:
         .orderBy(F.desc("weight"), "north", "east")
         .take(count)
     )
-    midpoints = [((b.north + 0.5) * _BLOCK_DEGREES, (b.east + 0.5) * _BLOCK_DEGREES) for b in blocks]
+    midpoints = [
+        ((block.north + 0.5) * _BLOCK_DEGREES, (block.east + 0.5) * _BLOCK_DEGREES)
+        for block in blocks
+    ]
     return [
         [_to_centre(*_to_vector(midpoint)) for midpoint in midpoints],
         [_to_centre(block.x, block.y, block.z) for block in blocks],

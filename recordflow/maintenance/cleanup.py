@@ -83,7 +83,10 @@ def triage_leftovers(lines: DataFrame) -> DataFrame:
     return (
         lookup(hidden, landed.withColumn("is_landed", F.lit(True)), content)
         .groupBy("file_path", "topic")
-        .agg(F.count_if("has_text").alias("line_count"), F.count_if(is_unique).alias("unique_lines"))
+        .agg(
+            F.count_if("has_text").alias("line_count"),
+            F.count_if(is_unique).alias("unique_lines"),
+        )
         .withColumn("verdict", verdict)
     )
 
@@ -101,7 +104,8 @@ def purge_synthetic(lines: DataFrame, fallback: FallbackLists, target: str) -> D
     changed = removed.groupBy("file_path").agg(F.count("*").alias("lines_removed"))
     changed = write_table(changed, storage.join(target, "replaced_files"))
 
-    in_changed_files = landed_users(lookup(lines, changed, ["file_path"], "left_semi"), line_columns)
+    changed_lines = lookup(lines, changed, ["file_path"], "left_semi")
+    in_changed_files = landed_users(changed_lines, line_columns)
     survivors = in_changed_files.where(~is_synthetic).select(line_columns)
     survivors.write.parquet(storage.join(target, "lines"))
 

@@ -72,12 +72,13 @@ def reconcile(progress: DataFrame, log_lines: DataFrame, lines: DataFrame) -> Da
         .agg(F.sum("count").alias("landed_rows"))
     )
     excess = F.col("landed_rows") - F.col("expected_rows")
+    status = F.when(excess > 0, "surplus").when(excess < 0, "short").otherwise("ok")
     return (
         batches.drop("at")
         .join(logged, list(_BATCH), "left")
         .join(landed, list(_BATCH), "left")
         .fillna(0, ["logged_rows", "landed_rows"])
-        .withColumn("status", F.when(excess > 0, "surplus").when(excess < 0, "short").otherwise("ok"))
+        .withColumn("status", status)
     )
 
 

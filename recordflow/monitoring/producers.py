@@ -62,9 +62,10 @@ def retry_yield(attempts: DataFrame) -> DataFrame:
     """
     attempt, first_success = F.col("attempt"), F.col("first_success")
     succeeded = usable_results().isNotNull().alias("succeeded")
-    tried = attempts.where(attempt >= 1).select("request_id", attempt, "url", "elapsed_ms", succeeded)
-    tried = materialize(tried.distinct(), "attempts")
-    settling = tried.where("succeeded").groupBy("request_id").agg(F.min(attempt).alias("first_success"))
+    tried = attempts.select("request_id", attempt, "url", "elapsed_ms", succeeded)
+    tried = materialize(tried.where(attempt >= 1).distinct(), "attempts")
+    successes = tried.where("succeeded")
+    settling = successes.groupBy("request_id").agg(F.min(attempt).alias("first_success"))
     is_needed = first_success.isNull() | (attempt <= first_success)
     return (
         lookup(tried, settling, ["request_id"])
@@ -89,7 +90,9 @@ def response_times(attempts: DataFrame, accuracy: int = 10_000) -> DataFrame:
         .groupBy("url")
         .agg(
             F.count("*").alias("attempts"),
-            *(percentiles[at].alias(name) for at, name in enumerate(["p50_ms", "p90_ms", "p99_ms"])),
+            percentiles[0].alias("p50_ms"),
+            percentiles[1].alias("p90_ms"),
+            percentiles[2].alias("p99_ms"),
             F.max("elapsed_ms").alias("max_ms"),
         )
     )

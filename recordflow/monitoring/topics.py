@@ -13,7 +13,7 @@ from recordflow.schemas import PARTITION, POSITION, USER, USER_COLUMNS, only
 
 
 def saved_offsets(progress: DataFrame) -> DataFrame:
-    """Per partition the ``saved_offset`` up to which its job has committed, null if it never has."""
+    """Per partition, the ``saved_offset`` up to which its job has committed, if it ever has."""
     committed_end = F.when(F.col("committed_at").isNotNull(), F.col("end_offset"))
     return progress.groupBy(*PARTITION).agg(F.max(committed_end).alias("saved_offset"))
 
@@ -125,7 +125,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """Per JSON key that senders use, how often it occurs and how many values decoding loses."""
     distinct = messages.select(*POSITION, "msg_time", "msg_value").distinct()
     # A declared text column takes any value, so only the coordinates can be lost by decoding.
-    decoded = decode(distinct, only(USER, "latitude", "longitude"), ["topic", "msg_time", "msg_value"])
+    coordinates = only(USER, "latitude", "longitude")
+    decoded = decode(distinct, coordinates, keep=["topic", "msg_time", "msg_value"])
     parsed = decoded.withColumn(
         "object", once(F.from_json(F.col("msg_value").cast("string"), "map<string, string>"))
     )
@@ -137,7 +138,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         .otherwise(is_declared)
     )
     per_topic = (
-        parsed.select("topic", "msg_time", "latitude", "longitude", F.inline(_last_entries("object")))
+        parsed.select("topic", "msg_time", *coordinates.names, F.inline(_last_entries("object")))
         .groupBy(field.alias("field_name"), is_declared.alias("declared"), "topic")
         .agg(
             F.count("*").alias("messages"),

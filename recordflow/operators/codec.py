@@ -17,7 +17,7 @@ JSON_WRITE_OPTIONS = {
 
 
 def encode(records: DataFrame, schema: StructType = USER) -> DataFrame:
-    """One keyless message per record: a UTF-8 JSON object of the schema's fields, nulls included."""
+    """One keyless message per record: a UTF-8 JSON object of the schema's fields, even nulls."""
     fields = (f"`{name.replace('`', '``')}`" for name in schema.names)
     text = F.to_json(F.struct(*fields), {**JSON_WRITE_OPTIONS, "ignoreNullFields": "false"})
     return records.select(

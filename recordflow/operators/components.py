@@ -52,6 +52,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def with_component_totals(nodes: DataFrame, edges: DataFrame, /, **totals: Column) -> DataFrame:
+    """Give each row of ``nodes`` aggregates over all rows of its connected component.
+
+    Rows are unique by ``node``. A node without edges is a component of its own.
+    """
+    labelled = nodes.join(connected_components(edges), "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    labelled = materialize(labelled, "labelled")
+    figures = labelled.groupBy("component").agg(*(total.alias(n) for n, total in totals.items()))
+    return lookup(labelled, figures, ["component"]).select(*nodes.columns, *totals)
+
+
 def _priority(node: str, pass_no: int) -> Column:
     return F.xxhash64(F.lit(pass_no), node).alias(f"{node}_priority")
 

@@ -101,7 +101,7 @@ def scan(
         .agg(*(m.summarise(m.value, F.struct(*order)).alias(name) for name, m in measures.items()))
         .select(
             *(F.col(name).alias(f"_carried_{name}") for name in block_keys),
-            *(m.over(F.col(name), across).alias(f"_carried_{name}") for name, m in measures.items()),
+            *(m.over(F.col(n), across).alias(f"_carried_{n}") for n, m in measures.items()),
         )
     )
     same_block = all_of(F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in block_keys)

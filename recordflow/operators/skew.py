@@ -45,7 +45,7 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def hash_is_among(keys: StructType, hashes: set[int]) -> Column:
-    """Whether a row's ``key_hash`` is one of ``hashes``, which were taken of keys of these types."""
+    """Whether a row's ``key_hash`` is one of ``hashes``, taken of keys with these types."""
     typed = ", ".join(f"try_cast(`{key.name}` AS {key.dataType.simpleString()})" for key in keys)
     return F.expr(f"xxhash64({typed}) IN ({', '.join(f'{value}L' for value in sorted(hashes))})")
 

@@ -78,6 +78,6 @@ def _signatures(members: DataFrame) -> DataFrame:
         variants = (
             variants.withColumn("at", F.explode(F.sequence(start, length + 1)))
             .where((at == start) | (F.substring(text, at, 1) != F.substring(text, at - 1, 1)))
-            .select("id", "group", at.alias("start"), F.overlay(text, F.lit(""), at, 1).alias("text"))
+            .withColumns({"start": at, "text": F.overlay(text, F.lit(""), at, 1)})
         )
     return by_length.union(variants.select("id", F.xxhash64("group", "text")))

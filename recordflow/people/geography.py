@@ -13,15 +13,15 @@ from recordflow.functions.geo import (
     surface_km,
     unit_vector,
 )
-from recordflow.operators.components import connected_components
+from recordflow.operators.components import with_component_totals
 from recordflow.operators.lookup import lookup
 from recordflow.operators.skew import settled
 from recordflow.workspace import materialize
 
 _TIE_KM = 1e-6
 
-# A cell itself and the four neighbours that come after it; the other four reach it in turn.
-_ONWARD_STEPS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
+# The four neighbours that come after a cell. The other four reach it in their turn.
+_ONWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def nearest_areas(
@@ -65,7 +65,7 @@ def nearest_areas(
 
 
 def busy_regions(users: DataFrame, cells_per_degree: int = 16, min_records: int = 3) -> DataFrame:
-    """The grid cells with at least ``min_records`` users, and the regions of touching such cells."""
+    """The grid cells with at least ``min_records`` users, joined into regions where they touch."""
     cells = (
         users.where(on_the_globe())
         .groupBy(
@@ -82,15 +82,15 @@ def busy_regions(users: DataFrame, cells_per_degree: int = 16, min_records: int
     edges = cells.select(node.alias("a"), onward.alias("b")).join(
         cells.select(node.alias("b")), "b", "left_semi"
     )
-    labelled = cells.join(connected_components(edges), "node")
     corner = F.min(F.struct("cell_y", "cell_x"))
-    regions = labelled.groupBy("component").agg(
-        corner["cell_y"].alias("region_y"),
-        corner["cell_x"].alias("region_x"),
-        F.count("*").alias("region_cells"),
-        F.sum("records").alias("region_records"),
-    )
-    return lookup(labelled, regions, ["component"]).drop("component", "node")
+    return with_component_totals(
+        cells,
+        edges,
+        region_y=corner["cell_y"],
+        region_x=corner["cell_x"],
+        region_cells=F.count("*"),
+        region_records=F.sum("records"),
+    ).drop("node")
 
 
 def _search_lists(placed: DataFrame, centres: DataFrame, within_km: float) -> DataFrame:

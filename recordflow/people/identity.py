@@ -7,7 +7,7 @@ from recordflow.functions.common import all_of
 from recordflow.functions.users import email_key
 from recordflow.operators.bloom import BloomFilter
 from recordflow.operators.codec import decode
-from recordflow.operators.components import connected_components
+from recordflow.operators.components import with_component_totals
 from recordflow.operators.lookup import lookup
 from recordflow.operators.ordered import following, group_sum, previous, scan, sum_before
 from recordflow.operators.spelling import near_spellings
@@ -71,28 +71,24 @@ def clusters(users: DataFrame) -> DataFrame:
         F.when(is_resident, _node(F.to_json(F.array(*_RESIDENT)))).alias("b"),
     )
     links = materialize(links, "links")
-    labels = connected_components(links.select("a", "b").dropna().distinct())
-
-    records = links.select("record_id", F.coalesce("a", "b").alias("node"), F.col("a").alias("email"))
+    records = links.withColumn("node", F.coalesce("a", "b"))
     nodes = (
         records.where(F.col("node").isNotNull())
         .groupBy("node")
         .agg(
             F.min("record_id").alias("first_record"),
             F.count("*").alias("records"),
-            (F.count("email") > 0).alias("is_email"),
+            (F.count("a") > 0).alias("is_email"),
         )
-        .join(labels, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
     )
-    nodes = materialize(nodes, "nodes")
-    totals = nodes.groupBy("component").agg(
-        F.min("first_record").alias("cluster_id"),
-        F.sum("records").alias("cluster_size"),
-        F.count_if("is_email").alias("cluster_emails"),
+    by_node = with_component_totals(
+        nodes,
+        links.select("a", "b").dropna().distinct(),
+        cluster_id=F.min("first_record"),
+        cluster_size=F.sum("records"),
+        cluster_emails=F.count_if("is_email"),
     )
-    by_node = lookup(nodes.select("node", "component"), totals, ["component"]).drop("component")
-    return lookup(records.drop("email"), by_node, ["node"]).select(
+    return lookup(records.select("record_id", "node"), by_node, ["node"]).select(
         "record_id",
         F.coalesce("cluster_id", "record_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
@@ -122,7 +118,8 @@ def summarise_known(users: DataFrame, path: str) -> BloomFilter:
 def mark_known(messages: DataFrame, known: BloomFilter) -> DataFrame:
     """Each distinct message that has an email key, as ``maybe_known`` or certainly new."""
     arrivals = with_email_key(decode(messages, only(USER, "email"), keep=POSITION))
-    return known.mark(arrivals.select(*POSITION, "email_key").distinct(), "email_key", "maybe_known")
+    distinct = arrivals.select(*POSITION, "email_key").distinct()
+    return known.mark(distinct, "email_key", "maybe_known")
 
 
 def _node(value: Column) -> Column:

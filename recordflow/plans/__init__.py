@@ -1,4 +1,4 @@
-"""Ready-made jobs over a folder of tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
+"""Ready-made jobs over a folder of tables: each takes ``(spark, data_dir)`` to a DataFrame.
 
 What a job writes goes to a new folder in the shared working space. To choose the places yourself,
 call the functions that these plans are made of.

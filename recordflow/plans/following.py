@@ -40,7 +40,7 @@ def stream_bad_message_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The producers' bursts of activity, recovered from pauses of over a minute between messages."""
+    """The producers' bursts of activity, told apart by pauses of over a minute."""
     messages = stream_table(spark, data_dir, "topic_messages")
     return monitors.producer_sessions(messages, new_folder(spark, "sessions")).refresh()
 

@@ -34,7 +34,7 @@ def land_from_saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_any_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the events through a topic into a landed folder, just as users go, and read them back."""
+    """Send the events through a topic into a landed folder, as users go, and read them back."""
     events = read_table(spark, data_dir, "events")
     topic = new_topic(spark)
     topic.create(spark)

@@ -1,4 +1,4 @@
-"""Plans that fit a model and apply it. Supervised ones are judged on a held-out fifth of the ids."""
+"""Plans that fit a model and apply it. Supervised ones hold out a fifth of the ids to test on."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

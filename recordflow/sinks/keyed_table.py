@@ -39,7 +39,8 @@ class KeyedTable:
         is_snapshot = not live or self._is_fragmented(live)
 
         def write(commit: Commit) -> None:
-            new = rows.select(*self.schema.names, F.lit(commit.number).cast("long").alias("version"))
+            version = F.lit(commit.number).cast("long").alias("version")
+            new = rows.select(*self.schema.names, version)
             if is_snapshot and live:
                 new = self._merged(self._stored(live).unionByName(new))
             new.write.parquet(commit.path)

@@ -40,15 +40,15 @@ class NationTable:
             .withColumns({"exact_nation": F.col("nation"), "nation": _folder(F.col("nation"))})
         )
         writer = users.writeStream.format("parquet").partitionBy("nation")
-        checkpoint = storage.join(self.root, "checkpoint")
-        return runner.start_file_sink(lines.sparkSession, writer, self.path, checkpoint, poll_seconds)
+        spark, checkpoint = lines.sparkSession, storage.join(self.root, "checkpoint")
+        return runner.start_file_sink(spark, writer, self.path, checkpoint, poll_seconds)
 
     def read(self, spark: SparkSession, nations: Sequence[str] | None = None) -> DataFrame:
         """The table, or only the folders of some nations."""
         stored = spark.read.schema(joined(_ROW, struct_of(exact_nation=TEXT))).parquet(self.path)
         if nations is not None:
-            folders = [_folder(F.lit(nation)) for nation in nations]
-            stored = stored.where(F.col("nation").isin(folders) & F.col("exact_nation").isin(*nations))
+            in_folders = F.col("nation").isin([_folder(F.lit(nation)) for nation in nations])
+            stored = stored.where(in_folders & F.col("exact_nation").isin(*nations))
         return stored.withColumn("nation", F.col("exact_nation")).select(_ROW.names)
 
 

@@ -5,7 +5,7 @@ ever seen, and would send all copies of one message to a single task. Offsets ar
 bit each is enough to remember them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,23 +32,16 @@ def land_first_deliveries(
     """
     landing.check_output(messages.sparkSession)
     seen_path = storage.join(landing.checkpoint, "seen")
-    own_bit = single_bit(F.col("msg_offset"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         seen = KeyedTable(batch.sparkSession, seen_path, _SEEN, _WORD)
-        arrived = batch.groupBy(*_WORD).agg(F.bit_or(own_bit).alias("arrived"))
-        with runner.cached(batch), runner.cached(arrived):
-            days = [row.day for row in arrived.select("day").distinct().collect()]
-            known = seen.read().where(F.col("day").isin(days)).join(arrived, _WORD, "left_semi")
-            with runner.cached(known):
-                # Counting fills the cache, so that the lookup goes by its true size.
-                known.count()
-                earlier = F.coalesce("bits", F.lit(0))
-                fresh = lookup(batch.distinct(), known, _WORD).where(earlier.bitwiseAND(own_bit) == 0)
-                landing.land_batch(fresh, batch_id)
-                words = arrived.join(known, _WORD, "left")
-                words = words.withColumn("bits", earlier.bitwiseOR(F.col("arrived")))
-                seen.upsert(words, runner.batch_label(batch, batch_id))
+        with runner.cached(batch), runner.cached(_words(batch, seen)) as words:
+            # Counting fills the cache, so that the lookup goes by the words' true size.
+            words.count()
+            marked = lookup(batch.distinct(), words.select(*_WORD, "earlier"), _WORD)
+            is_new = F.col("earlier").bitwiseAND(_own_bit()) == 0
+            landing.land_batch(marked.where(is_new), batch_id)
+            seen.upsert(words, runner.batch_label(batch, batch_id))
 
     placed = messages.select(
         *sorted({*POSITION, *landing.message_columns}),
@@ -56,3 +49,20 @@ def land_first_deliveries(
         F.shiftright("msg_offset", 6).alias("word"),
     )
     return runner.start(placed.writeStream.foreachBatch(land), landing.checkpoint, poll_seconds)
+
+
+def _words(batch: DataFrame, seen: KeyedTable) -> DataFrame:
+    """The words that a batch touches, with their ``earlier`` bits and their new ``bits``."""
+    days = [row.day for row in batch.select("day").distinct().collect()]
+    stored = seen.read().where(F.col("day").isin(days))
+    earlier = F.coalesce("bits", F.lit(0))
+    return (
+        batch.groupBy(*_WORD)
+        .agg(F.bit_or(_own_bit()).alias("arrived"))
+        .join(stored, _WORD, "left")
+        .withColumns({"earlier": earlier, "bits": earlier.bitwiseOR(F.col("arrived"))})
+    )
+
+
+def _own_bit() -> Column:
+    return single_bit(F.col("msg_offset"))

@@ -70,7 +70,8 @@ class DeadLetterLanding:
             users = batch.where(F.col("reason").isNull()).select(PLACED_USER.names)
             dead = batch.where(F.col("reason").isNotNull()).select(DEAD_LETTER.names)
             self._folder(spark, "users").commit(label, lambda to: append_json_lines(users, to.path))
-            self._folder(spark, "dead_letters").commit(label, lambda to: dead.write.parquet(to.path))
+            dead_letters = self._folder(spark, "dead_letters")
+            dead_letters.commit(label, lambda to: dead.write.parquet(to.path))
 
     def _folder(self, spark: SparkSession, name: str) -> CommitFolder:
         return CommitFolder(spark, storage.join(self.root, name))

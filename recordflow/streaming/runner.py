@@ -1,7 +1,7 @@
 """Starting and stopping streaming queries.
 
-Every job takes ``poll_seconds``. With None it works off the backlog and ends; with a number it stays
-up and looks for new input at that interval.
+Every job takes ``poll_seconds``. With None it works off the backlog and ends; with a number it
+stays up and looks for new input at that interval.
 """
 
 import contextlib
@@ -57,7 +57,7 @@ def stop_when_caught_up(query: StreamingQuery) -> None:
 
 @contextlib.contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state in RocksDB, unless the session has chosen otherwise."""
+    """Queries started inside keep their state in RocksDB, unless the session says otherwise."""
     unset = [name for name in _DISK_STATE if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, _DISK_STATE[name])
@@ -86,7 +86,7 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 def discard(batch: DataFrame) -> None:
-    """Run a replayed batch without storing it. A query's state advances only if its batch is run."""
+    """Run a replayed batch without storing it. State advances only if the batch is run."""
     batch.write.format("noop").mode("append").save()
 
 

@@ -111,8 +111,9 @@ def reconcile_batches(tables):
             logged[line[:2]] += line.record_count
     for key, rows in batches.items():
         expected = sum(row.end_offset - row.start_offset for row in rows)
-        status = "ok" if landed[key] == expected else "short" if landed[key] < expected else "surplus"
-        yield *key, expected, all(row.committed_at for row in rows), logged[key], landed[key], status
+        found, committed = landed[key], all(row.committed_at for row in rows)
+        status = "ok" if found == expected else "short" if found < expected else "surplus"
+        yield *key, expected, committed, logged[key], found, status
 
 
 def concurrent_writers(tables):

@@ -60,7 +60,7 @@ def validate_users(tables):
             "printed_null": "None" in re.split("[ ,.]", f"{row.name or ''} {row.address or ''}"),
             "bad_zip": not re.fullmatch("[0-9]{1,39}", row.zip or ""),
             "bad_coordinates": not on_globe(row),
-            "bad_email": email is not None and not re.fullmatch(r"[^@\s]+@[^@\s]+", email, re.ASCII),
+            "bad_email": email is not None and not re.fullmatch(r"(?a)[^@\s]+@[^@\s]+", email),
         }
         is_empty = user_of(row) == records.EMPTY
         faults = "empty_record" if is_empty else ",".join(filter(found.get, found))
@@ -84,7 +84,9 @@ def pseudonym_reversal_audit(tables):
 
 def keyed_pseudonym_export(tables):
     def token(text):
-        return None if text is None else hmac.digest(b"example-secret", text.encode(), "sha256").hex()
+        if text is None:
+            return None
+        return hmac.digest(b"example-secret", text.encode(), "sha256").hex()
 
     for row in tables.flat_users:
         degrees = map(math.floor, (row.latitude, row.longitude)) if on_globe(row) else (None, None)
@@ -93,7 +95,8 @@ def keyed_pseudonym_export(tables):
 
 def reidentification_risk(tables):
     for nation, rows in grouped(identified(tables), lambda row: row.nation).items():
-        groups = [people(same) for same in grouped(rows, lambda r: (r.city, r.zip, r.gender)).values()]
+        alike = grouped(rows, lambda row: (row.city, row.zip, row.gender))
+        groups = [people(same) for same in alike.values()]
         small = [group for group in groups if len(group) < 5]
         singles = sum(len(group) == 1 for group in groups)
         yield nation, len(groups), singles, len(small), len(people(rows)), len(set().union(*small))

@@ -30,38 +30,40 @@ PLACES = [
 ]
 
 _FULL_NAMES = [
-    *("Ms. Ann Lee", "Ms. Anne Lee", "Ms. Ann Le", "ms. ann lee", "Ms. Nan Lee", "Mr. Tom Ray"),
-    *("Ms. Zoë Lee", "Ms. Zoë Lee", "Ms. 😀 Lee", "Ms. 😁😁 Lee", "None. Ann Lee", "Ms. Nones"),
-    *("", "a", "ab", "ba", "abcd", 'Dr. "Q" \\ O\'Hara\r\n', "x" * 900, "x" * 899 + "y", None),
+    "Ms. Ann Lee", "Ms. Anne Lee", "Ms. Ann Le", "ms. ann lee", "Ms. Nan Lee", "Mr. Tom Ray",
+    "Ms. Zoë Lee", "Ms. Zoë Lee", "Ms. 😀 Lee", "Ms. 😁😁 Lee", "None. Ann Lee", "Ms. Nones",
+    "", "a", "ab", "ba", "abcd", 'Dr. "Q" \\ O\'Hara\r\n', "x" * 900, "x" * 899 + "y", None,
 ]
 _EMAILS = [
     *["hot@example.org"] * 14,
-    *(" Hot@Example.org ", "\thot@example.org", "a@b@c", "@x", "x@y\n", "É@x", "é@x", "", "  ", None),
+    " Hot@Example.org ", "\thot@example.org", "a@b@c", "@x", "x@y\n", "É@x", "é@x", "", "  ", None,
     *(f"user{number}@example.net" for number in range(14)),
 ]
 _POINTS = [
     *[(10.0, 20.0), (10.01, 20.01), (10.07, 20.07), (10.13, 20.0), (-0.0, 0.0), (0.0, -0.0)] * 2,
-    *((-0.01, -0.01), (90.0, 0.0), (89.95, 170.0), (-90.0, 180.0), (5.0, 179.99), (5.0, -180.0)),
-    *((91.0, 0.0), (math.nan, 1.0), (math.inf, -math.inf), (None, 3.0), (40.0, None), (45.0, 45.0)),
+    (-0.01, -0.01), (90.0, 0.0), (89.95, 170.0), (-90.0, 180.0), (5.0, 179.99), (5.0, -180.0),
+    (91.0, 0.0), (math.nan, 1.0), (math.inf, -math.inf), (None, 3.0), (40.0, None), (45.0, 45.0),
 ]
 _NATIONS = ["Norland"] * 6 + ["norland", "", None, "1", "a/b=c%", "Éire", "_x", "N" * 300]
 _POSTCODES = ["0420", "420", "AB1 2C", "", "None", "123456", "ZZ9"]
+_NUMBERS = ["1.5", " -.5e1\t", "8.", "1_0.5", "1__0", "4.5d", "0x1p4", "12,75", "-nan", "+INF", ""]
 
 _ODD_VALUES = [
-    *(None, b"", b" ", b"{}", b"null", b"7", b"ping", b'[{"name":"a"}]', b'{"name":"a","zip":'),
-    *(b"{'name':'a'}", b'{"name":"a"}{"name":"b"}', b'{"Name":"a","":1}', b'{"name":"\xff\xfeb"}'),
-    *(b'{"name":"a","name":null}', b'{"city":null,"city":"b"}', b'{"zip":123,"latitude":1}'),
-    *(b'{"latitude":"1.5"}', b'{"latitude":"NaN","longitude":"-Infinity"}', b'{"name":{"x": [1]}}'),
-    *(b'{"longitude":{"a":1},"gender":true}', b'{"extra":null}', b'{"latitude":-0.0}'),
+    None, b"", b" ", b"{}", b"null", b"7", b"ping", b'[{"name":"a"}]', b'{"name":"a","zip":',
+    b"{'name':'a'}", b'{"name":"a"}{"name":"b"}', b'{"Name":"a","":1}', b'{"name":"\xff\xfeb"}',
+    b'{"name":"a","name":null}', b'{"city":null,"city":"b"}', b'{"zip":123,"latitude":1}',
+    b'{"latitude":"1.5"}', b'{"latitude":"NaN","longitude":"-Infinity"}', b'{"name":{"x": [1]}}',
+    b'{"longitude":{"a":1},"gender":true}', b'{"extra":null}', b'{"latitude":-0.0}',
 ]
 _ODD_BODIES = [
-    *(None, "", "null", "<html>busy</html>", "{}", '{"results":null}', '{"results":[]}', "[1]"),
-    *('{"results":{"a":1}}', '{"results":"[1]"}', '{"Results":[1]}', '{"results":[1', "{'results':[1]}"),
-    *('{"results":[1]} x', '{"results":[1]}]', '{"results":[1]},{"results":[1]}', '[{"results":[1]}]'),
-    *('{"results":[1],"results":"x"}', '{"results":[1],"results":null}', '{"results":[1],"results":[]}'),
+    None, "", "null", "<html>busy</html>", "{}", '{"results":null}', '{"results":[]}', "[1]",
+    '{"results":{"a":1}}', '{"results":"[1]"}', '{"Results":[1]}', '{"results":[1',
+    "{'results':[1]}", '{"results":[1]} x', '{"results":[1]}]', '{"results":[1]},{"results":[1]}',
+    '[{"results":[1]}]', '{"results":[1],"results":"x"}', '{"results":[1],"results":null}',
+    '{"results":[1],"results":[]}',
 ]
 _ODD_RESULTS = [
-    *('{"results":[null]}', '{"results":7,"results":["x",{}]}', ' {"results":[[{}],2]}\n'),
+    '{"results":[null]}', '{"results":7,"results":["x",{}]}', ' {"results":[[{}],2]}\n',
     json.dumps({"results": [json.dumps({"gender": "inside a string"})]}),
     '{"results":[{"gender":"first","gender":"\\"last\\""}]}',
 ]
@@ -113,7 +115,7 @@ def _user(rng):
         near_misses = [
             *({"address": f"{number}, Mill, Upper"} for number in ("012", "0", "1000")),
             *({"email": email.replace("10", number)} for number in ("09", "100", "")),
-            *({"gender": "male"}, {"zip": None}, {"latitude": 60.5}, {"email": email + "\n"}),
+            {"gender": "male"}, {"zip": None}, {"latitude": 60.5}, {"email": email + "\n"},
         ]
         return {**synthetic, **rng.choice([{}] * 10 + near_misses)}
     values = (
@@ -158,16 +160,22 @@ def _areas(rng):
 
 
 def _raw_user(rng):
-    numbers = ["1.5", " -.5e1\t", "8.", "1_0.5", "1__0", "4.5d", "0x1p4", "12,75", "-nan", "+INF", ""]
     return {
         "gender": rng.choice(["female", "", None]),
-        "name": {"title": rng.choice(["Ms", None]), "first": rng.choice([" Zoë", "😀"]), "last": "L\n"},
+        "name": {
+            "title": rng.choice(["Ms", None]),
+            "first": rng.choice([" Zoë", "😀"]),
+            "last": "L\n",
+        },
         "location": {
             "street": {"number": rng.choice(["007", None]), "name": rng.choice(['"A"', None])},
             "city": rng.choice(["Bree", None]),
             "country": rng.choice(_NATIONS),
             "postcode": rng.choice([*_POSTCODES, None]),
-            "coordinates": {"latitude": rng.choice(numbers), "longitude": rng.choice(["1e999", None])},
+            "coordinates": {
+                "latitude": rng.choice(_NUMBERS),
+                "longitude": rng.choice(["1e999", None]),
+            },
         },
         "email": rng.choice(_EMAILS),
         "login": rng.choice([{"uuid": "offline-1"}, {"uuid": "a"}, {"uuid": None}, None]),
@@ -289,7 +297,8 @@ def _batch_log(rng):
             "writer": rng.choice(["service", "scheduled", "Service"]),
         }
         for phase in rng.sample(["start", "done", "done", "Done"], 2):
-            logged_at = row["batch_at"] + timedelta(seconds=rng.choice([0, 0, 1, 60, 900, 901, -30]))
+            seconds = rng.choice([0, 0, 1, 60, 900, 901, -30])
+            logged_at = row["batch_at"] + timedelta(seconds=seconds)
             details = {"phase": phase, "record_count": rng.randrange(9), "logged_at": logged_at}
             rows[(*row.values(), phase)] = {**row, **details}
     return _with_copies(rng, list(rows.values()))

@@ -15,9 +15,9 @@ EMPTY = User()
 EPOCH = datetime.fromtimestamp(0, timezone.utc)
 
 REQUIRED = [
-    *("name.title", "name.first", "name.last", "location.street.number", "location.street.name"),
-    *("location.city", "location.country", "location.postcode"),
-    *("location.coordinates.latitude", "location.coordinates.longitude"),
+    "name.title", "name.first", "name.last", "location.street.number", "location.street.name",
+    "location.city", "location.country", "location.postcode",
+    "location.coordinates.latitude", "location.coordinates.longitude",
 ]
 ABSENT = object()
 
@@ -57,7 +57,8 @@ def read_object(value):
 
     text = value.decode(errors="replace") if isinstance(value, bytes) else value or ""
     try:
-        parsed, _ = json.JSONDecoder().raw_decode(_QUOTED.sub(double_quoted, text).lstrip(" \t\r\n"))
+        standard = _QUOTED.sub(double_quoted, text).lstrip(" \t\r\n")
+        parsed, _ = json.JSONDecoder().raw_decode(standard)
     except ValueError:
         return None
     return parsed if isinstance(parsed, dict) else None
@@ -139,7 +140,8 @@ def on_globe(row):
 def haversine_km(north, east, other_north, other_east):
     north, east, other_north, other_east = map(math.radians, (north, east, other_north, other_east))
     across = math.cos(north) * math.cos(other_north) * math.sin((east - other_east) / 2) ** 2
-    return 2 * 6371 * math.asin(min(1, math.sqrt(math.sin((north - other_north) / 2) ** 2 + across)))
+    along = math.sin((north - other_north) / 2) ** 2
+    return 2 * 6371 * math.asin(min(1, math.sqrt(along + across)))
 
 
 def is_synthetic(tables, user):

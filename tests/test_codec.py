@@ -48,5 +48,6 @@ def test_decoding_undoes_encoding(spark, users):
 
 
 def test_nested_schemas_and_awkward_field_names_survive(spark):
-    records = frame(spark, [([1, None], {"c": b"\x00"})], "`a.b` array<int>, `x``y` struct<c: binary>")
+    schema = "`a.b` array<int>, `x``y` struct<c: binary>"
+    records = frame(spark, [([1, None], {"c": b"\x00"})], schema)
     assert rows_of(decode(encode(records, records.schema), records.schema)) == rows_of(records)

@@ -55,13 +55,14 @@ def test_monitors(built_tables, follow, root, table, monitor, brute_force):
 
 def test_area_totals(spark, built_tables, follow, root):
     areas = read_table(spark, built_tables.folder, "postal_areas")
-    inbox = follow("topic_messages", lambda stream: monitors.area_totals(stream, areas, root).start())
+    inbox = follow("topic_messages", lambda rows: monitors.area_totals(rows, areas, root).start())
     totals = monitors.area_totals(inbox.stream(), areas, root).read()
     assert_same_rows(totals, expected.stream_area_totals(built_tables))
 
 
 def test_late_readable_messages_withdraw_an_alert(spark, built_tables, tmp_path, root):
-    inbox, message = Inbox(spark, tmp_path / "inbox", "topic_messages"), built_tables.topic_messages[0]
+    inbox = Inbox(spark, tmp_path / "inbox", "topic_messages")
+    message = built_tables.topic_messages[0]
     alerts = monitors.bad_message_alerts(inbox.stream(), root)
     good, bad = message._replace(msg_value=b'{"name":"a"}'), message._replace(msg_value=b"")
     inbox.add([good] * 8 + [bad] * 2)
@@ -107,7 +108,8 @@ def test_a_streaming_producer_resumes_and_sets_rejects_aside(spark, built_tables
     inbox, topic = Inbox(spark, tmp_path / "inbox", "raw_users"), FolderTopic(f"{root}/topic")
     for part in range(2):
         inbox.add(built_tables.raw_users[part::2])
-        publish_raw_users(inbox.stream(), topic, f"{root}/rejects", f"{root}/state").awaitTermination()
+        query = publish_raw_users(inbox.stream(), topic, f"{root}/rejects", f"{root}/state")
+        query.awaitTermination()
     users = [row[1:] for row in normalize_users(built_tables)]
     assert_same_rows(decode(topic.read(spark)), users)
     assert spark.read.parquet(f"{root}/rejects").count() == len(built_tables.raw_users) - len(users)

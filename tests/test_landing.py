@@ -110,7 +110,8 @@ def test_a_new_checkpoint_leaves_older_output_alone(spark, inbox, messages, root
 def test_a_taken_over_job_lands_nothing_the_second_time(spark, built_tables, inbox, messages, root):
     progress = read_table(spark, built_tables.folder, "checkpoint_offsets")
     inbox.add(messages)
-    runs = [Landing(root).drain(routing.after_saved_offsets(inbox.stream(), progress)) for _ in "ab"]
+    pending = routing.after_saved_offsets(inbox.stream(), progress)
+    runs = [Landing(root).drain(pending) for _ in range(2)]
     assert [len(reports) for reports in runs] == [1, 0]
 
 
@@ -130,7 +131,10 @@ def test_a_running_job_picks_up_new_messages_in_limited_batches(spark, inbox, me
 def test_dead_letters_survive_a_replay(spark, built_tables, inbox, messages, root):
     landing = routing.DeadLetterLanding(root)
     deliver_with_a_replay(
-        inbox, messages, lambda: landing.start(inbox.stream()).awaitTermination(), f"{root}/checkpoint"
+        inbox,
+        messages,
+        lambda: landing.start(inbox.stream()).awaitTermination(),
+        f"{root}/checkpoint",
     )
     rows = list(expected.land_with_dead_letters(built_tables))
     assert_same_rows(landing.read_users(spark), [row[:3] + row[5:] for row in rows if not row[3]])

@@ -69,7 +69,8 @@ def test_a_saved_detector_scores_unseen_users(spark, rng, tmp_path):
     synthetic = drawn.select(F.col("id").alias("record_id"), *flat_columns("user"))
     odd = [{"record_id": 0}, {"record_id": 0, "latitude": math.nan, "name": "", "email": "@"}]
     fetched = frame(spark, population(rng, 300) + odd, "flat_users").drop("seen_at")
-    neighbours = synthetic.withColumns({"name": F.lit("Mx. Real Person"), "email": F.lit("r@x.org")})
+    real_person = {"name": F.lit("Mx. Real Person"), "email": F.lit("r@example.org")}
+    neighbours = synthetic.withColumns(real_person)
     users = synthetic.withColumn("is_synthetic", F.lit(True)).unionByName(
         fetched.unionByName(neighbours).withColumn("is_synthetic", F.lit(False))
     )

@@ -49,7 +49,8 @@ def test_real_folders_are_listed_line_by_line(spark, either_size, tmp_path):
 def test_compaction_keeps_every_byte_and_a_rerun_doubles_nothing(built_tables, lines, target):
     assert_same_rows(compact(lines, target), rows_of(compact(lines, target)))
     stored = [x for file in Path(target).rglob("part-*") for x in file.read_bytes().splitlines()]
-    texts = [re.sub("[\r\n]", " ", line.text).encode() for line in expected.data_lines(built_tables)]
+    source = expected.data_lines(built_tables)
+    texts = [re.sub("[\r\n]", " ", line.text).encode() for line in source]
     assert sorted(stored) == sorted(texts)
 
 
@@ -73,7 +74,8 @@ def test_only_the_lines_of_originals_are_kept(spark, built_tables, lines, target
 
 
 def test_purging_rewrites_only_changed_files_and_is_final(spark, built_tables, lines, target):
-    fallback, all_lines = fallback_lists(spark, built_tables.folder), expected.data_lines(built_tables)
+    fallback = fallback_lists(spark, built_tables.folder)
+    all_lines = expected.data_lines(built_tables)
     purge_synthetic(lines, fallback, target)
     removed = [line[:5] for line in all_lines if records.is_synthetic(built_tables, line.user)]
     changed = {line[:1] for line in removed}

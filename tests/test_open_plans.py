@@ -88,7 +88,8 @@ def test_frequent_zips(spark, tables):
 
 
 def test_forecast_topic_volume(spark, tables):
-    result = {row[:2]: row[2] for row in rows_of(health.forecast_topic_volume(spark, tables.folder))}
+    rows = rows_of(health.forecast_topic_volume(spark, tables.folder))
+    result = {row[:2]: row.expected_messages for row in rows}
     hour = timedelta(hours=1)
     counts = Counter(
         (m.topic, (m.msg_time - records.EPOCH) // hour) for m in distinct_messages(tables)
@@ -115,7 +116,7 @@ def test_approx_fetch_latency(spark, tables):
         times = sorted(attempt.elapsed_ms for attempt in by_url[row.url])
         assert (row.attempts, row.max_ms) == (len(times), times[-1])
         for share, estimate in zip((0.5, 0.9, 0.99), row[2:5]):
-            low, high = bisect.bisect_left(times, estimate) + 1, bisect.bisect_right(times, estimate)
+            low, high = bisect.bisect_left(times, estimate) + 1, bisect.bisect(times, estimate)
             slack = 0.005 * len(times) + 1
             assert low <= high and low - slack <= share * len(times) <= high + slack
 
@@ -132,7 +133,8 @@ def test_approx_distinct_people(spark, tables):
 
 
 def test_sample_users_by_nation(spark, tables):
-    sample = grouped(rows_of(people.sample_users_by_nation(spark, tables.folder)), lambda r: r.nation)
+    result = rows_of(people.sample_users_by_nation(spark, tables.folder))
+    sample = grouped(result, lambda row: row.nation)
     for nation, rows in grouped(tables.flat_users, lambda row: row.nation).items():
         drawn = {row.record_id for row in sample[nation]}
         assert len(drawn) == min(50, len(rows))

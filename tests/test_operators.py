@@ -85,7 +85,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, rng, how):
 
 
 def test_as_of_takes_the_latest_step_at_or_before(spark, either_size):
-    steps = frame(spark, [("k", 10, "a"), ("k", 20, None), ("k", 30, "c")], "k string, at int, v string")
+    changes = [("k", 10, "a"), ("k", 20, None), ("k", 30, "c")]
+    steps = frame(spark, changes, "k string, at int, v string")
     probes = [("k", at) for at in range(40)] * 3 + [("other", 35)]
     expected = [(k, at, [None, "a", None, "c"][at // 10] if k == "k" else None) for k, at in probes]
     found = ordered.as_of(frame(spark, probes, "k string, at int"), steps, ["k"], "at")
@@ -104,7 +105,7 @@ def test_lowest_cover_of_nested_and_vast_ranges(spark, either_size, rng):
     ranges = [("k", at, at + rng.choice([-1, 0, 1, 2, 9, 33]), rng.randrange(50)) for at in begins]
     ranges += [("k", 150, 2**63 - 1, 40), ("k", -(2**63), -190, 45)]
     expected = [
-        ("k", at, min((value for _, begin, end, value in ranges if begin <= at < end), default=None))
+        ("k", at, min((value for _, low, high, value in ranges if low <= at < high), default=None))
         for at in {at for _, begin, end, _ in ranges if begin < end for at in (begin, end)}
     ]
     table = frame(spark, ranges, "key string, begin long, end long, value int")
@@ -114,7 +115,8 @@ def test_lowest_cover_of_nested_and_vast_ranges(spark, either_size, rng):
 def test_overlaps_of_touching_empty_and_reversed_intervals(spark, either_size, rng):
     rows = [(at % 2, at, rng.randrange(-6, 7), rng.randrange(-6, 7)) for at in range(240)]
     expected = [
-        (*row, sum(o[0] == row[0] and o[2] < row[3] and row[2] < o[3] for o in rows)) for row in rows
+        (*row, sum(k == row[0] and begin < row[3] and row[2] < end for k, _, begin, end in rows))
+        for row in rows
     ]
     table = frame(spark, rows, "key int, id int, begin long, end long")
     assert_same_rows(count_overlaps(table, ["key"]), expected)
@@ -122,12 +124,15 @@ def test_overlaps_of_touching_empty_and_reversed_intervals(spark, either_size, r
 
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, either_size, rng):
     edges = [(at, at + 1) for at in range(1500)] + [(-1, at) for at in range(2000, 3000)]
-    edges += [(rng.randrange(5000, 5600), rng.randrange(5000, 5600)) for _ in range(250)] + [(-5, -5)]
-    labels = rows_of(connected_components(frame(spark, edges, "a long, b long").repartition(16, "b")))
+    edges += [(rng.randrange(5000, 5600), rng.randrange(5000, 5600)) for _ in range(250)]
+    edges.append((-5, -5))
+    scattered = frame(spark, edges, "a long, b long").repartition(16, "b")
+    labels = rows_of(connected_components(scattered))
     near = grouped(edges + [edge[::-1] for edge in edges], lambda edge: edge[0])
     expected = components(list(near), lambda node: [edge[1] for edge in near[node]])
     found = grouped(labels, lambda row: row.component).values()
-    assert sorted(sorted(row.node for row in rows) for rows in found) == sorted(map(sorted, expected))
+    members = [[row.node for row in rows] for rows in found]
+    assert sorted(map(sorted, members)) == sorted(map(sorted, expected))
 
 
 def test_near_spellings_in_crowded_and_sparse_groups(spark, either_size, rng):

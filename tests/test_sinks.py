@@ -21,7 +21,8 @@ def session_on(master, checkpoint_dir):
 
 
 def test_working_space_is_in_the_folder_that_the_cluster_names():
-    assert new_folder(session_on("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/record")
+    folder = new_folder(session_on("yarn", "hdfs:///shared/"), "x")
+    assert folder.startswith("hdfs:///shared/recordflow/x-")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -51,7 +51,8 @@ class ScriptedService:
 
 def runs_of(spark, urls, duration_s, interval_s):
     pace = {"duration_s": duration_s, "interval_s": interval_s}
-    return frame(spark, [{"run_id": at, "url": u, **pace} for at, u in enumerate(urls)], "producer_runs")
+    runs = [{"run_id": at, "url": url, **pace} for at, url in enumerate(urls)]
+    return frame(spark, runs, "producer_runs")
 
 
 def test_polling_retries_until_a_usable_response(spark, tmp_path):
@@ -61,8 +62,8 @@ def test_polling_retries_until_a_usable_response(spark, tmp_path):
     assert_same_rows(
         resolve_requests(attempts).select("url", "attempts", "error"),
         [
-            *(("at-once", 1, None), ("after-error", 2, None), ("third-time", 3, None)),
-            *(("no-results", 3, "body"), ("not-found", 3, "status"), ("down", 3, "network")),
+            ("at-once", 1, None), ("after-error", 2, None), ("third-time", 3, None),
+            ("no-results", 3, "body"), ("not-found", 3, "status"), ("down", 3, "network"),
         ],
     )
 
