@@ -1,12 +1,20 @@
 """Comparing results as multisets."""
 
+import functools
 import math
 from collections import Counter
 from datetime import datetime, timezone
 
+from recordflow.plans import catalog
 from tests.support.tables import rows_of
 
 
+@functools.cache
+def result_of(spark, plan, tables):
+    """A plan's result as an Arrow table, computed once for all tests that compare it."""
+    return catalog()[plan](spark, tables.folder).toArrow()
+
+
 def comparable(value):
     if isinstance(value, float) and math.isnan(value):
         return "not a number"

@@ -20,6 +20,8 @@ TABLE_SETS = os.environ.get("TEST_TABLES", "sf0.001,built").split(",")
 # With these, nothing counts as small, so a few rows take the same paths as a few billion.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", SAMPLE_RATE_SETTING: "1"}
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @contextlib.contextmanager
 def settings(spark, values):
@@ -44,6 +46,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Thousands of tiny jobs gain nothing from the JVM's slow, optimising compiler.
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC and not a whole hour off, so that any use of the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
