@@ -36,7 +36,8 @@ def digest_as_decimal(digest: Column) -> Column:
     units = high * word_units + low
     # Decimal division and remainder are several times slower than this product and these texts.
     tens = high * word_tens + F.floor(units * F.lit(Decimal("0.1")))
-    return F.concat(F.ltrim(tens.cast("string"), F.lit("0")), units.cast("string").substr(-1, 1))
+    digits = F.concat(tens.cast("string"), units.cast("string").substr(-1, 1))
+    return F.regexp_replace(digits, "^0", "")
 
 
 def hmac_sha256(spark: SparkSession, secret: str) -> Callable[[Column], Column]:

@@ -26,7 +26,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     salts = None if skew.is_small(table) else _salts_per_key(rows, keys)
     if salts is None:
         return rows.join(table, list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    # The partition number spreads even identical rows, and a redone task gets the same salts.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 

@@ -47,10 +47,17 @@ def start_file_sink(
     return start(writer.option("path", output), checkpoint, poll_seconds)
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running job has committed everything that arrived before this call."""
+    # The first wait can be ended by a look for input that had begun before the call.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def stop_when_caught_up(query: StreamingQuery) -> None:
     """Let a running job finish everything that has arrived, then stop it."""
     try:
-        query.processAllAvailable()
+        catch_up(query)
     finally:
         query.stop()
 
