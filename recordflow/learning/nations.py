@@ -13,7 +13,7 @@ from recordflow.schemas import DOUBLE, INT, LONG, TEXT, struct_of
 _GRID_DEGREES = (720.0, 30.0, 10.0, 2.0, 0.25)
 _CELLS = struct_of(cell=LONG, confidence=DOUBLE, answer=TEXT, grid=INT)
 
-# A cell is judged as if it held this many more records, all of other nations.
+# A cell is rated as if it held this many more records, all of other nations.
 _DOUBT = 2
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.times import HOUR, MINUTE, slot_number, slot_start
 from recordflow.ingest.polling import planned_fetches
-from recordflow.ingest.producer import INVALID, PUBLISHED, end_runs_at_invalid, judge_requests
+from recordflow.ingest.producer import INVALID, PUBLISHED, classify_requests, end_runs_at_invalid
 from recordflow.ingest.responses import resolve_requests, usable_results
 from recordflow.operators.lookup import lookup
 from recordflow.operators.ordered import scan, sum_before
@@ -101,7 +101,7 @@ def response_times(attempts: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def completeness(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per run, the fetches that it planned, requested and published, and a ``status``."""
     outcome = F.col("outcome")
-    requests = judge_requests(attempts).select("request_id", "run_id", "outcome")
+    requests = classify_requests(attempts).select("request_id", "run_id", "outcome")
     done = (
         end_runs_at_invalid(materialize(requests, "requests"))
         .groupBy("run_id")

@@ -10,22 +10,12 @@ from recordflow.operators.lookup import lookup
 from recordflow.operators.ordered import max_before, scan
 from recordflow.operators.skew import settled
 from recordflow.schemas import PARTITION, POSITION, USER, USER_COLUMNS, only
-
-
-def saved_offsets(progress: DataFrame) -> DataFrame:
-    """Per partition, the ``saved_offset`` up to which its job has committed, if it ever has."""
-    committed_end = F.when(F.col("committed_at").isNotNull(), F.col("end_offset"))
-    return progress.groupBy(*PARTITION).agg(F.max(committed_end).alias("saved_offset"))
-
-
-def is_pending() -> Column:
-    """Whether a message that was joined to ``saved_offsets`` has yet to be landed."""
-    return F.col("saved_offset").isNull() | (F.col("msg_offset") >= F.col("saved_offset"))
+from recordflow.sources.progress import is_pending, pending_messages, saved_offsets
 
 
 def lag(messages: DataFrame, progress: DataFrame) -> DataFrame:
     """How far each partition's landing job is behind, in messages, bytes and age."""
-    saved = settled(saved_offsets(progress), "saved-offsets")
+    saved = saved_offsets(progress)
     size = F.coalesce(F.length("msg_value"), F.lit(0)).alias("size")
     pending = F.col("pending_offset").isNotNull()
     # Landed messages share the null key, so only pending ones are shuffled to drop their copies.
@@ -50,13 +40,11 @@ def expiring(messages: DataFrame, progress: DataFrame, retention_s: int = 7 * DA
 
     ``lost_by_then`` is their running total, and so the price of each further day of standstill.
     """
-    saved = settled(saved_offsets(progress), "saved-offsets")
     expires_at = F.timestamp_micros(F.unix_micros("msg_time") + retention_s * MICROS_PER_SECOND)
     # The calendar bounds a topic's days.
     so_far = Window.partitionBy("topic").orderBy("expiry_date")
     return (
-        lookup(messages.select(*POSITION, "msg_time"), saved, PARTITION)
-        .where(is_pending())
+        pending_messages(messages.select(*POSITION, "msg_time"), progress)
         .select(*POSITION, expires_at.alias("expires_at"))
         .distinct()
         .groupBy("topic", utc_date("expires_at").alias("expiry_date"))
@@ -69,41 +57,19 @@ def gaps(messages: DataFrame, progress: DataFrame) -> DataFrame:
     """The offset ranges that a landing job would pass over without a word.
 
     A ``hole`` lies between retained messages. An ``expired`` range lies between the saved offset
-    and the oldest retained message. Offsets are packed 64 to a word before they are shuffled.
+    and the oldest retained message.
     """
-    offset, bits, base = F.col("msg_offset"), F.col("bits"), F.col("word") * 64
-    words = messages.groupBy(*PARTITION, F.shiftright(offset, 6).alias("word")).agg(
-        F.bit_or(single_bit(offset)).alias("bits")
-    )
-    words = scan(words, PARTITION, ["word"], before=max_before(base + F.length(F.bin(bits)) - 1))
-
-    # Each stretch of present offsets ends a gap, which starts after the present offset before it.
-    stretch_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
-    starts = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda n: F.getbit(stretch_starts, n) == 1)
-    lower_bits = bits.bitwiseAND(F.bitwise_not(F.expr("shiftleft(-1L, bit)")))
-    after_present = F.when(lower_bits == 0, F.col("before") + 1).otherwise(
-        base + F.length(F.bin(lower_bits))
-    )
-    stretches = words.withColumn("bit", F.explode(starts)).select(
-        *PARTITION, after_present.alias("after"), (base + F.col("bit")).alias("resumes")
-    )
-    after, resumes = F.col("after"), F.col("resumes")
-    stretches = stretches.where(~after.eqNullSafe(resumes))
-
-    # Only a partition's first stretch needs the saved offset; the others spread by their own key.
-    saved = saved_offsets(progress).withColumn("spread", F.lit(-1).cast("long"))
-    spread = F.when(after.isNull(), -1).otherwise(F.shiftrightunsigned(resumes, 1))
-    first_missing = F.coalesce(after, "saved_offset")
+    begins, is_oldest = F.col("begins"), F.col("previous_end").isNull()
+    first_missing = F.coalesce("previous_end", "saved_offset")
     return (
-        stretches.withColumn("spread", spread)
-        .join(saved, [*PARTITION, "spread"], "left")
-        .where(first_missing < resumes)
+        lookup(settled(_stretches(messages), "stretches"), saved_offsets(progress), PARTITION)
+        .where(first_missing < begins)
         .select(
             *PARTITION,
             first_missing.alias("first_missing"),
-            (resumes - 1).alias("last_missing"),
-            (resumes - first_missing).alias("missing_count"),
-            F.when(after.isNull(), "expired").otherwise("hole").alias("kind"),
+            (begins - 1).alias("last_missing"),
+            (begins - first_missing).alias("missing_count"),
+            F.when(is_oldest, "expired").otherwise("hole").alias("kind"),
         )
     )
 
@@ -158,6 +124,34 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(messages: DataFrame) -> DataFrame:
+    """Where each stretch of consecutive offsets ``begins``, and the ``previous_end``, excluded.
+
+    Offsets are packed 64 to a word before they are shuffled.
+    """
+    offset, bits, base = F.col("msg_offset"), F.col("bits"), F.col("word") * 64
+
+    def end_of(some_bits: Column) -> Column:
+        return F.when(some_bits != 0, base + F.length(F.bin(some_bits)))
+
+    words = messages.groupBy(*PARTITION, F.shiftright(offset, 6).alias("word")).agg(
+        F.bit_or(single_bit(offset)).alias("bits")
+    )
+    first_bits = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    firsts = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(first_bits, bit) == 1)
+    lower_bits = F.expr("bits & ~shiftleft(-1L, bit)")
+    return (
+        scan(words, PARTITION, ["word"], earlier_end=max_before(end_of(bits)))
+        .withColumn("bit", F.explode(firsts))
+        .select(
+            *PARTITION,
+            (base + F.col("bit")).alias("begins"),
+            F.coalesce(end_of(lower_bits), "earlier_end").alias("previous_end"),
+        )
+        .where(~F.col("previous_end").eqNullSafe(F.col("begins")))
+    )
+
+
 def _last_entries(parsed: str) -> Column:
     """The entries of a parsed JSON object, with only the last of each repeated key."""
     entries, keys = F.map_entries(parsed), F.map_keys(parsed)

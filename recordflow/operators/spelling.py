@@ -18,10 +18,10 @@ def near_spellings(texts: DataFrame, keys: Sequence[str], text: str) -> DataFram
     Input rows are unique and non-null in ``keys`` and ``text``. The result holds the two rows as
     structs ``a`` and ``b``, the smaller text first, and their ``distance``.
 
-    Texts within two edits share a variant made by deleting up to two characters from each, so rows
-    are joined on such variants. A text of length n has about n * n / 2 of them. Where its group
-    has fewer rows than that, it is cheaper to meet the texts of nearly its length directly. Either
-    way no pair is missed, and a text's cost is set by its own length and its near neighbours.
+    Rows meet only if they share a signature. Two edits leave one third of a text intact, so its
+    thirds are cheap signatures, but in a crowded group many texts share a third. There, rows meet
+    on the variants made by deleting up to two characters, which only near neighbours share. A text
+    of length n has about n * n / 2 variants, and uses them once its group has more rows than that.
     """
     texts = settled(texts, "texts")
     sizes = texts.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
@@ -29,7 +29,7 @@ def near_spellings(texts: DataFrame, keys: Sequence[str], text: str) -> DataFram
         F.monotonically_increasing_id().alias("id"),
         F.xxhash64(*keys).alias("group"),
         F.col(text).alias("text"),
-        F.floor(F.sqrt(F.col("_size") * 2)).alias("longest_by_variants"),
+        F.sqrt(F.col("_size") * 2).cast("int").alias("longest_by_variants"),
         F.struct(*texts.columns).alias("row"),
     )
     members = materialize(members, "spellings")
@@ -64,20 +64,39 @@ def near_spellings(texts: DataFrame, keys: Sequence[str], text: str) -> DataFram
 def _signatures(members: DataFrame) -> DataFrame:
     """Hashes of which any two texts within two edits share one. The shorter text picks the kind."""
     length, limit = F.length("text"), F.col("longest_by_variants")
-    nearby_lengths = F.sequence(F.greatest(length - MAX_EDITS, limit + 1), length.cast("long"))
-    by_length = (
-        members.where(length > limit)
-        .withColumn("shorter", F.explode(nearby_lengths))
-        .select("id", F.xxhash64("group", "shorter").alias("signature"))
+    partner_lengths = F.sequence(F.greatest(length - MAX_EDITS, limit + 1), length)
+    long_texts = members.where(length > limit).withColumn("shorter", F.explode(partner_lengths))
+    return _thirds(long_texts).union(_variants(members.where(length - MAX_EDITS <= limit)))
+
+
+def _thirds(members: DataFrame) -> DataFrame:
+    """The places where a text can hold an intact third of a text of length ``shorter``.
+
+    The middle third matters only if both others have an edit, and then it has moved by at most one.
+    """
+    text, outer = F.col("text"), (F.col("shorter") / 3).cast("int")
+    middle = F.col("shorter") - 2 * outer
+    pieces = F.array(
+        F.xxhash64(F.lit("first"), F.left(text, outer)),
+        F.xxhash64(F.lit("last"), F.right(text, outer)),
+        *(F.xxhash64(F.substring(text, outer + 1 + moved, middle)) for moved in (-1, 0, 1)),
+    )
+    return members.withColumn("piece", F.explode(pieces)).select(
+        "id", F.xxhash64("group", "shorter", "piece").alias("signature")
     )
+
+
+def _variants(members: DataFrame) -> DataFrame:
+    """Deletions go from left to right, once in each run of equal characters.
+
+    The position past the end deletes nothing.
+    """
     text, at, start = F.col("text"), F.col("at"), F.col("start")
-    variants = members.where(length - MAX_EDITS <= limit).withColumn("start", F.lit(1))
+    variants = members.withColumn("start", F.lit(1))
     for _ in range(MAX_EDITS):
-        # Deletions go from left to right, once in each run of equal characters. The position past
-        # the end deletes nothing.
         variants = (
-            variants.withColumn("at", F.explode(F.sequence(start, length + 1)))
+            variants.withColumn("at", F.explode(F.sequence(start, F.length(text) + 1)))
             .where((at == start) | (F.substring(text, at, 1) != F.substring(text, at - 1, 1)))
             .withColumns({"start": at, "text": F.overlay(text, F.lit(""), at, 1)})
         )
-    return by_length.union(variants.select("id", F.xxhash64("group", "text")))
+    return variants.select("id", F.xxhash64("group", "text").alias("signature"))

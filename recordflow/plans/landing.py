@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from recordflow.operators.codec import decode, encode
 from recordflow.plans.inputs import new_topic
 from recordflow.schemas import POSITION, USER_COLUMNS
+from recordflow.sources.progress import pending_messages
 from recordflow.sources.tables import read_table, stream_table
 from recordflow.streaming.landing import Landing
 from recordflow.streaming.redeliveries import land_first_deliveries
-from recordflow.streaming.routing import DeadLetterLanding, after_saved_offsets
+from recordflow.streaming.routing import DeadLetterLanding
 from recordflow.workspace import new_folder
 
 
@@ -29,7 +30,7 @@ def land_from_saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over stopped landing jobs: land what they had not committed, and read it back."""
     progress = read_table(spark, data_dir, "checkpoint_offsets")
     landing = Landing(new_folder(spark, "landing"), keep=POSITION)
-    landing.drain(after_saved_offsets(stream_table(spark, data_dir, "topic_messages"), progress))
+    landing.drain(pending_messages(stream_table(spark, data_dir, "topic_messages"), progress))
     return landing.read(spark)
 
 

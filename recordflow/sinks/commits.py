@@ -33,9 +33,10 @@ class CommitFolder:
     root: str
 
     def commits(self) -> Iterator[Commit]:
-        """The complete writes, newest first."""
-        for marker in storage.matching(self.spark, self.root, f"{_PREFIX}*/{_MARKER}"):
-            yield self._describe(marker.split("/")[0])
+        """The complete writes, newest first. Markers are checked only as far as one reads."""
+        for folder in storage.matching(self.spark, self.root, f"{_PREFIX}*"):
+            if storage.exists(self.spark, storage.join(self.root, folder, _MARKER)):
+                yield self._describe(folder)
 
     def has(self, label: str) -> bool:
         return any(storage.matching(self.spark, self.root, f"{_PREFIX}*.{label}.*/{_MARKER}"))

@@ -1,14 +1,15 @@
 """Reports that follow a stream.
 
-Late rows count however late they are, so there is no watermark. Every report is an aggregation with
-a small fixed state per key, and map tasks combine a hot key's rows before the shuffle.
+Every report is an aggregation with a small fixed state per key, and map tasks combine a hot key's
+rows before the shuffle. By default rows count however late they are. A ``max_lateness`` such as
+``"7 days"`` lets the job forget older windows; they stay in its table, and later rows are ignored.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.pseudonyms import postcode_pseudonym
-from recordflow.functions.times import MICROS_PER_SECOND, MINUTE, slot_number
+from recordflow.functions.times import MICROS_PER_SECOND, MINUTE
 from recordflow.functions.users import is_empty_user
 from recordflow.operators.codec import decode
 from recordflow.operators.lookup import lookup
@@ -16,17 +17,23 @@ from recordflow.schemas import USER, WRITE, only
 from recordflow.streaming.runner import LiveTable
 from recordflow.workspace import materialize
 
+_TOPIC_WINDOW = ("topic", "window_start")
 
-def throughput(messages: DataFrame, root: str, window: str = "5 minutes") -> LiveTable:
+
+def throughput(
+    messages: DataFrame, root: str, window: str = "5 minutes", max_lateness: str | None = None
+) -> LiveTable:
     """Deliveries, their total bytes and the largest value, per topic and window."""
     size = F.coalesce(F.length("msg_value"), F.lit(0)).cast("long")
-    windows = messages.groupBy("topic", F.window("msg_time", window)["start"].alias("window_start"))
-    totals = windows.agg(
+    totals = _per_window(
+        messages,
+        F.window("msg_time", window),
+        max_lateness,
         F.count("*").alias("deliveries"),
         F.sum(size).alias("value_bytes"),
         F.max(size).alias("max_bytes"),
     )
-    return LiveTable(totals, ["topic", "window_start"], root)
+    return LiveTable(totals, _TOPIC_WINDOW, root)
 
 
 def bad_message_alerts(
@@ -36,17 +43,19 @@ def bad_message_alerts(
     slide: str = "5 minutes",
     min_deliveries: int = 10,
     one_in: int = 5,
+    max_lateness: str | None = None,
 ) -> LiveTable:
     """The sliding windows in which at least one in ``one_in`` of a topic's messages is unreadable.
 
     An alert is withdrawn if late readable messages bring the share back down.
     """
     deliveries, unreadable = F.col("deliveries"), F.col("unreadable")
-    counts = (
-        decode(messages, keep=["topic", "msg_time"])
-        .select("topic", "msg_time", is_empty_user().alias("is_unreadable"))
-        .groupBy("topic", F.window("msg_time", window, slide)["start"].alias("window_start"))
-        .agg(F.count("*").alias("deliveries"), F.count_if("is_unreadable").alias("unreadable"))
+    counts = _per_window(
+        decode(messages, keep=["topic", "msg_time"]).withColumn("is_unreadable", is_empty_user()),
+        F.window("msg_time", window, slide),
+        max_lateness,
+        F.count("*").alias("deliveries"),
+        F.count_if("is_unreadable").alias("unreadable"),
     )
     # Counts only grow, so a window below these marks has never had an alert to withdraw.
     watched = counts.where((deliveries >= min_deliveries) & (unreadable * one_in >= min_deliveries))
@@ -55,16 +64,21 @@ def bad_message_alerts(
         raised = stored.where(deliveries <= unreadable * one_in)
         return raised.withColumn("unreadable_share", unreadable / deliveries)
 
-    return LiveTable(watched, ["topic", "window_start"], root, alerts)
+    return LiveTable(watched, _TOPIC_WINDOW, root, alerts)
 
 
-def producer_sessions(messages: DataFrame, root: str, max_pause_s: int = MINUTE) -> LiveTable:
+def producer_sessions(
+    messages: DataFrame, root: str, max_pause_s: int = MINUTE, max_lateness: str | None = None
+) -> LiveTable:
     """Each topic's bursts of messages, split wherever it pauses for over ``max_pause_s``.
 
     The state is one row per topic and slot as long as that pause, since a slot never holds parts of
     two sessions. A session window would instead send all of a topic's messages to one task.
     """
-    slots = messages.groupBy("topic", slot_number("msg_time", max_pause_s).alias("slot")).agg(
+    slots = _per_window(
+        messages,
+        F.window("msg_time", f"{max_pause_s} seconds"),
+        max_lateness,
         F.min("msg_time").alias("first_at"),
         F.max("msg_time").alias("last_at"),
         F.count("*").alias("deliveries"),
@@ -72,7 +86,7 @@ def producer_sessions(messages: DataFrame, root: str, max_pause_s: int = MINUTE)
 
     def sessions(stored: DataFrame) -> DataFrame:
         # The calendar bounds a topic's slots, whatever the number of its messages.
-        in_order = Window.partitionBy("topic").orderBy("slot")
+        in_order = Window.partitionBy("topic").orderBy("window_start")
         pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
         return (
             stored.withColumn("is_new", pause > max_pause_s * MICROS_PER_SECOND)
@@ -86,7 +100,7 @@ def producer_sessions(messages: DataFrame, root: str, max_pause_s: int = MINUTE)
             .drop("session")
         )
 
-    return LiveTable(slots, ["topic", "slot"], root, sessions)
+    return LiveTable(slots, _TOPIC_WINDOW, root, sessions)
 
 
 def area_totals(messages: DataFrame, areas: DataFrame, root: str) -> LiveTable:
@@ -110,7 +124,7 @@ def area_totals(messages: DataFrame, areas: DataFrame, root: str) -> LiveTable:
 def write_progress(log_lines: DataFrame, root: str, limit_s: int = 15 * MINUTE) -> LiveTable:
     """Pair the ``start`` and ``done`` log lines of each write, in whatever order they come."""
 
-    def logged(phase: str):
+    def logged(phase: str) -> Column:
         return F.max(F.when(F.col("phase") == phase, F.unix_micros("logged_at")))
 
     writes = (
@@ -127,3 +141,12 @@ def write_progress(log_lines: DataFrame, root: str, limit_s: int = 15 * MINUTE)
     )
     paired = writes.select(*WRITE, duration.alias("duration_us"), status.alias("status"))
     return LiveTable(paired, WRITE, root)
+
+
+def _per_window(
+    rows: DataFrame, window: Column, max_lateness: str | None, *aggregates: Column
+) -> DataFrame:
+    if max_lateness:
+        rows = rows.withWatermark("msg_time", max_lateness)
+    totals = rows.groupBy("topic", window).agg(*aggregates)
+    return totals.select("topic", F.col("window.start").alias("window_start"), *totals.columns[2:])

@@ -8,14 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordflow import storage
 from recordflow.functions.users import is_empty_user
-from recordflow.monitoring.topics import is_pending, saved_offsets
 from recordflow.operators.codec import JSON_WRITE_OPTIONS, decode
-from recordflow.operators.lookup import lookup
-from recordflow.schemas import MESSAGE, PARTITION, POSITION, TEXT, USER, joined, only, struct_of
+from recordflow.schemas import MESSAGE, POSITION, TEXT, USER, joined, only, struct_of
 from recordflow.sinks.commits import CommitFolder
 from recordflow.sinks.files import append_json_lines, with_topic_folder
 from recordflow.streaming import runner
-from recordflow.workspace import materialize
 
 DEAD_LETTER = joined(only(MESSAGE, *POSITION, "msg_value"), struct_of(reason=TEXT))
 PLACED_USER = joined(only(MESSAGE, *POSITION), USER)
@@ -33,16 +30,6 @@ def land_by_topic(
     return runner.start_file_sink(messages.sparkSession, writer, output, checkpoint, poll_seconds)
 
 
-def after_saved_offsets(messages: DataFrame, progress: DataFrame) -> DataFrame:
-    """The messages that a stopped job had not committed, going by its saved ``progress``.
-
-    A partition that it never committed starts at its oldest message, and expired offsets are simply
-    absent. Land the result under a new checkpoint to take the job over.
-    """
-    saved = materialize(saved_offsets(progress), "saved-offsets")
-    return lookup(messages, saved, PARTITION).where(is_pending()).select(messages.columns)
-
-
 @dataclass(frozen=True)
 class DeadLetterLanding:
     """Lands readable messages with their position, and keeps the bytes of all others apart."""

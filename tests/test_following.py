@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, namedtuple
+from datetime import timedelta
 
 import pytest
 
@@ -71,6 +72,18 @@ def test_late_readable_messages_withdraw_an_alert(spark, built_tables, tmp_path,
     assert alerts.refresh().count() == 0
 
 
+@pytest.mark.parametrize("monitor", [monitors.throughput, monitors.producer_sessions])
+def test_a_lateness_limit_frees_state_but_keeps_rows(spark, built_tables, tmp_path, root, monitor):
+    inbox = Inbox(spark, tmp_path / "inbox", "topic_messages")
+    message = built_tables.topic_messages[0]
+    inbox.add([message._replace(msg_time=message.msg_time + timedelta(days)) for days in range(9)])
+    table = monitor(inbox.stream(), root, max_lateness="36 hours")
+    query = table.start()
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    assert table.read().count() == 9
+
+
 def test_starting_a_monitor_leaves_the_session_as_it_was(spark, tmp_path, root):
     before = spark.conf.getAll
     monitors.throughput(Inbox(spark, tmp_path / "inbox", "topic_messages").stream(), root).refresh()

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from recordflow.schemas import POSITION
 from recordflow.sinks.files import read_topic_folders
+from recordflow.sources.progress import pending_messages
 from recordflow.sources.tables import read_table
 from recordflow.streaming import routing
 from recordflow.streaming.landing import Landing
@@ -110,7 +111,7 @@ def test_a_new_checkpoint_leaves_older_output_alone(spark, inbox, messages, root
 def test_a_taken_over_job_lands_nothing_the_second_time(spark, built_tables, inbox, messages, root):
     progress = read_table(spark, built_tables.folder, "checkpoint_offsets")
     inbox.add(messages)
-    pending = routing.after_saved_offsets(inbox.stream(), progress)
+    pending = pending_messages(inbox.stream(), progress)
     runs = [Landing(root).drain(pending) for _ in range(2)]
     assert [len(reports) for reports in runs] == [1, 0]
 

@@ -152,6 +152,23 @@ def test_near_spellings_in_crowded_and_sparse_groups(spark, either_size, rng):
     assert_same_rows(pairs.select("a.key", "a.word", "b.word", "distance"), expected)
 
 
+def test_no_placement_of_two_edits_is_missed(spark):
+    def edited(text):
+        cuts = [(text[:at], text[at:]) for at in range(len(text) + 1)]
+        return {head + new for head, tail in cuts for new in (tail[1:], "#" + tail[1:], "#" + tail)}
+
+    pairs = [
+        (word, twice)
+        for word in ("abc", "abcd", "abcde", "abcdefghi", "abcdefghijk")
+        for once in edited(word)
+        for twice in edited(once) - {word}
+    ]
+    rows = [(at, text) for at, pair in enumerate(pairs) for text in pair]
+    found = near_spellings(frame(spark, rows, "key int, word string"), ["key"], "word")
+    expected = [(at, edit_distance(*pair)) for at, pair in enumerate(pairs)]
+    assert_same_rows(found.select("a.key", "distance"), expected)
+
+
 def test_a_stored_bloom_filter_misses_nothing_and_rarely_errs(spark, tmp_path):
     keys = spark.range(100_000).withColumn("key", F.concat(F.lit("user"), "id"))
     BloomFilter.build(keys.where("id < 50000"), "key", str(tmp_path / "filter"))
