@@ -39,11 +39,10 @@ def compact(
         utc_date("modified_at").alias("landed_date"),
         "file_path",
         "line_no",
+        F.octet_length("line_text").alias("bytes"),
         F.regexp_replace("line_text", r"[\r\n]", " ").alias("value"),
     )
-    files = F.least(
-        F.ceil(F.sum(F.octet_length("value")) / file_bytes), F.ceil(F.count("*") / min_file_lines)
-    )
+    files = F.least(F.ceil(F.sum("bytes") / file_bytes), F.ceil(F.count("*") / min_file_lines))
     planned = source.groupBy(*_FOLDER).agg(
         F.count_distinct("file_path").alias("source_files"),
         F.count("*").alias("source_lines"),

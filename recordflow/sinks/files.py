@@ -1,6 +1,6 @@
 """Plain Parquet and newline-delimited JSON output."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +29,10 @@ def append_table(rows: DataFrame, path: str) -> int:
     return counted(rows, lambda observed: observed.write.mode("append").parquet(path))
 
 
-def append_json_lines(records: DataFrame, path: str) -> None:
+def append_json_lines(records: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Add one JSON line per record. Null fields are left out, so an empty record is ``{}``."""
-    records.write.mode("append").options(**JSON_WRITE_OPTIONS).json(path, ignoreNullFields=True)
+    writer = records.write.mode("append").partitionBy(*folders).options(**JSON_WRITE_OPTIONS)
+    writer.json(path, ignoreNullFields=True)
 
 
 def with_topic_folder(records: DataFrame) -> DataFrame:
@@ -41,9 +42,7 @@ def with_topic_folder(records: DataFrame) -> DataFrame:
 
 def append_topic_folders(records: DataFrame, path: str) -> None:
     """Add JSON lines to one folder per ``topic``, in files of a sensible size."""
-    balanced = with_topic_folder(records).hint("rebalance", "topic")
-    writer = balanced.write.mode("append").partitionBy("topic").options(**JSON_WRITE_OPTIONS)
-    writer.json(path, ignoreNullFields=True)
+    append_json_lines(with_topic_folder(records).hint("rebalance", "topic"), path, ["topic"])
 
 
 def read_topic_folders(spark: SparkSession, path: str, schema: StructType = USER) -> DataFrame:

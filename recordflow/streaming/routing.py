@@ -19,12 +19,20 @@ PLACED_USER = joined(only(MESSAGE, *POSITION), USER)
 
 
 def land_by_topic(
-    messages: DataFrame, output: str, checkpoint: str, poll_seconds: float | None = None
+    messages: DataFrame,
+    output: str,
+    checkpoint: str,
+    poll_seconds: float | None = None,
+    mixed_topics: bool = True,
 ) -> StreamingQuery:
     """Land each topic's users in a folder of its own, exactly once.
 
-    The size of a batch is limited by the source. Read the result with ``read_topic_folders``.
+    The source limits the size of a batch. If its tasks hold ``mixed_topics``, rows are regrouped so
+    that each task need not write a file for every topic, and large topics are split again. A Kafka
+    source can do without that shuffle. Read the result with ``read_topic_folders``.
     """
+    if mixed_topics:
+        messages = messages.hint("rebalance", "topic")
     users = with_topic_folder(decode(messages, keep=["topic"]))
     writer = users.writeStream.format("json").partitionBy("topic").options(**JSON_WRITE_OPTIONS)
     return runner.start_file_sink(messages.sparkSession, writer, output, checkpoint, poll_seconds)
@@ -32,33 +40,41 @@ def land_by_topic(
 
 @dataclass(frozen=True)
 class DeadLetterLanding:
-    """Lands readable messages with their position, and keeps the bytes of all others apart."""
+    """Lands readable messages with their position, and keeps the bytes of all others apart.
+
+    Each batch is split into a ``users`` and a ``dead_letters`` folder in one pass and one commit.
+    """
 
     root: str
 
     def start(self, messages: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
-        value = F.col("msg_value")
+        value, is_dead = F.col("msg_value"), is_empty_user()
         reason = F.when(F.length(value) > 0, "unreadable").otherwise("empty")
-        sorted_out = decode(messages, keep=[*POSITION, "msg_value"]).withColumns(
-            {"reason": F.when(is_empty_user(), reason), "msg_value": F.when(is_empty_user(), value)}
+        routed = decode(messages, keep=[*POSITION, "msg_value"]).withColumns(
+            {
+                "msg_value": F.when(is_dead, value),
+                "reason": F.when(is_dead, reason),
+                "output": F.when(is_dead, "dead_letters").otherwise("users"),
+            }
         )
-        writer = sorted_out.writeStream.foreachBatch(self._write)
+        writer = routed.writeStream.foreachBatch(self._write)
         return runner.start(writer, storage.join(self.root, "checkpoint"), poll_seconds)
 
     def read_users(self, spark: SparkSession) -> DataFrame:
-        return self._folder(spark, "users").read(PLACED_USER, "json")
+        return self._read(spark, "users", PLACED_USER)
 
     def read_dead_letters(self, spark: SparkSession) -> DataFrame:
-        return self._folder(spark, "dead_letters").read(DEAD_LETTER, "parquet")
+        return self._read(spark, "dead_letters", DEAD_LETTER)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        spark, label = batch.sparkSession, runner.batch_label(batch, batch_id)
-        with runner.cached(batch):
-            users = batch.where(F.col("reason").isNull()).select(PLACED_USER.names)
-            dead = batch.where(F.col("reason").isNotNull()).select(DEAD_LETTER.names)
-            self._folder(spark, "users").commit(label, lambda to: append_json_lines(users, to.path))
-            dead_letters = self._folder(spark, "dead_letters")
-            dead_letters.commit(label, lambda to: dead.write.parquet(to.path))
-
-    def _folder(self, spark: SparkSession, name: str) -> CommitFolder:
-        return CommitFolder(spark, storage.join(self.root, name))
+        self._folder(batch.sparkSession).commit(
+            runner.batch_label(batch, batch_id),
+            lambda new: append_json_lines(batch, new.path, folders=["output"]),
+        )
+
+    def _read(self, spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+        stored = self._folder(spark).read(joined(schema, struct_of(output=TEXT)), "json")
+        return stored.where(F.col("output") == output).drop("output")
+
+    def _folder(self, spark: SparkSession) -> CommitFolder:
+        return CommitFolder(spark, storage.join(self.root, "batches"))
