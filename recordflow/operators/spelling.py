@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.lookup import lookup
@@ -17,32 +17,17 @@ def near_spellings(texts: DataFrame, keys: Sequence[str], text: str) -> DataFram
 
     Input rows are unique and non-null in ``keys`` and ``text``. The result holds the two rows as
     structs ``a`` and ``b``, the smaller text first, and their ``distance``.
-
-    Rows meet only if they share a signature. Two edits leave one third of a text intact, so its
-    thirds are cheap signatures, but in a crowded group many texts share a third. There, rows meet
-    on the variants made by deleting up to two characters, which only near neighbours share. A text
-    of length n has about n * n / 2 variants, and uses them once its group has more rows than that.
     """
     texts = settled(texts, "texts")
-    sizes = texts.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
-    members = lookup(texts, sizes, keys, "inner").select(
+    shared = texts.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
+    members = lookup(texts, shared, keys, "left_semi").select(
         F.monotonically_increasing_id().alias("id"),
         F.xxhash64(*keys).alias("group"),
         F.col(text).alias("text"),
-        F.sqrt(F.col("_size") * 2).cast("int").alias("longest_by_variants"),
         F.struct(*texts.columns).alias("row"),
     )
     members = materialize(members, "spellings")
-    signed = _signatures(members.drop("row").repartition(shuffle_partitions(members), "id"))
-    candidates = (
-        signed.withColumnRenamed("id", "id_a")
-        .hint("merge")
-        .join(signed.withColumnRenamed("id", "id_b"), "signature")
-        .where(F.col("id_a") < F.col("id_b"))
-        .select("id_a", "id_b")
-        .distinct()
-    )
-    pairs = materialize(candidates, "spelling-pairs")
+    pairs = materialize(_candidates(members.drop("row")), "spelling-pairs")
     for side in "ab":
         rows = members.select(F.col("id").alias(f"id_{side}"), F.col("row").alias(side))
         pairs = lookup(pairs, rows, [f"id_{side}"], "inner")
@@ -61,28 +46,64 @@ def near_spellings(texts: DataFrame, keys: Sequence[str], text: str) -> DataFram
     )
 
 
-def _signatures(members: DataFrame) -> DataFrame:
-    """Hashes of which any two texts within two edits share one. The shorter text picks the kind."""
-    length, limit = F.length("text"), F.col("longest_by_variants")
-    partner_lengths = F.sequence(F.greatest(length - MAX_EDITS, limit + 1), length)
-    long_texts = members.where(length > limit).withColumn("shorter", F.explode(partner_lengths))
-    return _thirds(long_texts).union(_variants(members.where(length - MAX_EDITS <= limit)))
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs of ids, among which is every pair within two edits.
+
+    Two edits leave one third of a text intact, so texts are compared where they share a third. If
+    very many share one, they meet instead on the variants made by deleting up to two characters,
+    which only near neighbours share. A text of length n has about n * n / 2 variants, so that is
+    the size from which a bucket counts as crowded.
+    """
+    thirds = _thirds(members)
+    crowded = (
+        thirds.where("is_own")
+        .groupBy("signature", "shorter")
+        .count()
+        .where(F.col("count") > F.col("shorter") ** 2 / 2)
+    )
+    crowded = materialize(crowded, "crowded-thirds")
+    sparse = lookup(thirds, crowded, ["signature"], "left_anti")
+    comes_first = (F.length("a.text") < F.length("b.text")) | (F.col("a.id") < F.col("b.id"))
+    is_near = F.levenshtein("a.text", "b.text", MAX_EDITS) > 0
+    pairs = _meetings(sparse.where("is_own"), sparse, comes_first & is_near)
+    if not crowded.isEmpty():
+        in_crowds = lookup(thirds, crowded, ["signature"], "left_semi").select(members.columns)
+        variants = _variants(in_crowds.repartition(shuffle_partitions(members), "id").distinct())
+        pairs = pairs.union(_meetings(variants, variants, F.col("a.id") < F.col("b.id")))
+    return pairs.distinct()
+
+
+def _meetings(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
+    # Spark's size estimates do not see the many signatures per row, so it must not broadcast them.
+    return (
+        left.hint("merge")
+        .alias("a")
+        .join(right.alias("b"), "signature")
+        .where(condition)
+        .select(F.least("a.id", "b.id").alias("id_a"), F.greatest("a.id", "b.id").alias("id_b"))
+    )
 
 
 def _thirds(members: DataFrame) -> DataFrame:
-    """The places where a text can hold an intact third of a text of length ``shorter``.
+    """The places where a text can hold an intact third of a partner of length ``shorter``.
 
     The middle third matters only if both others have an edit, and then it has moved by at most one.
+    ``is_own`` marks a text's own three thirds.
     """
-    text, outer = F.col("text"), (F.col("shorter") / 3).cast("int")
+    text, length = F.col("text"), F.length("text")
+    outer = (F.col("shorter") / 3).cast("int")
     middle = F.col("shorter") - 2 * outer
     pieces = F.array(
         F.xxhash64(F.lit("first"), F.left(text, outer)),
         F.xxhash64(F.lit("last"), F.right(text, outer)),
-        *(F.xxhash64(F.substring(text, outer + 1 + moved, middle)) for moved in (-1, 0, 1)),
+        *(F.xxhash64(F.substring(text, outer + 1 + moved, middle)) for moved in (0, -1, 1)),
     )
-    return members.withColumn("piece", F.explode(pieces)).select(
-        "id", F.xxhash64("group", "shorter", "piece").alias("signature")
+    shortest = F.greatest(length - MAX_EDITS, F.lit(0))
+    return (
+        members.withColumn("shorter", F.explode(F.sequence(shortest, length)))
+        .select("*", F.posexplode(pieces).alias("place", "piece"))
+        .withColumn("is_own", (F.col("shorter") == length) & (F.col("place") < 3))
+        .withColumn("signature", F.xxhash64("group", "shorter", "piece"))
     )
 
 

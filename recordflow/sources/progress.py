@@ -1,11 +1,47 @@
 """The saved progress of landing jobs: one row per batch and partition, with its offset range."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow import storage
 from recordflow.operators.lookup import lookup
 from recordflow.operators.skew import settled
-from recordflow.schemas import PARTITION
+from recordflow.schemas import PARTITION, TABLES
+
+
+def read_checkpoint(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The progress in the checkpoint of a query that reads one Kafka source.
+
+    The result is shaped like the table ``checkpoint_offsets``. A checkpoint holds only where its
+    recent batches ended, so the first range that is left of each partition is given as empty.
+    """
+
+    def entries(log: str) -> DataFrame:
+        files = spark.read.text(storage.join(checkpoint, log), wholetext=True)
+        return files.select(
+            F.col("_metadata.file_name").try_cast("long").alias("batch_id"),
+            F.col("_metadata.file_modification_time").alias("written_at"),
+            F.split("value", "\n").alias("lines"),
+        ).dropna()
+
+    # An entry has a version, the batch's settings and its end offsets, each on a line.
+    settings = F.from_json(F.get("lines", 1), "batchTimestampMs long")
+    ends = F.from_json(F.get("lines", 2), "map<string, map<string, long>>")
+    planned = (
+        entries("offsets")
+        .withColumn("planned_at", F.timestamp_millis(settings["batchTimestampMs"]))
+        .select("batch_id", "planned_at", F.explode(ends).alias("topic", "partitions"))
+        .select("*", F.explode("partitions").alias("msg_partition", "end_offset"))
+        .withColumn("msg_partition", F.col("msg_partition").cast("int"))
+    )
+    starts = planned.selectExpr("batch_id + 1 AS batch_id", *PARTITION, "end_offset AS ended")
+    commits = entries("commits").select("batch_id", F.col("written_at").alias("committed_at"))
+    return (
+        planned.join(starts, ["batch_id", *PARTITION], "left")
+        .join(commits, "batch_id", "left")
+        .withColumn("start_offset", F.coalesce("ended", "end_offset"))
+        .select(TABLES["checkpoint_offsets"].names)
+    )
 
 
 def saved_offsets(progress: DataFrame) -> DataFrame:
