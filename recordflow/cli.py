@@ -88,7 +88,9 @@ def _run_until_terminated(query: StreamingQuery) -> None:
 def _topic(options: argparse.Namespace) -> Topic:
     if options.topic_folder:
         return FolderTopic(options.topic_folder, options.topic)
-    return KafkaTopic(options.brokers, options.topic, options.partitions, options.replicas)
+    layout = options.partitions, options.replicas
+    settings = dict(setting.partition("=")[::2] for setting in options.kafka_setting)
+    return KafkaTopic(options.brokers, options.topic, *layout, client_settings=settings)
 
 
 def _landing(options: argparse.Namespace) -> Landing:
@@ -104,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     topic.add_argument("--topic", default=KafkaTopic.name)
     topic.add_argument("--partitions", type=int, default=1, help="for a topic that is created")
     topic.add_argument("--replicas", type=int, default=1, help="for a topic that is created")
+    topic.add_argument("--kafka-setting", action="append", default=[], metavar="NAME=VALUE")
 
     polling = argparse.ArgumentParser(add_help=False)
     polling.add_argument("--url", action="append", required=True, help="repeat for several runs")

@@ -72,9 +72,11 @@ def approx_distinct_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.estimate_people(sketches)
 
 
-def sample_users_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random sample of fifty records from every nation."""
-    return reports.sample_by_nation(_users(spark, data_dir))
+def sample_users_by_nation(
+    spark: SparkSession, data_dir: str, size: int = 50, seed: int = 0
+) -> DataFrame:
+    """A repeatable random sample of equal size from every nation, to check by eye."""
+    return reports.sample_by_nation(_users(spark, data_dir), size, seed)
 
 
 def address_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from recordflow import storage
 from recordflow.sinks.keyed_table import KeyedTable
+from recordflow.workspace import is_single_machine
 
 # Jobs that accept arbitrarily late rows keep their state for good, so it must not live on the heap.
 _DISK_STATE = {
@@ -63,11 +64,15 @@ def stop_when_caught_up(query: StreamingQuery) -> None:
 
 
 @contextlib.contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state in RocksDB, unless the session says otherwise."""
-    unset = [name for name in _DISK_STATE if spark.conf.get(name, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the stateful queries started inside, where the session has not chosen any."""
+    defaults = dict(_DISK_STATE)
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and 200 stores would swamp a few cores.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _DISK_STATE[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
@@ -119,7 +124,7 @@ class LiveTable:
 
     def start(self, poll_seconds: float | None = None) -> StreamingQuery:
         writer = self._aggregates.writeStream.outputMode("update").foreachBatch(self._upsert)
-        with state_on_disk(self.table.spark):
+        with _state_defaults(self.table.spark):
             return start(writer, self.checkpoint, poll_seconds)
 
     def read(self) -> DataFrame:

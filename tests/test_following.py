@@ -84,9 +84,12 @@ def test_a_lateness_limit_frees_state_but_keeps_rows(spark, built_tables, tmp_pa
     assert table.read().count() == 9
 
 
-def test_starting_a_monitor_leaves_the_session_as_it_was(spark, tmp_path, root):
-    before = spark.conf.getAll
-    monitors.throughput(Inbox(spark, tmp_path / "inbox", "topic_messages").stream(), root).refresh()
+def test_state_is_on_disk_and_the_session_is_left_as_it_was(spark, built_tables, tmp_path, root):
+    inbox, before = Inbox(spark, tmp_path / "inbox", "topic_messages"), spark.conf.getAll
+    inbox.add(built_tables.topic_messages)
+    query = monitors.throughput(inbox.stream(), root).start()
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
     assert spark.conf.getAll == before
 
 
