@@ -59,8 +59,8 @@ def sample_hot_rows(rows: DataFrame, keys: Sequence[str], extra: Sequence[str] =
     lottery = Window.partitionBy(F.pmod("_lot", F.lit(_SAMPLING_TASKS))).orderBy("_lot")
     sample = (
         rows.select(key_hash(keys).alias("_key"), *extra)
-        .sample(rate, seed=0)
-        .withColumn("_lot", F.xxhash64(F.monotonically_increasing_id()))
+        .withColumn("_lot", F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 1))
+        .where(F.col("_lot") <= rate * 2.0**63)
         .withColumn("_place", F.row_number().over(lottery))
         .where(F.col("_place") <= size // _SAMPLING_TASKS)
         .select("_key", *extra)

@@ -2,7 +2,7 @@
 
 Every report is an aggregation with a small fixed state per key, and map tasks combine a hot key's
 rows before the shuffle. By default rows count however late they are. A ``max_lateness`` such as
-``"7 days"`` lets the job forget older windows; they stay in its table, and later rows are ignored.
+``"7 days"`` lets the job forget older keys. They stay in its table, but no longer change.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -121,8 +121,12 @@ def area_totals(messages: DataFrame, areas: DataFrame, root: str) -> LiveTable:
     return LiveTable(totals, ["area_id", "country", "city"], root)
 
 
-def write_progress(log_lines: DataFrame, root: str, limit_s: int = 15 * MINUTE) -> LiveTable:
+def write_progress(
+    log_lines: DataFrame, root: str, limit_s: int = 15 * MINUTE, max_lateness: str | None = None
+) -> LiveTable:
     """Pair the ``start`` and ``done`` log lines of each write, in whatever order they come."""
+    if max_lateness:
+        log_lines = log_lines.withWatermark("batch_at", max_lateness)
 
     def logged(phase: str) -> Column:
         return F.max(F.when(F.col("phase") == phase, F.unix_micros("logged_at")))

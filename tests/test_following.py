@@ -84,6 +84,17 @@ def test_a_lateness_limit_frees_state_but_keeps_rows(spark, built_tables, tmp_pa
     assert table.read().count() == 9
 
 
+def test_a_lateness_limit_frees_the_state_of_old_writes(spark, built_tables, tmp_path, root):
+    inbox = Inbox(spark, tmp_path / "inbox", "batch_log")
+    line = built_tables.batch_log[0]._replace(phase="start")
+    inbox.add([line._replace(batch_at=line.batch_at + timedelta(days)) for days in range(9)])
+    table = monitors.write_progress(inbox.stream(), root, max_lateness="36 hours")
+    query = table.start()
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    assert table.read().where("status = 'unfinished'").count() == 9
+
+
 def test_state_is_on_disk_and_the_session_is_left_as_it_was(spark, built_tables, tmp_path, root):
     inbox, before = Inbox(spark, tmp_path / "inbox", "topic_messages"), spark.conf.getAll
     inbox.add(built_tables.topic_messages)
