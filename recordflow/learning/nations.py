@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from recordflow.functions.geo import on_the_globe
 from recordflow.operators.lookup import lookup
 from recordflow.schemas import DOUBLE, INT, LONG, TEXT, struct_of
+from recordflow.workspace import materialize
 
-# The cell sizes of the grids, in degrees. The first grid is one cell that holds the whole globe.
-_GRID_DEGREES = (720.0, 30.0, 10.0, 2.0, 0.25)
-_CELLS = struct_of(cell=LONG, confidence=DOUBLE, answer=TEXT, grid=INT)
+# A spot is a quarter of a degree wide, so the globe has about a million of them.
+_SPOTS_PER_DEGREE = 4
+_SPOT = ("spot_y", "spot_x")
+
+# The cell widths of the grids, in spots. The last grid has one cell, which holds the whole globe.
+_WIDTHS = (1, 8, 40, 120, 2000)
+_CELL = ("width", "cell_y", "cell_x")
+_MODEL = struct_of(width=INT, cell_y=LONG, cell_x=LONG, confidence=DOUBLE, answer=TEXT)
 
 # A cell is rated as if it held this many more records, all of other nations.
 _DOUBT = 2
@@ -22,7 +28,7 @@ class NationModel:
     """The commonest nation in each cell of several nested grids.
 
     A position gets the answer of the surest cell around it: a fine one near borders, where coarse
-    cells are mixed, and a coarse one where records are few. The grids bound the model's size.
+    cells are mixed, and a coarse one where records are few. The whole globe is the last resort.
     """
 
     cells: DataFrame
@@ -30,37 +36,40 @@ class NationModel:
     @classmethod
     def fit(cls, users: DataFrame, path: str) -> "NationModel":
         """Learn from the users who have a nation and valid coordinates, and store the model."""
-        cells = F.posexplode(F.array(*map(_cell, _GRID_DEGREES))).alias("grid", "cell")
-        commonest = F.min_by("nation", F.struct(-F.col("count"), "nation"))
-        (
-            users.where(on_the_globe() & F.col("nation").isNotNull())
-            .select("nation", cells)
-            .groupBy("grid", "cell", "nation")
-            .count()
-            .groupBy("grid", "cell")
+        spots = users.withColumns(_spot()).select(*_SPOT, "nation").dropna()
+        cells = (
+            _in_every_grid(spots.groupBy(spots.columns).count())
+            .groupBy(*_CELL, "nation")
+            .agg(F.sum("count").alias("count"))
+            .groupBy(*_CELL)
             .agg(
                 (F.max("count") / (F.sum("count") + _DOUBT)).alias("confidence"),
-                commonest.alias("answer"),
+                F.min_by("nation", F.struct(-F.col("count"), "nation")).alias("answer"),
             )
-            .write.partitionBy("grid")
-            .parquet(path)
         )
+        cells.write.parquet(path)
         return cls.load(users.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NationModel":
-        return cls(spark.read.schema(_CELLS).parquet(path))
+        return cls(spark.read.schema(_MODEL).parquet(path))
 
     def predict(self, users: DataFrame) -> DataFrame:
-        """Add ``predicted_nation``, which is null without valid coordinates or training records."""
-        voted = users
-        for grid, degrees in enumerate(_GRID_DEGREES):
-            vote = F.struct("confidence", "grid", "answer").alias(f"vote_{grid}")
-            cells = self.cells.where(F.col("grid") == grid).select("cell", vote)
-            voted = lookup(voted.withColumn("cell", _cell(degrees)), cells, ["cell"])
-        local = F.greatest(*(f"vote_{grid}" for grid in range(1, len(_GRID_DEGREES))))
-        answer = F.coalesce(local, "vote_0")["answer"]
-        return voted.select(*users.columns, answer.alias("predicted_nation"))
+        """Add ``predicted_nation``, which is null without valid coordinates or training records.
+
+        Answers are worked out once per occupied spot, so the users themselves are joined only once.
+        """
+        placed = users.withColumns(_spot())
+        width = F.col("width")
+        surest = F.max_by("answer", F.struct(width < _WIDTHS[-1], "confidence", -width))
+        answers = (
+            _in_every_grid(placed.select(*_SPOT).distinct())
+            .join(self.cells, list(_CELL))
+            .groupBy(*_SPOT)
+            .agg(surest.alias("predicted_nation"))
+        )
+        predicted = lookup(placed, materialize(answers, "nation-answers"), _SPOT)
+        return predicted.select(*users.columns, "predicted_nation")
 
     def fill(self, users: DataFrame) -> DataFrame:
         """The users with missing nations filled in where possible, marked ``nation_predicted``."""
@@ -69,7 +78,14 @@ class NationModel:
         return self.predict(users).withColumns(filled).drop("predicted_nation")
 
 
-def _cell(degrees: float) -> Column:
-    row = F.floor((F.col("latitude") + 90) / degrees)
-    column = F.floor((F.col("longitude") + 180) / degrees)
-    return F.when(on_the_globe(), row * 2**20 + column)
+def _spot() -> dict[str, Column]:
+    degrees = F.col("latitude") + 90, F.col("longitude") + 180
+    return {
+        name: F.when(on_the_globe(), F.floor(value * _SPOTS_PER_DEGREE))
+        for name, value in zip(_SPOT, degrees)
+    }
+
+
+def _in_every_grid(spots: DataFrame) -> DataFrame:
+    cell = {f"cell_{axis}": F.expr(f"spot_{axis} div width") for axis in "yx"}
+    return spots.withColumn("width", F.explode(F.lit(list(_WIDTHS)))).withColumns(cell)
