@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.lookup import lookup
-from recordflow.operators.skew import settled
 from recordflow.schemas import struct_of
-from recordflow.workspace import materialize
+from recordflow.workspace import materialize, release
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,34 +20,45 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How many Arrow batches of edges a task holds in memory at once.
 _BATCHES_PER_CHUNK = 100
 
+# A graph that has shrunk to this many edges is finished by one task.
+FINISH_SETTING = "spark.recordflow.components.finishEdges"
+_DEFAULT_FINISH_EDGES = "1000000"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``, giving ``(node, component)``.
 
     A component is named after one of its nodes. In each pass every node merges into a connected
     node of low random priority, which removes a constant share of the nodes. Chains of any length
-    therefore take a logarithmic number of passes, and a hub is never gathered in one task.
+    therefore take a logarithmic number of passes, and a hub is never gathered in one task. The
+    result is a working table, which the caller may release.
     """
-    node_type = edges.schema["a"].dataType
-    merges = []
+    finish_edges = int(edges.sparkSession.conf.get(FINISH_SETTING, _DEFAULT_FINISH_EDGES))
+    merges, spent = [], []
     for pass_no in itertools.count():
-        ranked = edges.select("a", "b", _priority("a", pass_no), _priority("b", pass_no))
-        stars = ranked.mapInArrow(_local_stars, struct_of(node=node_type, centre=node_type))
-        stars = materialize(stars, "stars")
+        stars = materialize(_stars(edges, pass_no, _BATCHES_PER_CHUNK), "stars")
+        spent.append(stars)
+        if stars.count() <= finish_edges:
+            whole = _stars(stars.toDF("a", "b").coalesce(1), pass_no, None)
+            labels = materialize(whole.toDF("node", "component"), "components")
+            break
         winner = F.min_by("centre", F.struct(_priority("centre", pass_no), "centre"))
-        merged = materialize(stars.groupBy("node").agg(winner.alias("component")), "merges")
-        merges.append(merged)
-        edges = _contract(stars, merged)
-        if edges.isEmpty():
+        labels = materialize(stars.groupBy("node").agg(winner.alias("component")), "merges")
+        if labels.count() == stars.count():
             break
+        merges.append(labels)
+        edges = _contract(stars, labels)
+        release(*spent)
+        spent = [edges]
 
-    labels = merges.pop()
     for earlier in reversed(merges):
+        spent += [earlier, labels]
         later = labels.toDF("component", "final")
         labels = lookup(earlier, later, ["component"]).select(
             "node", F.coalesce("final", "component").alias("component")
         )
         labels = materialize(labels, "components")
+    release(*spent)
     return labels
 
 
@@ -57,9 +67,11 @@ def with_component_totals(nodes: DataFrame, edges: DataFrame, /, **totals: Colum
 
     Rows are unique by ``node``. A node without edges is a component of its own.
     """
-    labelled = nodes.join(connected_components(edges), "node", "left")
+    components = connected_components(edges)
+    labelled = nodes.join(components, "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     labelled = materialize(labelled, "labelled")
+    release(components)
     figures = labelled.groupBy("component").agg(*(total.alias(n) for n, total in totals.items()))
     return lookup(labelled, figures, ["component"]).select(*nodes.columns, *totals)
 
@@ -75,18 +87,31 @@ def _contract(stars: DataFrame, merged: DataFrame) -> DataFrame:
         .select(F.col("component").alias("a"), F.col("centre").alias("node"))
         .distinct()
     )
+    half_done = materialize(half_done, "edges")
     remaining = (
-        lookup(settled(half_done, "edges"), merged, ["node"], "inner")
+        lookup(half_done, merged, ["node"], "inner")
         .where(F.col("a") != F.col("component"))
         .select(F.least("a", "component").alias("a"), F.greatest("a", "component").alias("b"))
         .distinct()
     )
-    return materialize(remaining, "edges")
+    remaining = materialize(remaining, "edges")
+    release(half_done)
+    return remaining
+
+
+def _stars(edges: DataFrame, pass_no: int, batches_per_chunk: int | None) -> DataFrame:
+    node_type = edges.schema["a"].dataType
+    return edges.select("a", "b", _priority("a", pass_no), _priority("b", pass_no)).mapInArrow(
+        lambda batches: _local_stars(batches, batches_per_chunk),
+        struct_of(node=node_type, centre=node_type),
+    )
 
 
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(
+    batches: Iterator[pa.RecordBatch], batches_per_chunk: int | None
+) -> Iterator[pa.RecordBatch]:
     """The map-side combine: tie each node to the lowest-priority node that its chunk reaches."""
-    while chunk := list(itertools.islice(batches, _BATCHES_PER_CHUNK)):
+    while chunk := list(itertools.islice(batches, batches_per_chunk)):
         edges = pa.Table.from_batches(chunk)
         ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
         codes = ends.indices.to_numpy()

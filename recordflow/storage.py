@@ -18,30 +18,30 @@ def escape_glob(path: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute address that names its file system."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents unless they exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.mkdirs(location):
         raise OSError(f"cannot create the folder {path}")
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write one small text file without starting a Spark job."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -54,7 +54,7 @@ def matching(spark: SparkSession, root: str, pattern: str) -> Iterator[str]:
 
     Names are fetched as they are asked for, so taking the last few of a long listing is cheap.
     """
-    file_system, location = _locate(spark, join(escape_glob(root), pattern))
+    file_system, location = locate(spark, join(escape_glob(root), pattern))
     depth = pattern.count("/") + 1
     for status in reversed(file_system.globStatus(location) or []):
         yield "/".join(status.getPath().toString().split("/")[-depth:])
@@ -62,10 +62,11 @@ def matching(spark: SparkSession, root: str, pattern: str) -> Iterator[str]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total length of the files below ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system object and path object for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

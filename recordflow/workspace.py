@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+import weakref
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,10 @@ from pyspark.sql.types import StructType
 from recordflow import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folder of each table that ``materialize`` has made in this process.
+_OWN_TABLES: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -27,8 +32,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    # The table takes the place of the shuffle files that led to it, so those can go at once.
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _OWN_TABLES[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again.
+
+    Any other DataFrame is left alone, so this can only remove what this process has made.
+    """
+    for table in tables:
+        if path := _OWN_TABLES.pop(table, None):
+            file_system, location = storage.locate(table.sparkSession, path)
+            file_system.delete(location, True)
 
 
 def small_frame(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:

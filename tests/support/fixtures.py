@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from recordflow.operators.components import FINISH_SETTING
 from recordflow.operators.skew import SAMPLE_RATE_SETTING
 from tests.support import odd_tables
 from tests.support.tables import Tables, write_tables
@@ -18,7 +19,11 @@ from tests.support.tables import Tables, write_tables
 TABLE_SETS = os.environ.get("TEST_TABLES", "sf0.001,built").split(",")
 
 # With these, nothing counts as small, so a few rows take the same paths as a few billion.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", SAMPLE_RATE_SETTING: "1"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    SAMPLE_RATE_SETTING: "1",
+    FINISH_SETTING: "0",
+}
 
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
