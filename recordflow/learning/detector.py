@@ -6,77 +6,67 @@ labelled synthetic users, and then weighs those pieces by logistic regression.
 
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.common import constant
-from recordflow.schemas import DOUBLE, TEXT, struct_of
-from recordflow.workspace import materialize, small_frame
+from recordflow.workspace import materialize, release
 
-_WEIGHTS = struct_of(piece=TEXT, weight=DOUBLE)
-_MAX_PIECES = 5_000
-_MIN_PIECE_SHARE = 1e-4
+# Pieces are hashed into this many slots. That bounds the model, and no piece is left out of it.
+SLOTS = 2**24
 
-# Every user has this piece. Its weight is the intercept.
+# Every user has this piece.
 _ANY = "any"
 
 
 @dataclass(frozen=True)
 class SyntheticDetector:
-    """What each known piece adds to a user's log-odds of being synthetic."""
+    """What each piece that a synthetic user has shown adds to the log-odds of being synthetic."""
 
-    weights: dict[str, float]
+    model: PipelineModel
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> "SyntheticDetector":
-        """Train on the nine user columns and ``is_synthetic``.
+        """Train on the nine user columns and ``is_synthetic``, using every row and every piece.
 
         Users with the same known pieces are merged into one weighted example, so the optimiser's
         passes run over a small table however many users there are.
         """
         label = F.col("is_synthetic").cast("double").alias("label")
-        examples = labelled.select(_pieces().alias("pieces"), label)
-        vocabulary = _common_pieces(examples.where(F.col("label") == 1)) or [_ANY]
-        known = F.filter("pieces", lambda piece: piece.isin(vocabulary))
         # One light example of each kind keeps the fit defined when a kind is absent.
         prior = labelled.sparkSession.range(2, numPartitions=1).select(
-            F.array(F.lit(_ANY)), F.col("id").cast("double"), F.lit(0.01)
+            _slots(F.array(F.lit(_ANY))), F.col("id").cast("double"), F.lit(0.01)
         )
-        weighted = examples.groupBy(known.alias("pieces"), "label").count().union(prior)
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "pieces", "features")
-        regression = LogisticRegression(weightCol="count", maxIter=40, regParam=1e-6)
-        fitted = regression.fit(encoder.transform(materialize(weighted, "examples")))
-        weights = dict(zip(vocabulary, fitted.coefficients.toArray().tolist()))
-        return cls({**weights, _ANY: weights[_ANY] + fitted.intercept})
+        examples = labelled.select(_slots(_pieces()), label, F.lit(1.0).alias("weight"))
+        examples = examples.union(prior)
+        encoder = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=SLOTS)
+        encoder = encoder.fit(examples.where(F.col("label") == 1))
+        merged = encoder.transform(examples).groupBy("features", "label")
+        merged = materialize(merged.agg(F.sum("weight").alias("weight")), "examples")
+        regression = LogisticRegression(weightCol="weight", maxIter=40, regParam=1e-6).fit(merged)
+        release(merged)
+        return cls(PipelineModel([encoder, regression]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SyntheticDetector":
-        return cls(dict(spark.read.schema(_WEIGHTS).parquet(path).take(_MAX_PIECES)))
+        return cls(PipelineModel.read().session(spark).load(path))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        small_frame(spark, list(self.weights.items()), _WEIGHTS).coalesce(1).write.parquet(path)
+        self.model.write().session(spark).save(path)
 
     def score(self, users: DataFrame) -> DataFrame:
         """Add ``score``, the probability of being synthetic, and ``predicted``."""
-        weights = constant(self.weights, "map<string, double>")
-        log_odds = F.aggregate(
-            _pieces(), F.lit(0.0), lambda total, piece: total + F.coalesce(weights[piece], F.lit(0))
-        )
-        scored = users.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        judged = self.model.transform(users.select(F.struct("*").alias("user"), _slots(_pieces())))
+        scored = judged.select("user.*", vector_to_array("probability")[1].alias("score"))
         return scored.withColumn("predicted", F.col("score") >= 0.5)
 
 
-def _common_pieces(examples: DataFrame) -> list[str]:
-    counts = (
-        examples.select(F.explode("pieces").alias("piece"))
-        .groupBy("piece")
-        .count()
-        .orderBy(F.desc("count"), "piece")
-        .take(_MAX_PIECES)
-    )
-    return [piece for piece, count in counts if count >= counts[0][1] * _MIN_PIECE_SHARE]
+def _slots(pieces: Column) -> Column:
+    hashed = F.transform(pieces, lambda piece: F.pmod(F.xxhash64(piece), F.lit(SLOTS)))
+    return hashed.cast("array<string>").alias("slots")
 
 
 def _pieces() -> Column:

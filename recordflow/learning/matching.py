@@ -1,11 +1,13 @@
 """Record linkage without labels, after Fellegi and Sunter (1969), fitted by EM.
 
 1. Records that agree once case, accents and spacing are ignored collapse into one profile.
-2. Profiles are grouped in several ways, and each is compared with its group's commonest profile.
-   Every member of every group is scored, and the work is linear however large a group is.
-3. Agreement counts for more the rarer the value is, so a placeholder email or a common name proves
+2. Agreement counts for more the rarer the value is, so a placeholder email or a common name proves
    little. EM learns how reliably shared fields agree, and how often a pair is one person rather
-   than housemates, relatives or strangers.
+   than housemates, relatives or strangers. It learns from a linear number of pairs: each profile
+   with the commonest profile of each of its groups.
+3. Profiles with the same email, home or full name form a block. Every pair of a block that the
+   model could accept is found, by joining on combinations of equal or nearly equal values that
+   are rare enough. The other pairs of a crowded block never meet.
 4. Likely pairs are chained into persons.
 """
 
@@ -22,14 +24,14 @@ from recordflow.functions.users import NULL_TEXT, email_key
 from recordflow.operators.components import with_component_totals
 from recordflow.operators.lookup import lookup
 from recordflow.operators.skew import settled
-from recordflow.workspace import materialize
+from recordflow.operators.spelling import near_spellings
+from recordflow.workspace import materialize, release
 
 _FIELDS = ("given", "family", "email", "home")
 
+_BLOCKS = (("email",), ("home",), ("given", "family"))
 _GROUPINGS = (
-    ("email",),
-    ("home",),
-    ("given", "family"),
+    *_BLOCKS,
     ("given", "email"),
     ("given", "home"),
     ("family", "email"),
@@ -50,6 +52,8 @@ _DIFFERENT, _CLOSE, _SAME, _MISSING = range(4)
 _PRIOR_COMPARISONS = (1.0, 1.0, 18.0)
 _EM_STEPS = 50
 
+_SPELLING = "struct<frequency: long, hash: long>"
+
 
 class Linkage(NamedTuple):
     """``persons`` has one row per record, and ``pairs`` one per scored pair of profiles."""
@@ -70,8 +74,11 @@ def link_records(users: DataFrame, threshold: float = 0.9) -> Linkage:
     )
     profiles = materialize(_with_frequencies(settled(profiles, "profiles")), "profiles")
     population = max(profiles.count(), 1)
-    compared = materialize(_compare(_candidates(profiles), profiles, population), "comparisons")
-    pairs = compared.withColumn("score", _score(*_fit(_tallies(compared), population)))
+    training = _compare(_training_pairs(profiles), profiles, population)
+    priors, chances = _fit(_tallies(training), population)
+    further = _promising_pairs(profiles, population, priors, chances, threshold)
+    further = _compare(further.join(training, ["a", "b"], "left_anti"), profiles, population)
+    pairs = training.union(further).withColumn("score", _score(priors, chances))
     best = (
         pairs.select(F.explode(F.array("a", "b")).alias("node"), "score")
         .groupBy("node")
@@ -135,7 +142,7 @@ def _group(names: Sequence[str]) -> Column:
     return F.when(is_complete, F.xxhash64(F.lit(" ".join(names)), *names))
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
+def _training_pairs(profiles: DataFrame) -> DataFrame:
     """Each profile paired with the commonest profile of each of its groups."""
     groups = F.explode(F.array_compact(F.array(*map(_group, _GROUPINGS))))
     members = profiles.select("node", "records", groups.alias("group"))
@@ -152,22 +159,85 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _promising_pairs(
+    profiles: DataFrame, population: int, priors: np.ndarray, chances: np.ndarray, threshold: float
+) -> DataFrame:
+    """Pairs among which is every pair of a block whose score reaches ``threshold``.
+
+    A profile signs each choice of one spelling or none per field, if agreeing on just those could
+    reach the threshold. The score only rises with each field's evidence, so that is judged by the
+    best case: the likelier level of agreement for chosen fields, and the others missing.
+    """
+    choices, evidence = _spellings_in_blocks(profiles), {}
+    for at, name in enumerate(_FIELDS):
+        choices = choices.withColumn(name, F.explode(F.array_append(name, F.lit(None))))
+        best_level = float(np.log(chances[at][[_CLOSE, _SAME]].max()))
+        surprise = _surprise(F.col(name)["frequency"], population)
+        evidence[name] = F.when(F.col(name).isNull(), 0.0).otherwise(best_level + surprise)
+    signature = F.xxhash64("block", *(F.zeroifnull(F.col(name)["hash"]) for name in _FIELDS))
+    signed = choices.where(_same_person(priors, evidence) >= threshold * (1 - 1e-9))
+    signed = materialize(signed.select(signature.alias("signature"), "node"), "signatures")
+    met = lookup(*(signed.toDF("signature", side) for side in "ab"), ["signature"], "inner")
+    return met.where(F.col("a") < F.col("b")).select("a", "b").distinct()
+
+
+def _spellings_in_blocks(profiles: DataFrame) -> DataFrame:
+    """Per block and profile, each field's own value and the commoner ones close to it there.
+
+    Two values that are the same or close thus share a spelling: the one that sets their surprise.
+    A block of two is left out, since its pair is a training pair.
+    """
+    blocks = F.explode(F.array_compact(F.array(*map(_group, _BLOCKS)))).alias("block")
+    members = profiles.select("node", "frequency", *_FIELDS, blocks)
+    shared = members.groupBy("block").count().where(F.col("count") > 2)
+    values = (
+        lookup(members, shared, ["block"], "left_semi")
+        .select("*", F.posexplode(F.array(*_FIELDS)).alias("field", "value"))
+        .where(F.col("value").isNotNull())
+        .withColumn("frequency", F.coalesce(F.get("frequency", "field"), F.lit(1)))
+        .select("block", "field", "value", "frequency", "node")
+    )
+    values = materialize(values, "block-values")
+    texts = values.drop("node").distinct().withColumn("digits", _digits(F.col("value")))
+    one, other = (
+        F.struct(F.col(side)["frequency"], F.xxhash64(F.col(side)["value"])).cast(_SPELLING)
+        for side in "ab"
+    )
+    close = (
+        near_spellings(texts, ["block", "field", "digits"], "value")
+        .where(_level(F.col("a.value"), F.col("b.value")) == _CLOSE)
+        .groupBy("a.block", "a.field", F.least(one, other).alias("own"))
+        .agg(F.collect_list(F.greatest(one, other)).alias("commoner"))
+    )
+    own = values.withColumn("own", F.struct("frequency", F.xxhash64("value")).cast(_SPELLING))
+    spellings = F.coalesce(F.array_append("commoner", F.col("own")), F.array("own"))
+    per_field = (
+        F.flatten(F.collect_list(F.when(F.col("field") == at, spellings))).alias(name)
+        for at, name in enumerate(_FIELDS)
+    )
+    return lookup(own, close, ["block", "field", "own"]).groupBy("block", "node").agg(*per_field)
+
+
+def _surprise(frequency: Column, population: int) -> Column:
+    # A profile cannot be its own stranger, so it is not counted among the value's holders.
+    return F.log(population / (F.greatest(frequency, F.lit(2)) - 1))
+
+
 def _compare(candidates: DataFrame, profiles: DataFrame, population: int) -> DataFrame:
     """Per pair and field, the level of agreement and the log of how rarely strangers reach it."""
-    pairs = materialize(candidates, "candidates")
+    pairs = candidates = materialize(candidates, "candidates")
     for side in "ab":
         details = profiles.select(F.col("node").alias(side), F.struct("*").alias(f"profile_{side}"))
         pairs = lookup(pairs, details, [side], "inner")
     one, other = F.col("profile_a"), F.col("profile_b")
 
     def surprise(at: int) -> Column:
-        # A profile cannot be its own stranger, so it is not counted among the value's holders.
-        holders = F.greatest(one["frequency"][at], other["frequency"][at], F.lit(2)) - 1
+        commoner = F.greatest(one["frequency"][at], other["frequency"][at])
         is_agreed = F.col("levels")[at].isin(_CLOSE, _SAME)
-        return F.when(is_agreed, F.log(population / holders)).otherwise(0.0)
+        return F.when(is_agreed, _surprise(commoner, population)).otherwise(0.0)
 
     levels = F.array(*(_level(one[name], other[name]) for name in _FIELDS))
-    return pairs.withColumn("levels", levels).select(
+    compared = pairs.withColumn("levels", levels).select(
         "a",
         "b",
         one["first_record"].alias("record_a"),
@@ -175,12 +245,15 @@ def _compare(candidates: DataFrame, profiles: DataFrame, population: int) -> Dat
         "levels",
         F.array(*map(surprise, range(len(_FIELDS)))).alias("surprises"),
     )
+    compared = materialize(compared, "comparisons")
+    release(candidates)
+    return compared
 
 
 def _level(one: Column, other: Column) -> Column:
     """A slip of the pen is close, but another house number or mailbox number is different."""
     allowed = F.when(F.least(F.length(one), F.length(other)) >= 5, 2).otherwise(1)
-    same_digits = F.regexp_replace(one, r"\D", "") == F.regexp_replace(other, r"\D", "")
+    same_digits = _digits(one) == _digits(other)
     return (
         F.when(one.isNull() | other.isNull(), _MISSING)
         .when(one == other, _SAME)
@@ -189,6 +262,10 @@ def _level(one: Column, other: Column) -> Column:
     )
 
 
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, r"\D+", "")
+
+
 def _tallies(compared: DataFrame) -> list[Row]:
     """Pairs counted by levels and coarse surprise: at most 22 states per field for any population
     under ten trillion, and in practice a few thousand rows in all."""
@@ -225,6 +302,10 @@ def _score(priors: np.ndarray, chances: np.ndarray) -> Column:
         + F.col("surprises")[at]
         for at, name in enumerate(_FIELDS)
     }
+    return _same_person(priors, evidence)
+
+
+def _same_person(priors: np.ndarray, evidence: dict[str, Column]) -> Column:
     odds = [
         F.exp(sum(evidence[name] for name in shared)) * prior
         for prior, shared in zip(priors.tolist(), _RELATIONS.values())

@@ -83,13 +83,12 @@ def scan(
     Keys may be null. The order columns are non-null integers or text; rows that tie in all of them
     stay in one block, so the last should be close to unique.
     """
-    cuts = []
-    if not skew.is_small(rows):
-        rows = materialize(rows, "scan")
-        cuts = skew.sample_hot_rows(rows, keys, order)[::_SAMPLED_ROWS_PER_BLOCK]
-    if not cuts:
+    sample = [] if skew.is_small(rows) else skew.sample_hot_rows(rows, keys, order)
+    if not sample:
         return _windowed(rows, keys, order, measures)
 
+    # Only with a hot key are the rows read twice in full, and both readings must agree.
+    rows, cuts = materialize(rows, "scan"), sample[::_SAMPLED_ROWS_PER_BLOCK]
     is_hot = skew.hash_is_among(only(rows.schema, *keys), {cut[0] for cut in cuts})
     blocks = rows.withColumn("_block", F.when(is_hot, _cuts_passed(rows, keys, order, cuts)))
     block_keys = [*keys, "_block"]

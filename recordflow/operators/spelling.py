@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.lookup import lookup
 from recordflow.operators.skew import settled, shuffle_partitions
-from recordflow.workspace import materialize
+from recordflow.workspace import materialize, release
 
 MAX_EDITS = 2
 
@@ -27,7 +27,7 @@ def near_spellings(texts: DataFrame, keys: Sequence[str], text: str) -> DataFram
         F.struct(*texts.columns).alias("row"),
     )
     members = materialize(members, "spellings")
-    pairs = materialize(_candidates(members.drop("row")), "spelling-pairs")
+    pairs = _candidates(members.drop("row"))
     for side in "ab":
         rows = members.select(F.col("id").alias(f"id_{side}"), F.col("row").alias(side))
         pairs = lookup(pairs, rows, [f"id_{side}"], "inner")
@@ -62,26 +62,26 @@ def _candidates(members: DataFrame) -> DataFrame:
         .where(F.col("count") > F.col("shorter") ** 2 / 2)
     )
     crowded = materialize(crowded, "crowded-thirds")
-    sparse = lookup(thirds, crowded, ["signature"], "left_anti")
+    sparse = lookup(thirds.where("is_own"), crowded, ["signature"], "left_anti")
+    owners = materialize(sparse.select("signature", F.struct("id", "text").alias("a")), "thirds")
+    # Any number of longer texts may look for a third that few own, so the probes are salted.
+    probes = thirds.select("signature", F.struct("id", "text").alias("b"))
     comes_first = (F.length("a.text") < F.length("b.text")) | (F.col("a.id") < F.col("b.id"))
     is_near = F.levenshtein("a.text", "b.text", MAX_EDITS) > 0
-    pairs = _meetings(sparse.where("is_own"), sparse, comes_first & is_near)
+    pairs = _id_pairs(lookup(probes, owners, ["signature"], "inner").where(comes_first & is_near))
     if not crowded.isEmpty():
         in_crowds = lookup(thirds, crowded, ["signature"], "left_semi").select(members.columns)
         variants = _variants(in_crowds.repartition(shuffle_partitions(members), "id").distinct())
-        pairs = pairs.union(_meetings(variants, variants, F.col("a.id") < F.col("b.id")))
-    return pairs.distinct()
+        # Spark's size estimates do not see the many variants per row, so it must not broadcast.
+        met = variants.hint("merge").alias("a").join(variants.alias("b"), "signature")
+        pairs = pairs.union(_id_pairs(met.where(F.col("a.id") < F.col("b.id"))))
+    pairs = materialize(pairs.distinct(), "spelling-pairs")
+    release(crowded, owners)
+    return pairs
 
 
-def _meetings(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-    # Spark's size estimates do not see the many signatures per row, so it must not broadcast them.
-    return (
-        left.hint("merge")
-        .alias("a")
-        .join(right.alias("b"), "signature")
-        .where(condition)
-        .select(F.least("a.id", "b.id").alias("id_a"), F.greatest("a.id", "b.id").alias("id_b"))
-    )
+def _id_pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id")).toDF("id_a", "id_b")
 
 
 def _thirds(members: DataFrame) -> DataFrame:

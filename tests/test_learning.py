@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.ingest.normalize import flat_columns
+from recordflow.learning import matching
 from recordflow.learning.detector import SyntheticDetector
 from recordflow.learning.matching import link_records
 from recordflow.learning.nations import NationModel
@@ -64,6 +65,41 @@ def test_linkage_finds_people_without_merging_households_or_namesakes(spark, rng
     assert correct / pair_count(truth[200:]) > 0.95
 
 
+def test_linkage_accepts_what_scoring_every_pair_of_a_block_would(spark, rng, monkeypatch):
+    rows = population(rng, 700)
+    for row in rng.sample(rows, len(rows) // 3):
+        row["email"] = "nobody@example.org"
+    for row in rng.sample(rows, len(rows) // 3):
+        field = rng.choice(["name", "address"])
+        at = rng.randrange(4, len(row[field]))
+        row[field] = row[field][:at] + "q" + row[field][at + 1 :]
+    users = frame(spark, rows, "flat_users")
+    linkage = link_records(users)
+
+    def every_pair(profiles, *_):
+        block = F.explode(F.array("email", "home", F.concat("given", F.lit("/"), "family")))
+        one, other = (profiles.select("node", block).toDF(side, "block") for side in "ab")
+        return one.join(other, "block").where("a < b").select("a", "b").distinct()
+
+    monkeypatch.setattr(matching, "_promising_pairs", every_pair)
+    exhaustive = link_records(users)
+    accepted, wanted = (each.pairs.where("score >= 0.9") for each in (linkage, exhaustive))
+    assert_same_rows(accepted.drop("score"), rows_of(wanted.drop("score")))
+    persons, wanted = (each.persons.drop("match_score") for each in (linkage, exhaustive))
+    assert_same_rows(persons, rows_of(wanted))
+    assert linkage.pairs.count() < 3 * len(rows) < exhaustive.pairs.count() / 10
+
+
+def test_a_saved_detector_knows_every_one_of_many_surnames(spark, tmp_path):
+    rows = [{"record_id": n, "name": f"Mx. A Name{n}"} for n in range(16_000)]
+    users = frame(spark, rows, "flat_users").withColumn("is_synthetic", F.col("record_id") < 8000)
+    SyntheticDetector.fit(users).save(spark, str(tmp_path / "model"))
+    scored = SyntheticDetector.load(spark, str(tmp_path / "model")).score(users)
+    # About four surnames of each kind share a slot with one of the other kind, and score a half.
+    assert scored.where("is_synthetic AND score > 0.4").count() == 8000
+    assert scored.where("NOT is_synthetic AND score > 0.1").count() < 12
+
+
 def test_a_saved_detector_scores_unseen_users(spark, rng, tmp_path):
     drawn = spark.range(300).select("id", DEFAULT_FALLBACK.draw(0, ["id"]).alias("user"))
     synthetic = drawn.select(F.col("id").alias("record_id"), *flat_columns("user"))

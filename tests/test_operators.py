@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.operators import ordered
+from recordflow.operators import ordered, spelling
 from recordflow.operators.bloom import BloomFilter
 from recordflow.operators.components import connected_components
 from recordflow.operators.intervals import count_overlaps, lowest_cover
@@ -175,3 +175,19 @@ def test_a_stored_bloom_filter_misses_nothing_and_rarely_errs(spark, tmp_path):
     marked = BloomFilter.load(spark, str(tmp_path / "filter")).mark(keys, "key", "seen")
     seen = dict(marked.where("seen").groupBy(F.expr("id < 50000")).count().collect())
     assert seen[True] == 50_000 and seen[False] < 250
+
+
+def test_many_names_of_one_length_and_prefix_are_spread_over_tasks(spark, as_if_large, monkeypatch):
+    names = spark.range(50_000).selectExpr("1 AS home", "'Mx. A' || left(md5(string(id)), 10) name")
+    joins = []
+
+    def recorded(rows, table, keys, how):
+        joined = lookup(rows, table, keys, how)
+        if rows.columns == ["signature", "b"]:
+            hottest = rows.groupBy("signature").count().agg(F.max("count")).first()[0]
+            joins.append((hottest, "_salt" in joined._jdf.queryExecution().analyzed().toString()))
+        return joined
+
+    monkeypatch.setattr(spelling, "lookup", recorded)
+    near_spellings(names, ["home"], "name")
+    assert joins == [(50_000, True)]
