@@ -95,7 +95,14 @@ def _topic(options: argparse.Namespace) -> Topic:
 
 def _landing(options: argparse.Namespace) -> Landing:
     prefixes = options.output_prefix, options.checkpoint_prefix
-    return Landing(options.root, *prefixes, replay_safe=options.replay_safe)
+    return Landing(
+        options.root,
+        *prefixes,
+        replay_safe=options.replay_safe,
+        topic=options.topic,
+        writer=options.writer,
+        count_first=options.count_first,
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -124,6 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--output-prefix", default=Landing.output_prefix)
     landing.add_argument("--checkpoint-prefix", help="default: checkpoints/<output prefix>")
     landing.add_argument("--replay-safe", action="store_true", help="land each batch exactly once")
+    landing.add_argument("--writer", default=Landing.writer, help="its name in the write log")
+    landing.add_argument("--count-first", action="store_true", help="log counts before writes too")
 
     parser = argparse.ArgumentParser(prog="recordflow")
     commands = parser.add_subparsers(required=True)

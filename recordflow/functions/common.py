@@ -3,7 +3,7 @@
 import functools
 import json
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ def once(expensive: Column) -> Column:
     return F.explode(F.array(expensive))
 
 
+def let(expensive: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(expensive)``, with ``expensive`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(expensive), use)[0]
+
+
 def shift_right(value: Column, bits: Column) -> Column:
     """An arithmetic shift by a number of bits that differs from row to row."""
     return F.call_function("shiftright", value, bits)

@@ -1,6 +1,5 @@
 """Rebuilding landed data from what the topics still retain."""
 
-import uuid
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 
@@ -13,7 +12,7 @@ from recordflow.functions.times import utc_date
 from recordflow.operators.codec import decode
 from recordflow.operators.ordered import scan, sum_before
 from recordflow.schemas import MESSAGE, POSITION, USER, USER_COLUMNS, joined, only, struct_of
-from recordflow.sinks.commits import CommitFolder
+from recordflow.sinks.commits import Commit, VersionedFolder
 from recordflow.sinks.files import append_topic_folders
 from recordflow.sources.landed import landed_users
 from recordflow.workspace import materialize
@@ -42,25 +41,28 @@ class DailyTable:
         if last_day:
             messages = messages.where(F.col("msg_time") < _midnight(last_day + timedelta(days=1)))
         rows = _distinct_users(messages).withColumn("msg_date", utc_date("msg_time"))
-        writer = rows.write.partitionBy("msg_date")
-        self._folder.commit(f"load-{uuid.uuid4().hex}", lambda load: writer.parquet(load.path))
+
+        def write(new: Commit, last: Commit | None) -> dict[str, str]:
+            rows.hint("rebalance", "msg_date").write.partitionBy("msg_date").parquet(new.path)
+            loaded = storage.matching(self.spark, new.path, "msg_date=*")
+            return {**(last.note if last else {}), **dict.fromkeys(loaded, new.label)}
+
+        self._folder.append(write)
 
     def days(self) -> dict[date, str]:
         """The folder that now holds each day, for instance to register with a catalog."""
-        complete = {commit.path for commit in self._folder.commits()}
-        days = {}
-        for folder in storage.matching(self.spark, self.root, "*/msg_date=*"):
-            load, _, day = folder.rpartition("/msg_date=")
-            if storage.join(self.root, load) in complete:
-                days.setdefault(date.fromisoformat(day), storage.join(self.root, folder))
-        return days
+        last = self._folder.latest()
+        return {
+            date.fromisoformat(day.partition("=")[2]): storage.join(self._folder.path(load), day)
+            for day, load in (last.note if last else {}).items()
+        }
 
     def read(self) -> DataFrame:
         return self._folder.read(_DAILY_ROW, "parquet", list(self.days().values()))
 
     @property
-    def _folder(self) -> CommitFolder:
-        return CommitFolder(self.spark, self.root)
+    def _folder(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.root)
 
 
 def missing_messages(messages: DataFrame, lines: DataFrame) -> DataFrame:

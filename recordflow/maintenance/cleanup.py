@@ -10,7 +10,7 @@ from recordflow.operators.skew import settled
 from recordflow.schemas import LANDED_LINE
 from recordflow.sinks.files import write_table
 from recordflow.sources.landed import data_lines, is_blank, is_hidden, landed_users, with_topic
-from recordflow.sources.synthetic import FallbackLists
+from recordflow.sources.synthetic import Fallback
 from recordflow.workspace import materialize
 
 
@@ -91,22 +91,24 @@ def triage_leftovers(lines: DataFrame) -> DataFrame:
     )
 
 
-def purge_synthetic(lines: DataFrame, fallback: FallbackLists, target: str) -> DataFrame:
+def purge_synthetic(lines: DataFrame, fallback: Fallback, target: str) -> DataFrame:
     """Take the synthetic users out of landed lines, and report what happens to each file.
 
     Three tables appear in ``target``: ``quarantine`` with the removed lines, ``replaced_files``
     with the files that held them, and ``lines`` with what is left of those files.
     """
     line_columns = [*LANDED_LINE.names, "topic"]
-    is_synthetic = fallback.could_have_made()
-    removed = landed_users(lines, line_columns).where(is_synthetic).select(line_columns)
+
+    def flagged(some_lines: DataFrame) -> DataFrame:
+        return fallback.with_matches(landed_users(some_lines, line_columns), "is_synthetic")
+
+    removed = flagged(lines).where("is_synthetic").select(line_columns)
     removed = write_table(removed, storage.join(target, "quarantine"))
     changed = removed.groupBy("file_path").agg(F.count("*").alias("lines_removed"))
     changed = write_table(changed, storage.join(target, "replaced_files"))
 
     changed_lines = lookup(lines, changed, ["file_path"], "left_semi")
-    in_changed_files = landed_users(changed_lines, line_columns)
-    survivors = in_changed_files.where(~is_synthetic).select(line_columns)
+    survivors = flagged(changed_lines).where("NOT is_synthetic").select(line_columns)
     survivors.write.parquet(storage.join(target, "lines"))
 
     before, taken = F.col("lines_before"), F.col("lines_removed")

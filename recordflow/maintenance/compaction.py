@@ -1,6 +1,8 @@
 """Merging the many tiny files that frequent landing runs leave behind."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -10,13 +12,13 @@ from recordflow.functions.times import utc_date
 from recordflow.operators.lookup import lookup
 from recordflow.operators.skew import shuffle_partitions
 from recordflow.schemas import LONG, TEXT, joined, struct_of
-from recordflow.sinks.commits import Commit, CommitFolder
-from recordflow.sinks.files import with_topic_folder
+from recordflow.sinks.commits import STAGING, Commit, CommitFolder
+from recordflow.sinks.files import with_topic_folder, write_table
 from recordflow.sources.landed import data_lines
 from recordflow.workspace import materialize, small_frame
 
-_FOLDER = ("topic", "landed_date")
-_STORED = struct_of(value=TEXT, topic=TEXT, landed_date=DateType())
+_FOLDER = struct_of(landed_date=DateType(), topic=TEXT)
+_COUNTS = joined(_FOLDER, struct_of(line_count=LONG, text_bytes=LONG, output_files=LONG))
 
 
 class CompactionError(RuntimeError):
@@ -24,16 +26,24 @@ class CompactionError(RuntimeError):
 
 
 def compact(
-    lines: DataFrame, target: str, file_bytes: int = 256 * 2**20, min_file_lines: int = 1000
+    lines: DataFrame,
+    target: str,
+    before: date | None = None,
+    file_bytes: int = 256 * 2**20,
+    min_file_lines: int = 1000,
+    days_per_pass: int = 7,
 ) -> DataFrame:
-    """Rewrite the data lines into one folder per topic and UTC day below ``target``.
+    """Rewrite the data lines into one folder per UTC day and topic below ``target``.
 
     Texts are kept as they are, except that a line break inside one becomes a space. A folder gets
     files of about ``file_bytes``, written by separate tasks, but no more than one for every
-    ``min_file_lines`` lines. The copy is committed only after its line counts are checked, and a
-    rerun only checks it again. Returns one row of counts per folder.
+    ``min_file_lines`` lines. Returns one row of counts per folder.
+
+    Each day is committed on its own, after its line counts are checked. A later run writes only
+    new days, and checks the others against their stored counts without listing them. Leave out
+    days that are still growing with ``before``: a day that has changed since is an error.
     """
-    spark = lines.sparkSession
+    spark, day = lines.sparkSession, F.col("landed_date")
     source = data_lines(lines).select(
         "topic",
         utc_date("modified_at").alias("landed_date"),
@@ -42,48 +52,71 @@ def compact(
         F.octet_length("line_text").alias("bytes"),
         F.regexp_replace("line_text", r"[\r\n]", " ").alias("value"),
     )
+    source = source.where(day < before) if before else source
     files = F.least(F.ceil(F.sum("bytes") / file_bytes), F.ceil(F.count("*") / min_file_lines))
-    planned = source.groupBy(*_FOLDER).agg(
+    planned = source.groupBy(_FOLDER.names).agg(
         F.count_distinct("file_path").alias("source_files"),
         F.count("*").alias("source_lines"),
         files.alias("files"),
     )
     planned = materialize(planned, "compaction")
-    reports = []
-
-    def write(commit: Commit) -> None:
-        file_number = F.pmod(F.xxhash64("file_path", "line_no"), "files")
-        sharded = (
-            lookup(source, planned.select(*_FOLDER, "files"), _FOLDER)
-            .select(*_FOLDER, "value", file_number.alias("file"))
-            .repartition(shuffle_partitions(source), *_FOLDER, "file")
-            .drop("file")
-        )
-        with_topic_folder(sharded).write.partitionBy(*_FOLDER).text(commit.path)
-        reports.append(_checked_report(spark, commit.path, planned))
-
-    folder = CommitFolder(spark, target)
-    if folder.commit("compacted", write) is None:
-        return _checked_report(spark, next(folder.commits()).path, planned)
-    return reports[0]
-
-
-def _checked_report(spark: SparkSession, path: str, planned: DataFrame) -> DataFrame:
-    if any(storage.matching(spark, path, "topic=*")):
-        lines = spark.read.schema(_STORED).text(path).select("*", "_metadata.*")
-    else:
-        lines = small_frame(spark, [], joined(_STORED, struct_of(file_name=TEXT, file_size=LONG)))
-    stored = (
-        lines.groupBy(*_FOLDER, "file_name", "file_size")
+
+    folder = CommitFolder(spark, target, "landed_date")
+    days = sorted(row[0] for row in planned.select(day).distinct().collect())
+    done = {each: folder.find(each.isoformat()) for each in days}
+    pending = [each for each in days if not done[each]]
+    for first in range(0, len(pending), days_per_pass):
+        now = pending[first : first + days_per_pass]
+        staged = _write(source.where(day.isin(now)), planned.where(day.isin(now)), folder)
+        for each in now:
+            own = storage.join(staged, f"landed_date={each}")
+            done[each] = folder.adopt(each.isoformat(), own, _counts_name(staged))
+    return _checked(planned, _stored_counts(folder, list(done.values())), target)
+
+
+def _stored_counts(folder: CommitFolder, days: list[Commit]) -> DataFrame:
+    """Each day's counts, from the pass that committed it and not from one that crashed before."""
+    if not days:
+        return small_frame(folder.spark, [], _COUNTS)
+    paths = {storage.escape_glob(storage.join(folder.root, day.note)) for day in days}
+    origin = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+    is_own = F.concat_ws(" ", "landed_date", origin).isin([f"{d.label} {d.note}" for d in days])
+    return folder.spark.read.schema(_COUNTS).parquet(*paths).where(is_own).select(_COUNTS.names)
+
+
+def _write(source: DataFrame, planned: DataFrame, folder: CommitFolder) -> str:
+    """Write some days out of sight, store their counts as read back, and return the path."""
+    staged = folder.stage()
+    file_number = F.pmod(F.xxhash64("file_path", "line_no"), "files")
+    sharded = (
+        lookup(source, planned.select(*_FOLDER.names, "files"), _FOLDER.names)
+        .select(*_FOLDER.names, "value", file_number.alias("file"))
+        .repartition(shuffle_partitions(source), *_FOLDER.names, "file")
+        .drop("file")
+    )
+    with_topic_folder(sharded).write.partitionBy(_FOLDER.names).text(staged)
+    stored = folder.spark.read.schema(joined(struct_of(value=TEXT), _FOLDER))
+    counts = (
+        stored.text(storage.escape_glob(staged))
+        .groupBy(*_FOLDER.names, "_metadata.file_name", "_metadata.file_size")
         .agg(F.count("*").alias("lines"))
-        .groupBy(from_folder_name(F.col("topic")).alias("topic"), "landed_date")
+        .groupBy("landed_date", from_folder_name(F.col("topic")).alias("topic"))
         .agg(
             F.sum("lines").alias("line_count"),
             F.sum(F.col("file_size") - F.col("lines")).alias("text_bytes"),
             F.count("*").alias("output_files"),
         )
     )
-    report = materialize(planned.join(stored, list(_FOLDER), "full"), "compacted")
+    _checked(planned, write_table(counts, storage.join(folder.root, _counts_name(staged))), staged)
+    return staged
+
+
+def _counts_name(staged: str) -> str:
+    return "_counts" + staged.rpartition(STAGING)[2]
+
+
+def _checked(planned: DataFrame, counts: DataFrame, path: str) -> DataFrame:
+    report = planned.join(counts, ["topic", "landed_date"], "full")
     if not report.where(~F.col("source_lines").eqNullSafe(F.col("line_count"))).isEmpty():
         raise CompactionError(f"the line counts in {path} differ from the source")
     return report.drop("source_lines", "files")

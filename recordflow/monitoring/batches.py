@@ -11,6 +11,20 @@ from recordflow.sources.landed import data_lines
 _BATCH = ("topic", "batch_id")
 
 
+def writes_per_batch(log_lines: DataFrame) -> DataFrame:
+    """Every logged write, numbered from 1 within its batch, with its counts and its ``status``."""
+
+    def claimed(phase: str) -> Column:
+        return F.max(F.when(F.col("phase") == phase, F.col("record_count"))).alias(f"{phase}_count")
+
+    status = F.when(F.bool_or(F.col("phase") == "done"), "finished").otherwise("unfinished")
+    counts = claimed("start"), claimed("done")
+    writes = log_lines.groupBy(*WRITE).agg(*counts, status.alias("status"))
+    timed = writes.withColumn("began", F.unix_micros("batch_at"))
+    numbered = scan(timed, _BATCH, ["began", "writer"], earlier=sum_before(F.lit(1)))
+    return numbered.select(*writes.columns, (F.col("earlier") + 1).cast("int").alias("write_no"))
+
+
 def commit_latency(messages: DataFrame, progress: DataFrame) -> DataFrame:
     """Per topic, exact percentiles of the time from sending a message to its first commit."""
     committed = progress.where(F.col("committed_at").isNotNull()).select(

@@ -16,12 +16,12 @@ JSON_WRITE_OPTIONS = {
 }
 
 
-def encode(records: DataFrame, schema: StructType = USER) -> DataFrame:
+def encode(records: DataFrame, schema: StructType = USER, keep: Sequence[str] = ()) -> DataFrame:
     """One keyless message per record: a UTF-8 JSON object of the schema's fields, even nulls."""
     fields = (f"`{name.replace('`', '``')}`" for name in schema.names)
     text = F.to_json(F.struct(*fields), {**JSON_WRITE_OPTIONS, "ignoreNullFields": "false"})
     return records.select(
-        F.lit(None).cast("binary").alias("msg_key"), text.cast("binary").alias("msg_value")
+        F.lit(None).cast("binary").alias("msg_key"), text.cast("binary").alias("msg_value"), *keep
     )
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators.codec import decode
+from recordflow.plans.inputs import user_directory
 from recordflow.schemas import USER, only
 from recordflow.sources.tables import read_table, stream_table
 from recordflow.streaming import monitors
-from recordflow.streaming.directory import UserDirectory
 from recordflow.streaming.frequent import FrequentValues
 from recordflow.streaming.nation_table import NationTable
 from recordflow.workspace import new_folder
@@ -14,10 +14,7 @@ from recordflow.workspace import new_folder
 
 def upsert_user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest record of each email address, from the archive and then from the messages."""
-    directory = UserDirectory(spark, new_folder(spark, "directory"))
-    directory.load_archive(read_table(spark, data_dir, "flat_users"))
-    directory.follow(stream_table(spark, data_dir, "topic_messages")).awaitTermination()
-    return directory.read()
+    return user_directory(spark, data_dir).read()
 
 
 def stream_landed_to_table(spark: SparkSession, data_dir: str) -> DataFrame:

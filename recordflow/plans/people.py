@@ -29,8 +29,8 @@ def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_synthetic_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each record, whether the fallback lists could have made it."""
-    is_synthetic = fallback_lists(spark, data_dir).could_have_made()
-    return _users(spark, data_dir).select("record_id", is_synthetic.alias("is_synthetic"))
+    flagged = fallback_lists(spark, data_dir).with_matches(_users(spark, data_dir), "is_synthetic")
+    return flagged.select("record_id", "is_synthetic")
 
 
 def pseudonym_reversal_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Plans that read, tidy and repair landed data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordflow.maintenance.backfill import DailyTable, land_missing
 from recordflow.maintenance.cleanup import drop_replays, purge_synthetic, triage_leftovers
 from recordflow.maintenance.compaction import compact
-from recordflow.plans.inputs import fallback_lists
+from recordflow.maintenance.erasure import Erasure
+from recordflow.maintenance.recovery import Recovery
+from recordflow.maintenance.rekeying import REKEYED, rekey_by_email
+from recordflow.plans.inputs import fallback_lists, new_topic, user_directory
 from recordflow.sources.landed import landed_users
 from recordflow.sources.tables import read_table
 from recordflow.workspace import new_folder
@@ -54,3 +58,33 @@ def backfill_missing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "topic_messages")
     lines = read_table(spark, data_dir, "landed_lines")
     return land_missing(messages, lines, new_folder(spark, "backfill"))
+
+
+def erase_requested_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the requested emails from the landed lines and the directory, and account for it."""
+    requests, lines = (read_table(spark, data_dir, n) for n in ("erasure_requests", "landed_lines"))
+    erasure = Erasure(new_folder(spark, "erasure"))
+    return erasure.run(requests, lines, user_directory(spark, data_dir))
+
+
+def recover_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the users that unreadable messages still hold, and show how each was repaired."""
+    recovery = Recovery(new_folder(spark, "recovery"))
+    recovery.run(read_table(spark, data_dir, "topic_messages"))
+    return recovery.read(spark).drop("msg_value")
+
+
+def rekey_topics(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """Republish every topic keyed by email, and show each message's old and new position."""
+    targets = new_topic(spark)
+    rekey_by_email(read_table(spark, data_dir, "topic_messages"), targets, partitions)
+    return targets.read_all(spark, REKEYED).select(
+        "topic",
+        F.col("source_partition").alias("msg_partition"),
+        F.col("source_offset").alias("msg_offset"),
+        "msg_time",
+        F.col("msg_key").cast("string").alias("new_key"),
+        F.col("msg_partition").alias("new_partition"),
+        F.col("msg_offset").alias("new_offset"),
+        F.md5("msg_value").alias("value_md5"),
+    )

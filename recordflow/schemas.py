@@ -127,6 +127,7 @@ TABLES = {
         duration_s=INT,
         interval_s=INT,
     ),
+    "erasure_requests": struct_of(erasure_id=LONG, email=TEXT, requested_at=TIME),
     "fallback_names": struct_of(first_name=TEXT, title=TEXT, gender=TEXT),
     "fallback_surnames": struct_of(last_name=TEXT),
     "fallback_places": struct_of(

@@ -1,13 +1,15 @@
-"""Writes that count once and only when complete, with no renaming and no deleting.
+"""Writes that count once and only when complete, for any reader of the folder.
 
-Every write goes to a folder of its own and ends with a marker file, and readers take only marked
-folders. That holds on object stores too, where folders cannot be swapped atomically.
+A write goes to a hidden folder, is declared complete by a marker at a fixed path, and is then moved
+into view. A retry that finds the marker only finishes the move, which object stores cannot do in
+one step. Nothing is deleted, and no step lists earlier writes.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,56 +17,115 @@ from pyspark.sql.types import StructType
 from recordflow import storage
 from recordflow.workspace import small_frame
 
-_MARKER = "_COMMITTED"
-_PREFIX = "write="
+STAGING = "_staging"
+_MARKERS = "_commits"
+_LABELS = "_labels"
 
 
 class Commit(NamedTuple):
-    number: int
+    """A write's folder, and the ``note`` that its writer returned: any JSON value."""
+
     label: str
     path: str
+    note: Any = None
 
 
 @dataclass(frozen=True)
 class CommitFolder:
-    """A folder of labelled writes. It takes one writer at a time."""
+    """A folder with a subfolder ``<column>=<label>`` per write. It takes one writer at a time."""
 
     spark: SparkSession
     root: str
+    column: str = "batch"
 
-    def commits(self) -> Iterator[Commit]:
-        """The complete writes, newest first. Markers are checked only as far as one reads."""
-        for folder in storage.matching(self.spark, self.root, f"{_PREFIX}*"):
-            if storage.exists(self.spark, storage.join(self.root, folder, _MARKER)):
-                yield self._describe(folder)
+    def path(self, label: str) -> str:
+        if not label.replace("-", "").isalnum():
+            raise ValueError(f"a label holds only letters, digits and hyphens, unlike {label!r}")
+        return storage.join(self.root, f"{self.column}={label}")
 
-    def has(self, label: str) -> bool:
-        return any(storage.matching(self.spark, self.root, f"{_PREFIX}*.{label}.*/{_MARKER}"))
+    def find(self, label: str) -> Commit | None:
+        """The complete write with this label, moved into view if a crash came in between."""
+        path, marker = self.path(label), storage.read_note(self.spark, self._marker(label))
+        # A marker that was cut short does not count.
+        if not (marker or "").endswith("\n"):
+            return None
+        staged, note = json.loads(marker)
+        storage.move_folder(self.spark, storage.join(self.root, staged), path)
+        return Commit(label, path, note)
 
-    def commit(self, label: str, write: Callable[[Commit], object]) -> Commit | None:
+    def commit(self, label: str, write: Callable[[Commit], Any]) -> Commit | None:
         """Have ``write`` fill a new folder, or return None if ``label`` was committed before."""
-        if not label.replace("-", "").isalnum():
-            raise ValueError(f"a label holds only letters, digits and hyphens, unlike {label!r}")
-        if self.has(label):
+        if self.find(label):
             return None
-        last_begun = next(storage.matching(self.spark, self.root, f"{_PREFIX}*"), None)
-        number = self._describe(last_begun).number + 1 if last_begun else 0
-        commit = self._describe(f"{_PREFIX}{number:010d}.{label}.{uuid.uuid4().hex[:8]}")
-        write(commit)
-        storage.write_note(self.spark, storage.join(commit.path, _MARKER))
-        return commit
+        staged = self.stage()
+        return self.adopt(label, staged, write(Commit(label, staged)))
+
+    def stage(self) -> str:
+        """An unused path that readers do not see."""
+        return storage.join(self.root, STAGING, uuid.uuid4().hex)
+
+    def adopt(self, label: str, staged: str, note: Any = None) -> Commit:
+        """Commit a finished folder at or below a path from ``stage``, under a new label."""
+        path, relative = self.path(label), staged.removeprefix(self.root.rstrip("/"))
+        storage.write_note(self.spark, self._marker(label), json.dumps([relative, note]) + "\n")
+        storage.move_folder(self.spark, staged, path)
+        return Commit(label, path, note)
 
     def read(
         self, schema: StructType, file_format: str, paths: Sequence[str] | None = None
     ) -> DataFrame:
         """The rows of all complete writes, or of the given folders among them."""
         if paths is None:
-            paths = [commit.path for commit in self.commits()]
+            paths = [self.root] if storage.exists(self.spark, self.root) else []
         if not paths:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).format(file_format).option("basePath", self.root)
         return reader.load([storage.escape_glob(path) for path in paths]).select(*schema.names)
 
-    def _describe(self, folder: str) -> Commit:
-        number, label, _ = folder.removeprefix(_PREFIX).split(".")
-        return Commit(int(number), label, storage.join(self.root, folder))
+    def _marker(self, label: str) -> str:
+        return storage.join(self.root, _MARKERS, label)
+
+
+@dataclass(frozen=True)
+class VersionedFolder(CommitFolder):
+    """Writes that are numbered from 1, so that the last one's note can describe a whole table."""
+
+    column: str = "commit"
+
+    def latest(self) -> Commit | None:
+        """The last version, found by a logarithmic number of probes."""
+        low, high = 0, 1
+        while self._is_marked(high):
+            low, high = high, 2 * high
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if self._is_marked(middle) else (low, middle)
+        return self.find(str(low)) or self.find(str(low - 1))
+
+    def append(
+        self, write: Callable[[Commit, Commit | None], Any], once: str | None = None
+    ) -> Commit | None:
+        """Have ``write`` make the next version from the last, which is None at first.
+
+        If a version was already made under the name ``once``, nothing happens and None is returned.
+        """
+        claim = once and storage.join(self.root, _LABELS, once)
+        if claim and self._was_made(storage.read_note(self.spark, claim) or ""):
+            return None
+        last, staged = self.latest(), self.stage()
+        label = str(int(last.label) + 1 if last else 1)
+        note = write(Commit(label, staged), last)
+        if claim:
+            storage.write_note(self.spark, claim, f"{label} {staged.rpartition('/')[2]}\n")
+        return self.adopt(label, staged, note)
+
+    def _is_marked(self, version: int) -> bool:
+        return storage.exists(self.spark, self._marker(str(version)))
+
+    def _was_made(self, claim: str) -> bool:
+        """Whether the claimed version is the claimant's, and not that of a later writer."""
+        if not claim.endswith("\n"):
+            return False
+        label, staged = claim.split()
+        marker = storage.read_note(self.spark, self._marker(label)) or ""
+        return staged in marker and self.find(label) is not None

@@ -1,27 +1,37 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow import storage
+from recordflow.operators.lookup import lookup
 from recordflow.schemas import LONG, joined, struct_of
-from recordflow.sinks.commits import Commit, CommitFolder
+from recordflow.sinks.commits import Commit, VersionedFolder
+from recordflow.sinks.files import counted
 
-_SNAPSHOT = "snapshot-"
-_CHANGES = "changes-"
+
+class _Layer(NamedTuple):
+    """A stored folder of rows that are unique by key, and its partition values if it has any."""
+
+    label: str
+    rows: int
+    partitions: list[int]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key: the greatest by ``newest_by``, and then the last written.
 
-    An upsert normally stores only its own rows, which ``read`` merges with the last snapshot. Once
-    the stored changes are as large as that snapshot, or number ``max_changes``, the upsert writes a
-    new snapshot instead. A batch thus costs in proportion to its own size, not the table's.
+    An upsert stores its own rows as a new layer, and ``read`` merges the layers. A layer is
+    rewritten only once ``growth`` times as many rows have been stored after it. So the number of
+    layers, and of times that a row is rewritten, is logarithmic in the size of the table.
+
+    ``partition_by`` may name an integer key column, by which readers can then pick folders.
     """
 
     spark: SparkSession
@@ -29,55 +39,78 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
-    max_changes: int = 100
+    partition_by: str | None = None
+    growth: int = 3
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Merge in rows that are unique by key. False if ``label`` was merged before."""
-        if self._folder.has(_SNAPSHOT + label) or self._folder.has(_CHANGES + label):
-            return False
-        live = self._live()
-        is_snapshot = not live or self._is_fragmented(live)
-
-        def write(commit: Commit) -> None:
-            version = F.lit(commit.number).cast("long").alias("version")
-            new = rows.select(*self.schema.names, version)
-            if is_snapshot and live:
-                new = self._merged(self._stored(live).unionByName(new))
-            new.write.parquet(commit.path)
-
-        self._folder.commit((_SNAPSHOT if is_snapshot else _CHANGES) + label, write)
-        return True
-
-    def read(self) -> DataFrame:
-        live = self._live()
-        stored = self._stored(live)
-        return (self._merged(stored) if len(live) > 1 else stored).select(*self.schema.names)
+
+        def write(new: Commit, last: Commit | None) -> list[_Layer]:
+            version = F.lit(int(new.label)).cast("long").alias("version")
+            return _layers(last) + self._write(rows.select(*self.schema.names, version), new)
+
+        made = self._folder.append(write, once=label)
+        sizes = [layer.rows for layer in _layers(made)]
+        outgrown = [at for at, n in enumerate(sizes) if sum(sizes[at + 1 :]) >= self.growth * n]
+        if outgrown:
+            self._rewrite(outgrown[0], lambda merged: merged)
+        return made is not None
+
+    def delete(self, keys: DataFrame) -> None:
+        """Rewrite the table without these keys. Only ``superseded`` folders still hold them."""
+        if not self.read(among=keys).isEmpty():
+            self._rewrite(0, lambda merged: lookup(merged, keys, self.keys, "left_anti"))
+
+    def read(
+        self, partitions: Collection[int] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The table, or only some partitions' folders, or only the keys ``among`` given ones."""
+        layers = _layers(self._folder.latest())
+        stored = self._stored(layers, partitions)
+        if among is not None:
+            stored = stored.join(among, list(self.keys), "left_semi")
+        return (self._merged(stored) if len(layers) > 1 else stored).select(*self.schema.names)
 
     def superseded(self) -> list[str]:
-        """The folders that the last snapshot has replaced. A retention job may remove them."""
-        live = self._live()
-        return [commit.path for commit in self._folder.commits() if commit.number < live[0].number]
+        """The folders that later layers have replaced. A retention job may remove them."""
+        last = self._folder.latest()
+        live = {layer.label for layer in _layers(last)}
+        folders = storage.matching(self.spark, self.root, f"{self._folder.column}=*")
+        labels = (folder.partition("=")[2] for folder in folders)
+        return [self._folder.path(n) for n in labels if n not in live and int(n) <= int(last.label)]
 
     @property
-    def _folder(self) -> CommitFolder:
-        return CommitFolder(self.spark, self.root)
-
-    def _live(self) -> list[Commit]:
-        """The last snapshot and the changes after it, in that order."""
-        live = []
-        for commit in self._folder.commits():
-            live.insert(0, commit)
-            if commit.label.startswith(_SNAPSHOT):
-                break
-        return live
-
-    def _is_fragmented(self, live: list[Commit]) -> bool:
-        snapshot, *changes = (storage.size_in_bytes(self.spark, commit.path) for commit in live)
-        return len(changes) >= self.max_changes or sum(changes) >= snapshot
-
-    def _stored(self, commits: list[Commit]) -> DataFrame:
-        schema = joined(self.schema, struct_of(version=LONG))
-        return self._folder.read(schema, "parquet", [commit.path for commit in commits])
+    def _folder(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.root)
+
+    def _rewrite(self, first: int, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the layers from ``first`` on by a single one."""
+
+        def write(new: Commit, last: Commit) -> list[_Layer]:
+            merged = self._merged(self._stored(_layers(last)[first:]))
+            return _layers(last)[:first] + self._write(change(merged), new)
+
+        self._folder.append(write)
+
+    def _write(self, rows: DataFrame, new: Commit) -> list[_Layer]:
+        """The layer that these rows make, or none if there are no rows."""
+        by = [self.partition_by] if self.partition_by else []
+        grouped = rows.hint("rebalance", *by) if by else rows
+        count = counted(grouped, lambda observed: observed.write.partitionBy(*by).parquet(new.path))
+        folders = storage.matching(self.spark, new.path, "*=*") if by else []
+        partitions = [int(folder.partition("=")[2]) for folder in folders]
+        return [_Layer(new.label, count, partitions)] if count else []
+
+    def _stored(self, layers: list[_Layer], partitions: Collection[int] | None = None) -> DataFrame:
+        paths = [self._folder.path(layer.label) for layer in layers]
+        if partitions is not None:
+            paths = [
+                storage.join(path, f"{self.partition_by}={value}")
+                for path, layer in zip(paths, layers)
+                for value in layer.partitions
+                if value in partitions
+            ]
+        return self._folder.read(joined(self.schema, struct_of(version=LONG)), "parquet", paths)
 
     def _merged(self, versions: DataFrame) -> DataFrame:
         return newest_per_key(versions, self.keys, [*self.newest_by, "version"])
@@ -88,3 +121,8 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     others = [name for name in rows.columns if name not in keys]
     newest = F.max_by(F.struct(*others), F.struct(*order))
     return rows.groupBy(*keys).agg(newest.alias("_newest")).select(*keys, "_newest.*")
+
+
+def _layers(version: Commit | None) -> list[_Layer]:
+    """The layers of a version of the table, oldest first."""
+    return [_Layer(*layer) for layer in version.note] if version else []

@@ -10,32 +10,59 @@ from recordflow.functions.folders import from_folder_name
 from recordflow.operators.codec import decode
 from recordflow.operators.ordered import scan, sum_before
 from recordflow.schemas import LANDED_LINE
+from recordflow.sinks.commits import STAGING
 
-_TOPIC_FOLDER = "topic="
+HEALTH_MARKER = "healthcheck/_SUCCESS"
 
+# The folders that a landing job keeps beside its output.
+CHECKPOINTS, AUDITS, WRITE_LOGS = "checkpoints", "audit", "write_log"
 
-def list_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of the visible files below ``root``, as ``schemas.LANDED_LINE`` plus ``topic``.
+# Where failed writes leave their files. Spark reads a hidden folder only if it is named outright.
+_LEFTOVERS = (
+    "_temporary",
+    "_temporary/*/_temporary",
+    STAGING,
+    f"{STAGING}/*/_temporary",
+    f"{STAGING}/*/_temporary/*/_temporary",
+)
 
-    Each folder in ``root`` is a topic's, named either ``<topic>`` or ``topic=<topic>``. Large files
-    are read by many tasks, and their lines are numbered afterwards.
+
+def list_lines(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
+    """Every line below ``root``, as ``schemas.LANDED_LINE`` plus ``topic``, leftovers included.
+
+    ``root`` is one landing job's output if ``topic`` is given or it holds the health marker.
+    Otherwise each of its folders is a topic's, named either ``<topic>`` or ``topic=<topic>``, apart
+    from the checkpoints and logs. Large files are read by many tasks, and numbered afterwards.
     """
-    depth = storage.qualified(spark, root).rstrip("/").count("/") + 1
+    address = storage.qualified(spark, root).rstrip("/")
+    if topic is None and storage.exists(spark, storage.join(root, HEALTH_MARKER)):
+        topic = address.rpartition("/")[2]
+    folders = [root]
+    if topic is None:
+        names = set(storage.matching(spark, root, "[!_.]*")) - {CHECKPOINTS, AUDITS, WRITE_LOGS}
+        folders = [storage.join(root, name) for name in names]
+    folders += [
+        storage.join(folder, leftover)
+        for folder in {root, *folders}
+        for pattern in _LEFTOVERS
+        for leftover in storage.matching(spark, folder, pattern)
+    ]
+    depth = address.count("/") + 1
     relative = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]*/){{{depth}}}", "")
-    lines = spark.read.text(root, recursiveFileLookup=True).select(
+    patterns = [storage.escape_glob(folder) for folder in folders]
+    lines = spark.read.text(patterns, recursiveFileLookup=True).select(
         F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("line_text"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
     )
-    folder = F.substring_index("file_path", "/", 1)
-    named = from_folder_name(F.substr(folder, F.lit(len(_TOPIC_FOLDER) + 1)))
-    topic = F.when(folder.startswith(_TOPIC_FOLDER), named).otherwise(folder)
+    named = F.nullif(F.regexp_extract("file_path", r"(?:\A|/)topic=([^/]+)/", 1), F.lit(""))
+    by_path = F.coalesce(from_folder_name(named), F.substring_index("file_path", "/", 1))
     return (
         scan(lines, ["file_path"], ["split", "row"], earlier=sum_before(F.lit(1)))
         .withColumn("line_no", F.col("earlier") + 1)
-        .select(*LANDED_LINE.names, topic.alias("topic"))
+        .select(*LANDED_LINE.names, F.coalesce(F.lit(topic), by_path).alias("topic"))
     )
 
 

@@ -1,23 +1,29 @@
 """Topics: Kafka, or a folder of Parquet files with the same columns where there is no broker."""
 
 import logging
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recordflow import storage
-from recordflow.schemas import MESSAGE
+from recordflow.operators.lookup import lookup
+from recordflow.operators.ordered import scan, sum_before
+from recordflow.schemas import LONG, MESSAGE, PARTITION, joined, only, struct_of
+from recordflow.sinks.commits import Commit, VersionedFolder
 from recordflow.sinks.files import counted
 from recordflow.sources.tables import DEFAULT_BATCH_BYTES, stream_parquet
+from recordflow.workspace import small_frame
 
 log = logging.getLogger(__name__)
 
+DEFAULT_TOPIC = "names_topic"
+
 # Acknowledged, idempotent, compressed and lightly batched delivery.
 KAFKA_DELIVERY = {
     "acks": "all",
@@ -38,6 +44,9 @@ _KAFKA_COLUMNS = {
     "value": "msg_value",
 }
 
+_ENDS = joined(only(MESSAGE, *PARTITION), struct_of(next_offset=LONG))
+_ENDS_FOLDER = "_ends/table"
+
 
 class DeliveryError(RuntimeError):
     """Messages could not be delivered. Some of them may have reached the topic."""
@@ -61,13 +70,21 @@ class Topic(ABC):
         """The topic as a stream that begins with its oldest message."""
 
     @abstractmethod
-    def _append(self, messages: DataFrame) -> None:
-        """Write the messages, or raise."""
+    def _append(self, messages: DataFrame) -> int:
+        """Write the messages and return their number, or raise."""
+
+    def named(self, name: str) -> "Topic":
+        """Another topic on the same broker, or in the same folder."""
+        return replace(self, name=name)
 
-    def publish(self, messages: DataFrame) -> int:
-        """Append ``(msg_key, msg_value)`` rows and return their number."""
+    def publish(self, messages: DataFrame, route_by: str | None = None) -> int:
+        """Append ``(msg_key, msg_value)`` rows and return their number.
+
+        With ``route_by``, each message goes to the topic that it names in that column instead.
+        """
+        routes = [F.col(route_by).alias("topic")] if route_by else []
         try:
-            delivered = counted(messages, self._append)
+            delivered = self._append(messages.select("msg_key", "msg_value", *routes))
         except (PySparkException, Py4JJavaError) as error:
             log.error("delivery to topic %s failed", self.name)
             raise DeliveryError(f"delivery to topic {self.name} failed") from error
@@ -77,34 +94,62 @@ class Topic(ABC):
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
-    """A topic kept as Parquet files. Each writing task fills the partition of its own number."""
+    """A topic kept as Parquet files. Each writing task fills the partition of its own number.
+
+    An append appears whole or not at all, and continues each partition's offsets without a gap.
+    Several topics may share a folder, which takes one writer at a time.
+    """
 
     path: str
-    name: str = "names_topic"
+    name: str = DEFAULT_TOPIC
     max_batch_bytes: int = DEFAULT_BATCH_BYTES
 
     def create(self, spark: SparkSession) -> None:
         storage.make_folder(spark, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
+        return self.read_all(spark).where(F.col("topic") == self.name)
+
+    def read_all(self, spark: SparkSession, schema: StructType = MESSAGE) -> DataFrame:
+        """The messages of every topic in the folder."""
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE, self.max_batch_bytes)
-
-    def _append(self, messages: DataFrame) -> None:
-        # Offsets start at the nanosecond clock, so they rise from one append to the next without a
-        # look at what the folder holds.
-        row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-        messages.select(
-            F.lit(self.name).alias("topic"),
-            F.spark_partition_id().alias("msg_partition"),
-            (row_in_task + time.time_ns()).alias("msg_offset"),
-            F.current_timestamp().alias("msg_time"),
-            F.lit(0).alias("msg_time_type"),
-            "msg_key",
-            "msg_value",
-        ).write.mode("append").parquet(self.path)
+        messages = stream_parquet(spark, self.path, MESSAGE, self.max_batch_bytes)
+        return messages.where(F.col("topic") == self.name)
+
+    def append_placed(self, messages: DataFrame) -> int:
+        """Append whole messages, with any further columns, whose offsets count from 0."""
+        spark = messages.sparkSession
+
+        def write(new: Commit, last: Commit | None) -> int:
+            ends = small_frame(spark, [], _ENDS)
+            if last:
+                ends = spark.read.schema(_ENDS).parquet(storage.join(last.path, _ENDS_FOLDER))
+            offset = F.col("msg_offset") + F.zeroifnull("next_offset")
+            placed = lookup(messages, ends, PARTITION).withColumn("msg_offset", offset)
+            count = counted(placed.drop("next_offset"), lambda rows: rows.write.parquet(new.path))
+            written = spark.read.schema(MESSAGE).parquet(new.path)
+            ends = ends.union(written.select(*PARTITION, F.col("msg_offset") + 1))
+            ends = ends.groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))
+            ends.write.parquet(storage.join(new.path, _ENDS_FOLDER))
+            return count
+
+        return VersionedFolder(spark, self.path).append(write).note
+
+    def _append(self, messages: DataFrame) -> int:
+        stamped = messages.withColumns(
+            {
+                "msg_partition": F.spark_partition_id(),
+                "msg_offset": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1),
+                "msg_time": F.current_timestamp(),
+                "msg_time_type": F.lit(0),
+            }
+        )
+        if "topic" not in messages.columns:
+            return self.append_placed(stamped.withColumn("topic", F.lit(self.name)))
+        ranked = scan(stamped, PARTITION, ["msg_offset"], rank=sum_before(F.lit(1)))
+        return self.append_placed(ranked.drop("msg_offset").withColumnRenamed("rank", "msg_offset"))
 
 
 @dataclass(frozen=True)
@@ -117,7 +162,7 @@ class KafkaTopic(Topic):
     """
 
     brokers: str
-    name: str = "names_topic"
+    name: str = DEFAULT_TOPIC
     partitions: int = 1
     replicas: int = 1
     max_batch_messages: int = 1_000_000_000
@@ -162,9 +207,17 @@ class KafkaTopic(Topic):
     def write_options(self) -> dict[str, str]:
         return {**_prefixed({**KAFKA_DELIVERY, **self._settings()}), "topic": self.name}
 
-    def _append(self, messages: DataFrame) -> None:
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format(self.connector).mode("append").options(**self.write_options()).save()
+    def _append(self, messages: DataFrame) -> int:
+        records = messages.withColumnsRenamed({"msg_key": "key", "msg_value": "value"}).persist()
+        options = self.write_options()
+        if "topic" in records.columns:
+            del options["topic"]
+        # This sink runs its input outside the writing query, where an observation never completes.
+        try:
+            records.write.format(self.connector).mode("append").options(**options).save()
+            return records.count()
+        finally:
+            records.unpersist()
 
     def _settings(self) -> dict[str, str]:
         return {"bootstrap.servers": self.brokers, **self.client_settings}

@@ -49,6 +49,32 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of one small file, or None if there is no such file."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move what is still in ``source`` to ``target``. A move that broke off can be repeated."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    if not file_system.exists(old):
+        return
+    if not file_system.exists(new):
+        # A reader may have finished the same move meanwhile.
+        if not file_system.rename(old, new) and not file_system.exists(new):
+            raise OSError(f"cannot move {source} to {target}")
+    elif file_system.isDirectory(old):
+        for name in matching(spark, source, "*"):
+            move_folder(spark, join(source, name), join(target, name))
+
+
 def matching(spark: SparkSession, root: str, pattern: str) -> Iterator[str]:
     """The paths, relative to ``root``, that match a glob pattern, in falling order.
 
@@ -60,12 +86,6 @@ def matching(spark: SparkSession, root: str, pattern: str) -> Iterator[str]:
         yield "/".join(status.getPath().toString().split("/")[-depth:])
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total length of the files below ``path``."""
-    file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system object and path object for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

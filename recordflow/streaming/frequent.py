@@ -4,7 +4,6 @@ See Agarwal et al., "Mergeable Summaries", PODS 2012.
 """
 
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordflow import storage
 from recordflow.schemas import LONG, TEXT, struct_of
-from recordflow.sinks.commits import CommitFolder
+from recordflow.sinks.commits import VersionedFolder
 from recordflow.streaming import runner
 
 # The row whose value is null holds the exact number of all values seen.
@@ -49,11 +48,12 @@ class FrequentValues:
         # Batch 0 starts from nothing, even if another checkpoint has left summaries here.
         summary = self._merged(self._latest(spark).where(F.lit(batch_id > 0)), values)
         label = runner.batch_label(values, batch_id)
-        self._folder(spark).commit(label, lambda to: summary.write.parquet(to.path))
+        self._folder(spark).append(lambda new, _: summary.write.parquet(new.path), once=label)
 
     def _latest(self, spark: SparkSession) -> DataFrame:
         folder = self._folder(spark)
-        return folder.read(_SUMMARY, "parquet", [last.path for last in islice(folder.commits(), 1)])
+        last = folder.latest()
+        return folder.read(_SUMMARY, "parquet", [last.path] if last else [])
 
     def _merged(self, summary: DataFrame, values: DataFrame) -> DataFrame:
         """Add exact counts, keep the largest, and lower them by the largest that is not kept."""
@@ -76,5 +76,5 @@ class FrequentValues:
             .where(F.col("estimate") > 0)
         )
 
-    def _folder(self, spark: SparkSession) -> CommitFolder:
-        return CommitFolder(spark, storage.join(self.root, "summaries"))
+    def _folder(self, spark: SparkSession) -> VersionedFolder:
+        return VersionedFolder(spark, storage.join(self.root, "summaries"))

@@ -38,6 +38,7 @@ class NationTable:
             landed_users(lines, keep=_ORIGIN)
             .where(~is_empty_user())
             .withColumns({"exact_nation": F.col("nation"), "nation": _folder(F.col("nation"))})
+            .hint("rebalance", "nation")
         )
         writer = users.writeStream.format("parquet").partitionBy("nation")
         spark, checkpoint = lines.sparkSession, storage.join(self.root, "checkpoint")

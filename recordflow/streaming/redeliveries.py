@@ -34,8 +34,13 @@ def land_first_deliveries(
     seen_path = storage.join(landing.checkpoint, "seen")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        seen = KeyedTable(batch.sparkSession, seen_path, _SEEN, _WORD)
-        with runner.cached(batch), runner.cached(_words(batch, seen)) as words:
+        seen = KeyedTable(batch.sparkSession, seen_path, _SEEN, _WORD, partition_by="day")
+        arrived = batch.groupBy(*_WORD).agg(F.bit_or(_own_bit()).alias("arrived"))
+        with (
+            runner.cached(batch),
+            runner.cached(arrived),
+            runner.cached(_words(arrived, seen)) as words,
+        ):
             # Counting fills the cache, so that the lookup goes by the words' true size.
             words.count()
             marked = lookup(batch.distinct(), words.select(*_WORD, "earlier"), _WORD)
@@ -51,16 +56,12 @@ def land_first_deliveries(
     return runner.start(placed.writeStream.foreachBatch(land), landing.checkpoint, poll_seconds)
 
 
-def _words(batch: DataFrame, seen: KeyedTable) -> DataFrame:
+def _words(arrived: DataFrame, seen: KeyedTable) -> DataFrame:
     """The words that a batch touches, with their ``earlier`` bits and their new ``bits``."""
-    days = [row.day for row in batch.select("day").distinct().collect()]
-    stored = seen.read().where(F.col("day").isin(days))
+    days = {row.day for row in arrived.select("day").distinct().collect()}
     earlier = F.coalesce("bits", F.lit(0))
-    return (
-        batch.groupBy(*_WORD)
-        .agg(F.bit_or(_own_bit()).alias("arrived"))
-        .join(stored, _WORD, "left")
-        .withColumns({"earlier": earlier, "bits": earlier.bitwiseOR(F.col("arrived"))})
+    return arrived.join(seen.read(days, among=arrived), _WORD, "left").withColumns(
+        {"earlier": earlier, "bits": earlier.bitwiseOR(F.col("arrived"))}
     )
 
 

@@ -14,9 +14,10 @@ def usable_results(attempt):
     if attempt.http_status is None or 400 <= attempt.http_status <= 599:
         return []
     try:
-        results = records.at_path(json.loads(attempt.body or ""), "results")
+        body = json.loads(attempt.body or "", parse_float=records.Written)
     except ValueError:
         return []
+    results = records.at_path(body, "results")
     return results if isinstance(results, list) else []
 
 

@@ -1,5 +1,8 @@
+import hashlib
+import zlib
 from collections import Counter, namedtuple
 
+from tests.support import records
 from tests.support.brute_force.landing import distinct_messages
 from tests.support.compare import comparable
 from tests.support.records import decode, grouped, is_synthetic
@@ -65,3 +68,46 @@ def backfill_missing_messages(tables):
         unclaimed[message.topic, comparable(user)] -= 1
         if unclaimed[message.topic, comparable(user)] < 0:
             yield *message[:3], *user
+
+
+def erase_requested_people(tables):
+    asked = grouped(filter(records.email_key, tables.erasure_requests), records.email_key)
+    users = [*tables.flat_users, *(decode(m.msg_value) for m in tables.topic_messages)]
+    listed = set(map(records.email_key, users)) - {None}
+    keyed = [(records.email_key(decode(r.line_text)), r.file_path) for r in tables.landed_lines]
+    for key, requests in asked.items():
+        paths = [path for other, path in keyed if other == key]
+        first = min(request.requested_at for request in requests)
+        yield key, first, len(paths), len(set(paths)), int(key in listed), 0, 0
+    paths, others = [path for key, path in keyed if key not in asked], len(listed - set(asked))
+    yield None, None, len(paths), len(set(paths)), others, len(paths), others
+
+
+def recover_dead_letters(tables):
+    for message in distinct_messages(tables):
+        if decode(message.msg_value) != records.EMPTY:
+            continue
+        text = (message.msg_value or b"").decode(errors="replace")
+        value = records.read_value(text)
+        if isinstance(value, dict):
+            repair, objects = "case", [value]
+        elif isinstance(value, list):
+            repair, objects = "unwrap", [each for each in value if isinstance(each, dict)]
+        else:
+            closed = (records.read_object(text[:n] + "}") for n, c in enumerate(text) if c == ",")
+            repair, objects = "close", [each for each in closed if each is not None][-1:]
+        users = [records.user_from((k.lower(), v) for k, v in each.pairs) for each in objects]
+        users = [user for user in users if user != records.EMPTY]
+        yield from ((*message[:3], n, repair, *user) for n, user in enumerate(users, 1))
+        if not users:
+            yield *message[:3], 0, "none", *records.EMPTY
+
+
+def rekey_topics(tables):
+    ends = Counter()
+    for message in sorted(distinct_messages(tables), key=lambda m: (m.msg_time, *m[1:3])):
+        key, value = records.email_key(decode(message.msg_value)), message.msg_value
+        partition = (zlib.crc32(key.encode()) if key else message.msg_offset) % 8
+        digest = None if value is None else hashlib.md5(value).hexdigest()
+        yield *message[:4], key, partition, ends[message.topic, partition], digest
+        ends[message.topic, partition] += 1

@@ -54,18 +54,41 @@ _ODD_VALUES = [
     b'{"name":"a","name":null}', b'{"city":null,"city":"b"}', b'{"zip":123,"latitude":1}',
     b'{"latitude":"1.5"}', b'{"latitude":"NaN","longitude":"-Infinity"}', b'{"name":{"x": [1]}}',
     b'{"longitude":{"a":1},"gender":true}', b'{"extra":null}', b'{"latitude":-0.0}',
+    b'{"latitude":"+INF","longitude":"-INF"}', b'{"latitude":"+Infinity"}',
+    b'{"latitude":1.5,"latitude":"x"}', b'{"latitude":1.5,"latitude":null}',
+    b'{"LATITUDE":2,"\\u004congitude":NaN,"City":{"Latitude":1},"ZIP":"a","Zip":"b"}',
+    b'[{"Name":"a"},"{\\"name\\":\\"text\\"}",[{"name":"b"}],null,{},{"Name":"a"}] x', b"[]",
+    b'{"name":"a, b","city":{"x":1,"y":2},"Zip":7,"email":{"p":1,"q":"r, s', b'{"name":"a, b',
+    b'[{"name":"a","zip":1},{"na', b"{'name':'a','zip':", b'{"name":"\xff","zip"',
 ]
 _ODD_BODIES = [
     None, "", "null", "<html>busy</html>", "{}", '{"results":null}', '{"results":[]}', "[1]",
     '{"results":{"a":1}}', '{"results":"[1]"}', '{"Results":[1]}', '{"results":[1',
     "{'results':[1]}", '{"results":[1]} x', '{"results":[1]}]', '{"results":[1]},{"results":[1]}',
     '[{"results":[1]}]', '{"results":[1],"results":"x"}', '{"results":[1],"results":null}',
-    '{"results":[1],"results":[]}',
+    '{"results":[1],"results":[]}', '{"results":[1]},{"results":["end of body"]}',
+    '{"results":[1]},{"seal":0}]}', '{"results":[1],1.50:2}', '{"results":[01.50]}',
 ]
 _ODD_RESULTS = [
     '{"results":[null]}', '{"results":7,"results":["x",{}]}', ' {"results":[[{}],2]}\n',
     json.dumps({"results": [json.dumps({"gender": "inside a string"})]}),
     '{"results":[{"gender":"first","gender":"\\"last\\""}]}',
+    '{"results":[NaN,-Infinity]}',
+]
+_SOUND_RESULT = (
+    '"name":{"title":"Mx","first":"A","last":"B"},"location":{"street":{"number":1,"name":"S"},'
+    '"city":"C","country":"N","postcode":1,"coordinates":{"latitude":2,"longitude":3}}'
+)
+_TRICKY_RESULTS = [
+    _SOUND_RESULT.replace('"latitude":2', '"latitude":0.0005'),
+    *(
+        _SOUND_RESULT.replace('"postcode":1', f'"postcode": {written} ')
+        for written in ("12345678.5", "1.50", "1e3", "0.12345678901234567890", '"a: 1.50,"', '"{}"')
+    ),
+    *(f'{_SOUND_RESULT},"name":{last}' for last in ('"x"', '""', "7", "[]", "null", '{"last":1}')),
+    f'"name":"x",{_SOUND_RESULT}',
+    f'{_SOUND_RESULT},"name":{json.dumps(json.dumps({"title": 1, "first": 2, "last": 3}))}',
+    _SOUND_RESULT.replace('"city"', '"street":"plain","city"'),
 ]
 
 
@@ -87,6 +110,7 @@ def build(seed=7):
         "batch_log": _batch_log(rng),
         "landed_lines": _lines(rng, messages),
         "events": _events(rng),
+        "erasure_requests": _erasure_requests(rng),
     }
 
 
@@ -228,6 +252,12 @@ def _attempts(rng):
                     "body": rng.choice([_body(rng)] * 90 + _ODD_BODIES * 2 + _ODD_RESULTS),
                 }
             )
+    tricky = [f'{{"results":[{{{result}}}]}}' for result in _TRICKY_RESULTS]
+    sound = f'{{"results":[{{{_SOUND_RESULT}}}]'
+    spoilt = [sound + ending for ending in (',"results":"x"}', "} x", "}]}", "},{}")]
+    for request_id, body in enumerate(tricky + spoilt + _ODD_BODIES + _ODD_RESULTS, 1000):
+        once = {"request_id": request_id, "run_id": request_id, "attempt": 1, "http_status": 200}
+        rows.append({**rows[0], **once, "body": body})
     return _with_copies(rng, rows)
 
 
@@ -264,6 +294,8 @@ def _messages(rng):
                 "msg_value": user if rng.random() < 0.65 else rng.choice(_ODD_VALUES),
             }
         )
+    for offset, value in enumerate(_ODD_VALUES):
+        rows.append({**rows[0], "msg_partition": 5, "msg_offset": offset, "msg_value": value})
     return _with_copies(rng, rows)
 
 
@@ -344,3 +376,9 @@ def _events(rng):
         for at in range(60)
     ]
     return _with_copies(rng, rows)
+
+
+def _erasure_requests(rng):
+    emails = ["HOT@example.org ", "hot@example.org", "É@x", "%@x", "a@b@c", "", " ", None]
+    rows = [{"erasure_id": n, "email": e, "requested_at": _time(rng)} for n, e in enumerate(emails)]
+    return _with_copies(rng, rows)

@@ -22,7 +22,24 @@ REQUIRED = [
 ABSENT = object()
 
 _QUOTED = re.compile(r'"(?:[^"\\]|\\.)*"|\'((?:[^\'\\]|\\.)*)\'')
-_NON_FINITE = {"NaN": math.nan, "Infinity": math.inf, "-Infinity": -math.inf}
+_NON_FINITE = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
+
+
+class Written(float):
+    """A number that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+class Members(dict):
+    """An object that also remembers the earlier values of repeated keys."""
+
+    def __init__(self, pairs=()):
+        super().__init__(pairs)
+        self.pairs = pairs
 
 
 def grouped(rows, key):
@@ -43,11 +60,13 @@ def floor_time(time, seconds):
 def as_text(value):
     if value is None or isinstance(value, str):
         return value
+    if isinstance(value, Written):
+        return value.text
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
-def read_object(value):
-    """The first JSON value of a message if it is an object, allowing single quotes; else None."""
+def read_value(value):
+    """The first JSON value of a message, allowing single quotes; None if there is none."""
 
     def double_quoted(match):
         if match[1] is None:
@@ -58,22 +77,30 @@ def read_object(value):
     text = value.decode(errors="replace") if isinstance(value, bytes) else value or ""
     try:
         standard = _QUOTED.sub(double_quoted, text).lstrip(" \t\r\n")
-        parsed, _ = json.JSONDecoder().raw_decode(standard)
+        return json.JSONDecoder(object_pairs_hook=Members).raw_decode(standard)[0]
     except ValueError:
         return None
+
+
+def read_object(value):
+    parsed = read_value(value)
     return parsed if isinstance(parsed, dict) else None
 
 
+def user_from(pairs):
+    """Of a repeated key the last value counts, unless it is no number where one is needed."""
+    fields = {}
+    for name, value in pairs:
+        if name not in ("latitude", "longitude") or value is None:
+            fields[name] = as_text(value)
+        elif type(value) in (int, float) or value in _NON_FINITE:
+            fields[name] = float(value)
+    return User(*map(fields.get, USER_COLUMNS))
+
+
 @functools.cache
 def decode(value):
-    def number(field):
-        if isinstance(field, str):
-            return _NON_FINITE.get(field)
-        return float(field) if type(field) in (int, float) else None
-
-    fields = read_object(value) or {}
-    readers = {"latitude": number, "longitude": number}
-    return User(*(readers.get(name, as_text)(fields.get(name)) for name in USER_COLUMNS))
+    return user_from((read_object(value) or Members()).pairs)
 
 
 def at_path(record, path):

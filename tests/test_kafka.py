@@ -1,6 +1,7 @@
 """``KafkaTopic`` from end to end, with a data source made up for the test as its connector."""
 
 import sys
+import threading
 from pathlib import Path
 
 import pytest
@@ -80,3 +81,41 @@ def test_published_users_land_and_the_checkpoint_shows_how_far(spark, topic, tmp
     progress = read_checkpoint(spark, landing.checkpoint)
     ranges = progress.selectExpr(*progress.columns[:5], "committed_at >= planned_at")
     assert_same_rows(ranges, [("people", 0, 0, 2, 2, True), ("people", 1, 0, 2, 5, None)])
+
+
+# Like the Kafka connector, this sink is of the older kind and runs its input as an RDD.
+OLDER_SINK = """
+import org.apache.spark.sql.*;
+import org.apache.spark.sql.sources.*;
+
+public class OlderSink extends BaseRelation implements CreatableRelationProvider {
+    public BaseRelation createRelation(
+        SQLContext context, SaveMode mode, scala.collection.immutable.Map options, Dataset rows) {
+        long count = rows.queryExecution().toRdd().count();
+        System.setProperty("older.sink", count + " to " + options.get("topic"));
+        return this;
+    }
+    public SQLContext sqlContext() { return null; }
+    public org.apache.spark.sql.types.StructType schema() {
+        return new org.apache.spark.sql.types.StructType();
+    }
+}
+"""
+
+
+@pytest.mark.parametrize("route_by, sent", [(None, "250 to Some(people)"), ("to", "250 to None")])
+def test_publishing_returns_from_a_sink_of_the_older_kind(spark, monkeypatch, route_by, sent):
+    monkeypatch.setattr(KafkaTopic, "connector", "OlderSink")
+    java, counts = spark._jvm, []
+    messages = spark.range(250).selectExpr("binary('') msg_key", "binary('{}') msg_value", "'b' to")
+
+    def publish():
+        compiler = java.org.codehaus.janino.SimpleCompiler()
+        compiler.cook(OLDER_SINK)
+        java.Thread.currentThread().setContextClassLoader(compiler.getClassLoader())
+        counts.append(KafkaTopic("broker:1", "people").publish(messages, route_by))
+
+    publisher = threading.Thread(target=publish, daemon=True)
+    publisher.start()
+    publisher.join(timeout=60)
+    assert counts == [250] and java.System.getProperty("older.sink") == sent

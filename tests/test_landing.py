@@ -3,16 +3,20 @@
 import json
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from recordflow import storage
 from recordflow.schemas import POSITION
 from recordflow.sinks.files import read_topic_folders
+from recordflow.sources.landed import data_lines
 from recordflow.sources.progress import pending_messages
 from recordflow.sources.tables import read_table
 from recordflow.streaming import routing
 from recordflow.streaming.landing import Landing
+from recordflow.streaming.monitors import write_progress
 from recordflow.streaming.redeliveries import land_first_deliveries
 from recordflow.streaming.runner import stop_when_caught_up
 from tests.support import records
@@ -44,6 +48,20 @@ def crash_before_commit(landing, inbox):
         landing.start(inbox.stream(), on_batch=crash).awaitTermination()
 
 
+def crash_at(landing, inbox, step, place):
+    """Stop the job when it is about to do a step of ``storage`` on a path that holds ``place``."""
+    action = getattr(storage, step)
+
+    def crash(spark, path, *more):
+        if place in path:
+            raise ConnectionError("lost on purpose")
+        action(spark, path, *more)
+
+    with mock.patch.object(storage, step, crash):
+        with pytest.raises(StreamingQueryException, match="lost on purpose"):
+            landing.drain(inbox.stream())
+
+
 def test_default_and_chosen_folders():
     default, chosen = Landing("s3a://bucket/"), Landing("s3a://bucket", "/a/b/", "/state/")
     assert default.output == "s3a://bucket/names"
@@ -100,6 +118,31 @@ def test_a_crash_before_the_commit(spark, inbox, messages, root, replay_safe, co
     assert landing.read_audit(spark).count() == copies
 
 
+@pytest.mark.parametrize(
+    "step, place",
+    [("write_note", "/_commits/"), ("move_folder", "/_staging/"), ("write_note", "/audit/")],
+)
+def test_any_crash_leaves_one_copy_for_any_reader(spark, inbox, messages, root, step, place):
+    landing = Landing(root, replay_safe=True)
+    inbox.add(messages[:10])
+    crash_at(landing, inbox, step, place)
+    with mock.patch.object(storage, "matching", side_effect=AssertionError("listed a folder")):
+        landing.drain(inbox.stream())
+    assert spark.read.json(landing.output).count() == 10
+    assert data_lines(landing.read_lines(spark)).count() == 10
+    assert_same_rows(landing.read_audit(spark).select("batch_id", "row_count"), [(0, 10)])
+
+
+def test_a_write_that_dies_is_reported_as_unfinished(spark, inbox, messages, root):
+    landing = Landing(root, replay_safe=True, topic="people", writer="scheduled")
+    inbox.add(messages[:10])
+    crash_at(landing, inbox, "write_note", "/_commits/")
+    landing.drain(inbox.stream())
+    report = write_progress(landing.read_write_log(spark, stream=True), f"{root}-report").refresh()
+    writes = [("people", 0, "scheduled", status) for status in ("unfinished", "finished")]
+    assert_same_rows(report.select("topic", "batch_id", "writer", "status"), writes)
+
+
 def test_a_new_checkpoint_leaves_older_output_alone(spark, inbox, messages, root):
     inbox.add(messages[:10])
     for checkpoint in ("one", "two"):

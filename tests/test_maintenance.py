@@ -1,5 +1,6 @@
 """What the upkeep jobs write, and what running them again does."""
 
+import os
 import re
 from datetime import date, datetime, timezone
 from pathlib import Path
@@ -8,11 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.maintenance.backfill import DailyTable, land_missing
-from recordflow.maintenance.cleanup import drop_replays, purge_synthetic
+from recordflow.maintenance.cleanup import drop_replays, purge_synthetic, triage_leftovers
 from recordflow.maintenance.compaction import CompactionError, compact
-from recordflow.plans.inputs import fallback_lists
+from recordflow.maintenance.erasure import Erasure
+from recordflow.maintenance.recovery import Recovery
+from recordflow.maintenance.rekeying import rekey_by_email
+from recordflow.monitoring.topics import gaps
+from recordflow.operators.codec import encode
+from recordflow.plans.inputs import fallback_lists, user_directory
+from recordflow.schemas import USER
 from recordflow.sources.landed import data_lines, list_lines
 from recordflow.sources.tables import read_table
+from recordflow.sources.topics import FolderTopic
+from recordflow.streaming.landing import Landing
 from tests.support import records
 from tests.support.brute_force import upkeep as expected
 from tests.support.compare import assert_same_rows
@@ -37,7 +46,8 @@ def target(tmp_path):
 
 def test_real_folders_are_listed_line_by_line(spark, either_size, tmp_path):
     files = {"plain/a b+%41.json": ("plain", 3000), "topic=x~2Fy/deep/b.json": ("x/y", 2)}
-    for path, (_, count) in {**files, "plain/_temporary/c.json": ("", 1)}.items():
+    files |= {"plain/_temporary/c.json": ("plain", 1), "_temporary/0/t/topic=z/d.json": ("z", 1)}
+    for path, (_, count) in {**files, "checkpoints/plain/offsets/0": ("", 1)}.items():
         (tmp_path / "out put" / path).parent.mkdir(parents=True)
         (tmp_path / "out put" / path).write_text("".join(f"{at + 1}\n" for at in range(count)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
@@ -48,7 +58,7 @@ def test_real_folders_are_listed_line_by_line(spark, either_size, tmp_path):
 
 def test_compaction_keeps_every_byte_and_a_rerun_doubles_nothing(built_tables, lines, target):
     assert_same_rows(compact(lines, target), rows_of(compact(lines, target)))
-    stored = [x for file in Path(target).rglob("part-*") for x in file.read_bytes().splitlines()]
+    stored = [x for file in Path(target).rglob("*.txt") for x in file.read_bytes().splitlines()]
     source = expected.data_lines(built_tables)
     texts = [re.sub("[\r\n]", " ", line.text).encode() for line in source]
     assert sorted(stored) == sorted(texts)
@@ -103,3 +113,72 @@ def test_a_backfill_that_sees_its_own_lines_writes_nothing(spark, messages, line
     both = data_lines(lines).unionByName(list_lines(spark, target))
     assert land_missing(messages, both, target).isEmpty()
     assert list_lines(spark, target).count() == missing
+
+
+def test_upkeep_works_on_what_the_library_itself_has_landed(spark, tmp_path, target):
+    topic, landing = FolderTopic(str(tmp_path / "topic")), Landing(str(tmp_path / "lake"))
+
+    def publish_and_land(first):
+        users = [records.User(name=str(n)) for n in range(first, first + 5)]
+        topic.publish(encode(frame(spark, users, USER)))
+        landing.drain(topic.stream(spark))
+
+    def compacted():
+        return compact(list_lines(spark, landing.root), target).select("topic", "line_count")
+
+    publish_and_land(0)
+    for file in Path(landing.output).glob("part-*"):
+        os.utime(file, (1, 1))
+    assert_same_rows(compacted(), [("names", 5)])
+    first_day = set(Path(target).rglob("part-*.txt"))
+
+    publish_and_land(5)
+    leftover = Path(landing.output, "_temporary/0/_temporary/attempt_0/part-0.json")
+    leftover.parent.mkdir(parents=True)
+    leftover.write_text('{"name":"0"}\n{"name":"only here"}\n')
+    assert_same_rows(compacted(), [("names", 5)] * 2)
+    assert first_day < set(Path(target).rglob("part-*.txt"))
+    assert spark.read.json(target).count() == 10
+    assert gaps(topic.read(spark), frame(spark, [], "checkpoint_offsets")).isEmpty()
+    for folder in (landing.root, landing.output):
+        report = triage_leftovers(list_lines(spark, folder)).drop("file_path")
+        assert_same_rows(report, [("names", 2, 1, "salvage")])
+
+
+def test_erasure_rewrites_only_changed_files_and_is_final(spark, built_tables, lines, target):
+    requests = read_table(spark, built_tables.folder, "erasure_requests")
+    directory, erasure = user_directory(spark, built_tables.folder), Erasure(target)
+    erasure.run(requests, lines, directory)
+    keys = set(map(records.email_key, built_tables.erasure_requests)) - {None}
+    fates = records.grouped(
+        built_tables.landed_lines, lambda x: records.email_key(records.decode(x.line_text)) in keys
+    )
+    changed = {line.file_path for line in fates[True]}
+    assert_same_rows(erasure.remaining(lines), fates[False])
+    rewritten = [line for line in fates[False] if line.file_path in changed]
+    assert_same_rows(spark.read.parquet(f"{target}/lines"), rewritten)
+    assert spark.read.parquet(f"{target}/replaced_files").count() == len(changed) > 0
+
+    again = Erasure(f"{target}-2").run(requests, erasure.remaining(lines), directory)
+    assert again.where("email_key IS NOT NULL AND lines_before + directory_before > 0").isEmpty()
+
+
+def test_recovery_keeps_hopeless_bytes_and_a_rerun_adds_nothing(built_tables, messages, target):
+    for _ in range(2):
+        Recovery(target).run(messages)
+    stored = rows_of(Recovery(target).read(messages.sparkSession))
+    values = {message[:3]: message.msg_value for message in built_tables.topic_messages}
+    assert len(stored) == len(list(expected.recover_dead_letters(built_tables)))
+    assert all(row.msg_value == (None if row.user_no else values[row[:3]]) for row in stored)
+
+
+def test_rekeyed_topics_continue_their_offsets_and_can_be_landed(spark, messages, target):
+    targets = FolderTopic(target, "main")
+    for part in ("msg_offset % 2 = 0", "msg_offset % 2 != 0"):
+        rekey_by_email(messages.where(part), targets, partitions=3)
+    partitions = records.grouped(rows_of(targets.read_all(spark)), lambda message: message[:2])
+    assert {number for _, number in partitions} == {0, 1, 2}
+    for held in partitions.values():
+        assert sorted(message.msg_offset for message in held) == list(range(len(held)))
+    (report,) = Landing(f"{target}-landed").drain(targets.stream(spark))
+    assert report.row_count == messages.where("topic = 'main'").distinct().count()

@@ -1,14 +1,17 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from recordflow import storage
 from recordflow.schemas import INT, TEXT, struct_of
-from recordflow.sinks.commits import CommitFolder
+from recordflow.sinks.commits import CommitFolder, VersionedFolder
 from recordflow.sinks.files import write_table
 from recordflow.sinks.keyed_table import KeyedTable
-from recordflow.workspace import new_folder
+from recordflow.workspace import materialize, new_folder, release
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
 
@@ -55,6 +58,38 @@ def test_only_complete_writes_are_read_and_each_label_once(spark, tmp_path):
     assert_same_rows(folder.read(ROW, "parquet"), rows)
 
 
+def test_a_move_that_broke_off_is_finished(spark, tmp_path):
+    folder = CommitFolder(spark, str(tmp_path))
+    with mock.patch.object(storage, "move_folder"):
+        commit = folder.commit("a", lambda new: spark.range(0, 9, 1, 3).write.parquet(new.path))
+    Path(commit.path).mkdir()
+    shutil.copy(next(tmp_path.rglob("part-*")), commit.path)
+    assert folder.commit("a", lambda new: pytest.fail("written again")) is None
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [(n, "a") for n in range(9)])
+
+
+def test_versions_survive_torn_markers_and_lost_claims(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+
+    def count(new, last):
+        return last.note + 1 if last else 1
+
+    assert [folder.append(count, once=f"n{n}").note for n in range(12)] == list(range(1, 13))
+    (tmp_path / "_commits/.12.crc").unlink()
+    (tmp_path / "_commits/12").write_text('["')
+    assert folder.latest().note == 11 and folder.append(count, once="other").note == 12
+    assert folder.append(count, once="n11").note == 13 and folder.append(count, once="n3") is None
+
+
+def test_only_working_tables_are_released(spark, tmp_path):
+    own, given = materialize(spark.range(3), "own"), write_table(spark.range(3), f"{tmp_path}/t")
+    file = own.inputFiles()[0]
+    release(given, own.select("id"))
+    assert given.count() == own.count() == 3
+    release(own)
+    assert not storage.exists(spark, file)
+
+
 def test_upserts_insert_update_and_keep(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ROW, ["key"], newest_by=["time"])
     table.upsert(frame(spark, [("a", 5, "old"), ("b", 5, "kept"), (None, None, "old")], ROW), "one")
@@ -66,12 +101,24 @@ def test_upserts_insert_update_and_keep(spark, tmp_path):
     assert_same_rows(table.read(), [*expected, ("c", 0, None)])
 
 
-def test_small_upserts_leave_a_large_table_alone_until_they_pile_up(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ROW, ["key"], max_changes=3)
+def test_tiny_upserts_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ROW, ["key"])
     table.upsert(frame(spark, [(str(at), 0, str(at**3)) for at in range(5000)], ROW), "load")
-    for step in range(1, 5):
-        assert table.superseded() == []
-        table.upsert(frame(spark, [("0", step, "x")], ROW), f"step-{step}")
-    assert len(table.superseded()) == 4 and all(Path(path).exists() for path in table.superseded())
-    assert_same_rows(table.read().where("time > 0"), [("0", 4, "x")])
+    loaded = set(table.read().inputFiles())
+    for step in range(1, 201):
+        table.upsert(frame(spark, [(str(step % 150), step, "x")], ROW), f"step-{step}")
+    files = set(table.read().inputFiles())
+    assert loaded < files and len({file.rpartition("/")[0] for file in files}) < 20
+    assert table.superseded() and not any(f"{p}/" in f for p in table.superseded() for f in files)
+    changed = [(str(step % 150), step, "x") for step in range(51, 201)]
+    assert_same_rows(table.read().where("time > 0"), changed)
     assert table.read().count() == 5000
+
+
+def test_a_reader_of_some_partitions_opens_no_others(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ROW, ["key", "time"], partition_by="time")
+    for label, days in {"old": (1, 2, 3), "new": (2, 4)}.items():
+        table.upsert(frame(spark, [(k, day, label) for k in "ab" for day in days], ROW), label)
+    rows = table.read({2, 9}, among=frame(spark, [("a", 2, None)], ROW))
+    assert_same_rows(rows, [("a", 2, "new")])
+    assert all("/time=2/" in file for file in rows.inputFiles())

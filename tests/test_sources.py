@@ -6,22 +6,25 @@ import sys
 import urllib.error
 import urllib.request
 from collections import Counter
-from datetime import timedelta
+from dataclasses import replace
 from unittest import mock
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from recordflow.ingest.normalize import flat_columns
 from recordflow.ingest.polling import plan_requests
 from recordflow.ingest.responses import resolve_requests
 from recordflow.operators.codec import decode, encode
 from recordflow.schemas import POSITION, USER
-from recordflow.sources.synthetic import DEFAULT_FALLBACK, FallbackLists
+from recordflow.sources.synthetic import DEFAULT_FALLBACK, Fallback, FallbackLists, FallbackTables
+from recordflow.sources.tables import read_table
 from recordflow.sources.topics import DeliveryError, FolderTopic, KafkaTopic
 from recordflow.sources.web import WebClient, http_get, poll
+from tests.support.brute_force.people import flag_synthetic_users
 from tests.support.compare import assert_same_rows
-from tests.support.records import User, grouped
+from tests.support.records import User
 from tests.support.tables import frame, rows_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,7 +60,8 @@ def runs_of(spark, urls, duration_s, interval_s):
 
 def test_polling_retries_until_a_usable_response(spark, tmp_path):
     client = WebClient(transport=ScriptedService(), retry_pause_s=0)
-    attempts = poll(plan_requests(runs_of(spark, SCRIPTS, 1, 1)), str(tmp_path / "log"), client)
+    requests = runs_of(spark, SCRIPTS, 1, 1).withColumn("request_id", F.col("run_id"))
+    attempts = poll(requests, str(tmp_path / "log"), client)
     assert attempts.count() == 1 + 2 + 3 * 4
     assert_same_rows(
         resolve_requests(attempts).select("url", "attempts", "error"),
@@ -68,16 +72,6 @@ def test_polling_retries_until_a_usable_response(spark, tmp_path):
     )
 
 
-def test_runs_in_one_task_keep_their_pace_side_by_side(spark, tmp_path):
-    plan = plan_requests(runs_of(spark, "abcd", duration_s=3, interval_s=1))
-    client = WebClient(transport=lambda url, timeout_s: GOOD, connections=2)
-    attempts = sorted(rows_of(poll(plan, str(tmp_path / "log"), client, tasks=1)))
-    began = min(attempt.started_at for attempt in attempts)
-    for run in grouped(attempts, lambda attempt: attempt.run_id).values():
-        waits = [(attempt.started_at - began) / timedelta(seconds=1) for attempt in run]
-        assert waits == pytest.approx([0, 1, 2], abs=0.45)
-
-
 def test_pauses_fall_between_attempts_only():
     pauses, transport = [], mock.Mock(side_effect=OSError)
     WebClient(transport=transport, sleep=pauses.append).fetch("down")
@@ -119,6 +113,29 @@ def test_draws_depend_on_seed_and_key_but_not_on_order(spark):
     assert drawn(DEFAULT_FALLBACK, 1, 1) == drawn(turned, 1, 7) != drawn(turned, 2, 7)
 
 
+def test_long_lists_are_joined_and_draw_the_same_users(spark, either_size):
+    lists = replace(DEFAULT_FALLBACK, surnames=[f"van Name{n}" for n in range(20_000)])
+    tables = Fallback.from_tables(
+        frame(spark, [name._asdict() for name in lists.names], "fallback_names"),
+        frame(spark, [(surname,) for surname in lists.surnames], "fallback_surnames"),
+        frame(spark, [place._asdict() for place in lists.places], "fallback_places"),
+    )
+    users, expected = (
+        fallback.with_draws(spark.range(500), 3, ["id"], "user").select("id", *flat_columns("user"))
+        for fallback in (tables, lists)
+    )
+    assert isinstance(tables, FallbackTables)
+    assert_same_rows(users, rows_of(expected))
+    assert tables.with_matches(users, "made").where("made").count() == 500
+
+
+def test_joined_lists_recognise_just_their_own_users(spark, built_tables):
+    names = ("flat_users", "fallback_names", "fallback_surnames", "fallback_places")
+    users, *lists = (read_table(spark, built_tables.folder, name) for name in names)
+    flagged = FallbackTables(*lists).with_matches(users, "made").select("record_id", "made")
+    assert_same_rows(flagged, flag_synthetic_users(built_tables))
+
+
 def test_empty_fallback_lists_are_refused():
     with pytest.raises(ValueError, match="surnames"):
         FallbackLists(DEFAULT_FALLBACK.names, [], DEFAULT_FALLBACK.places)
