@@ -6,27 +6,29 @@ labelled synthetic users, and then weighs those pieces by logistic regression.
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.workspace import materialize, release
+from recordflow.functions.common import constant
+from recordflow.schemas import DOUBLE, INT, struct_of
+from recordflow.workspace import materialize, release, small_frame
+
+_WEIGHTS = struct_of(slot=INT, weight=DOUBLE)
 
 # Pieces are hashed into this many slots. That bounds the model, and no piece is left out of it.
 SLOTS = 2**24
 
-# Every user has this piece.
-_ANY = "any"
+# Every user has this further slot. Its weight is the intercept.
+_ANY = SLOTS
 
 
 @dataclass(frozen=True)
 class SyntheticDetector:
-    """What each piece that a synthetic user has shown adds to the log-odds of being synthetic."""
+    """What each slot that a synthetic user has shown adds to the log-odds of being synthetic."""
 
-    model: PipelineModel
+    weights: dict[int, float]
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> "SyntheticDetector":
@@ -36,37 +38,47 @@ class SyntheticDetector:
         passes run over a small table however many users there are.
         """
         label = F.col("is_synthetic").cast("double").alias("label")
+        examples = labelled.select(_slots().alias("slots"), label, F.lit(1.0).alias("weight"))
         # One light example of each kind keeps the fit defined when a kind is absent.
         prior = labelled.sparkSession.range(2, numPartitions=1).select(
-            _slots(F.array(F.lit(_ANY))), F.col("id").cast("double"), F.lit(0.01)
+            F.array(F.lit(_ANY)), F.col("id").cast("double"), F.lit(0.01)
         )
-        examples = labelled.select(_slots(_pieces()), label, F.lit(1.0).alias("weight"))
-        examples = examples.union(prior)
-        encoder = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=SLOTS)
+        examples = examples.union(prior).withColumn("slots", F.col("slots").cast("array<string>"))
+        encoder = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=SLOTS + 1)
         encoder = encoder.fit(examples.where(F.col("label") == 1))
         merged = encoder.transform(examples).groupBy("features", "label")
         merged = materialize(merged.agg(F.sum("weight").alias("weight")), "examples")
-        regression = LogisticRegression(weightCol="weight", maxIter=40, regParam=1e-6).fit(merged)
+        fitted = LogisticRegression(weightCol="weight", maxIter=40, regParam=1e-6).fit(merged)
         release(merged)
-        return cls(PipelineModel([encoder, regression]))
+        weights = dict(zip(map(int, encoder.vocabulary), fitted.coefficients.toArray().tolist()))
+        return cls({**weights, _ANY: weights[_ANY] + fitted.intercept})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SyntheticDetector":
-        return cls(PipelineModel.read().session(spark).load(path))
+        return cls(dict(spark.read.schema(_WEIGHTS).parquet(path).collect()))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().session(spark).save(path)
+        small_frame(spark, list(self.weights.items()), _WEIGHTS).coalesce(1).write.parquet(path)
 
     def score(self, users: DataFrame) -> DataFrame:
         """Add ``score``, the probability of being synthetic, and ``predicted``."""
-        judged = self.model.transform(users.select(F.struct("*").alias("user"), _slots(_pieces())))
-        scored = judged.select("user.*", vector_to_array("probability")[1].alias("score"))
+        # Spark searches a map entry by entry, so the weights are dealt into many small maps.
+        buckets = [{} for _ in range(len(self.weights) // 8 + 1)]
+        for slot, weight in self.weights.items():
+            buckets[slot % len(buckets)][slot] = weight
+        table = constant(buckets, "array<map<string, double>>")
+
+        def added(total: Column, slot: Column) -> Column:
+            return total + F.zeroifnull(table[slot % len(buckets)][slot.cast("string")])
+
+        log_odds = F.aggregate(_slots(), F.lit(0.0), added)
+        scored = users.withColumn("score", 1 / (1 + F.exp(-log_odds)))
         return scored.withColumn("predicted", F.col("score") >= 0.5)
 
 
-def _slots(pieces: Column) -> Column:
-    hashed = F.transform(pieces, lambda piece: F.pmod(F.xxhash64(piece), F.lit(SLOTS)))
-    return hashed.cast("array<string>").alias("slots")
+def _slots() -> Column:
+    hashed = F.transform(_pieces(), lambda piece: F.pmod(F.xxhash64(piece), SLOTS).cast("int"))
+    return F.array_append(hashed, _ANY)
 
 
 def _pieces() -> Column:
@@ -81,4 +93,4 @@ def _pieces() -> Column:
         **{name: F.col(name) for name in ("city", "nation", "zip", "latitude", "longitude")},
     }
     tagged = (F.concat(F.lit(f"{tag}="), part.cast("string")) for tag, part in parts.items())
-    return F.array_compact(F.array(F.lit(_ANY), *tagged))
+    return F.array_compact(F.array(*tagged))

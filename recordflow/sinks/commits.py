@@ -50,7 +50,7 @@ class CommitFolder:
         if not (marker or "").endswith("\n"):
             return None
         staged, note = json.loads(marker)
-        storage.move_folder(self.spark, storage.join(self.root, staged), path)
+        storage.move(self.spark, storage.join(self.root, staged), path)
         return Commit(label, path, note)
 
     def commit(self, label: str, write: Callable[[Commit], Any]) -> Commit | None:
@@ -68,7 +68,7 @@ class CommitFolder:
         """Commit a finished folder at or below a path from ``stage``, under a new label."""
         path, relative = self.path(label), staged.removeprefix(self.root.rstrip("/"))
         storage.write_note(self.spark, self._marker(label), json.dumps([relative, note]) + "\n")
-        storage.move_folder(self.spark, staged, path)
+        storage.move(self.spark, staged, path)
         return Commit(label, path, note)
 
     def read(

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -61,18 +62,23 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Move what is still in ``source`` to ``target``. A move that broke off can be repeated."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder without replacing anything. A move that broke off can be repeated."""
     (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
     if not file_system.exists(old):
         return
     if not file_system.exists(new):
-        # A reader may have finished the same move meanwhile.
-        if not file_system.rename(old, new) and not file_system.exists(new):
-            raise OSError(f"cannot move {source} to {target}")
+        cause = None
+        try:
+            file_system.rename(old, new)
+        except Py4JJavaError as error:
+            cause = error
+        # A failure does not matter if a reader has finished the same move meanwhile.
+        if file_system.exists(old):
+            raise OSError(f"cannot move {source} to {target}") from cause
     elif file_system.isDirectory(old):
         for name in matching(spark, source, "*"):
-            move_folder(spark, join(source, name), join(target, name))
+            move(spark, join(source, name), join(target, name))
 
 
 def matching(spark: SparkSession, root: str, pattern: str) -> Iterator[str]:

@@ -120,7 +120,7 @@ def test_a_crash_before_the_commit(spark, inbox, messages, root, replay_safe, co
 
 @pytest.mark.parametrize(
     "step, place",
-    [("write_note", "/_commits/"), ("move_folder", "/_staging/"), ("write_note", "/audit/")],
+    [("write_note", "/_commits/"), ("move", "/_staging/"), ("write_note", "/audit/")],
 )
 def test_any_crash_leaves_one_copy_for_any_reader(spark, inbox, messages, root, step, place):
     landing = Landing(root, replay_safe=True)

@@ -60,7 +60,7 @@ def test_only_complete_writes_are_read_and_each_label_once(spark, tmp_path):
 
 def test_a_move_that_broke_off_is_finished(spark, tmp_path):
     folder = CommitFolder(spark, str(tmp_path))
-    with mock.patch.object(storage, "move_folder"):
+    with mock.patch.object(storage, "move"):
         commit = folder.commit("a", lambda new: spark.range(0, 9, 1, 3).write.parquet(new.path))
     Path(commit.path).mkdir()
     shutil.copy(next(tmp_path.rglob("part-*")), commit.path)
