@@ -11,7 +11,6 @@ few pairs that occur anywhere in the benchmark.
 The benchmark is indexed and broadcast in shards of bounded size. Documents are never shuffled.
 """
 
-import functools
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -60,7 +59,7 @@ def find_leaks(
     benchmark: DataFrame,
     tolerance: Tolerance = Tolerance(),
     text: str = "text",
-    shard_bytes: int = 2**21,
+    shard_bytes: int = 2**23,
 ) -> DataFrame:
     """Add or replace ``contaminated`` and ``leaks``, given a benchmark of ``(item_id, text)``.
 

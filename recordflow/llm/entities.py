@@ -52,7 +52,7 @@ KINDS = (
         "secret",
         r"""(?i:pass(?:word|wd|wort)|pwd|secret|token|(?:api|access|secret)[_-]?key)"""
         r"""["']?(?: ?= ?|: ?(?=["']|[^\s\d]{0,64}+\d))["']?""",
-        r"""[^\s"',;]{5,}[\p{L}\d=]""",
+        r"""[^\s"',;]{5,}[\p{L}\d]={0,2}""",
     ),
     Kind(
         "email",

@@ -33,6 +33,7 @@ class Rule:
     bad: str
 
 
+# The constant terms keep one phone number or key from condemning a very short text.
 RULES = (
     Rule("length", "n_words >= 50", "n_words < 10"),
     Rule(
@@ -41,10 +42,10 @@ RULES = (
         "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words",
     ),
     Rule("symbols", "n_symbols < 0.02 * n_words", "n_symbols > 0.1 * n_words"),
-    Rule("marks", "n_marks < 0.05 * n_words", "n_marks > 0.25 * n_words"),
+    Rule("marks", "n_marks < 0.05 * n_words", "n_marks > 0.25 * n_words + 2"),
     Rule("mark_runs", "n_mark_runs < 0.02 * n_words", "n_mark_runs > 0.15 * n_words"),
-    Rule("letters", "n_letterless < 0.1 * n_words", "n_letterless > 0.25 * n_words"),
-    Rule("capitals", "n_capitals < 0.1 * word_chars", "n_capitals > 0.3 * word_chars"),
+    Rule("letters", "n_letterless < 0.1 * n_words", "n_letterless > 0.25 * n_words + 4"),
+    Rule("capitals", "n_capitals < 0.1 * word_chars", "n_capitals > 0.3 * word_chars + 10"),
     Rule("repeats", "n_repeat_words < 0.05 * n_words", "n_repeat_words > 0.2 * n_words"),
     Rule("vocabulary", "n_distinct > 4 * sqrt(n_words)", "n_distinct < 2 * sqrt(n_words) - 1"),
     Rule("lines", "n_lines >= 3 AND n_dup_lines < 0.1 * n_lines", "n_dup_lines > 0.4 * n_lines"),

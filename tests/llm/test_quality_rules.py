@@ -54,6 +54,7 @@ def test_accuracies_are_recovered_without_labels(spark):
 @pytest.mark.parametrize("n_junk", [0, 1, 30])
 def test_one_failed_rule_does_not_reject_but_junk_goes(spark, n_junk):
     clean = [prose(n, 30 + n) for n in range(150)] + [prose(n, 80)[:-1] for n in range(15)]
+    clean.append("Please call the made-up number +1 (255) 555-0113 or 555-0114 before noon.")
     # Made-up junk: shouting, symbol noise and menus.
     junk = [
         spoilt
