@@ -11,7 +11,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.common import constant
+from recordflow.functions.common import constant, once
 from recordflow.schemas import DOUBLE, INT, struct_of
 from recordflow.workspace import materialize, release, small_frame
 
@@ -72,7 +72,7 @@ class SyntheticDetector:
             return total + F.zeroifnull(table[slot % len(buckets)][slot.cast("string")])
 
         log_odds = F.aggregate(_slots(), F.lit(0.0), added)
-        scored = users.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        scored = users.withColumn("score", once(1 / (1 + F.exp(-log_odds))))
         return scored.withColumn("predicted", F.col("score") >= 0.5)
 
 
