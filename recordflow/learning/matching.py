@@ -25,7 +25,7 @@ from recordflow.operators.components import with_component_totals
 from recordflow.operators.lookup import lookup
 from recordflow.operators.skew import settled
 from recordflow.operators.spelling import near_spellings
-from recordflow.workspace import materialize, release
+from recordflow.workspace import materialize, materialize_step, release
 
 _FIELDS = ("given", "family", "email", "home")
 
@@ -76,7 +76,9 @@ def link_records(users: DataFrame, threshold: float = 0.9) -> Linkage:
     population = max(profiles.count(), 1)
     training = _compare(_training_pairs(profiles), profiles, population)
     priors, chances = _fit(_tallies(training), population)
-    further = _promising_pairs(profiles, population, priors, chances, threshold)
+    further = materialize_step(
+        lambda: _promising_pairs(profiles, population, priors, chances, threshold), "promising"
+    )
     further = _compare(further.join(training, ["a", "b"], "left_anti"), profiles, population)
     pairs = training.union(further).withColumn("score", _score(priors, chances))
     best = (

@@ -4,6 +4,8 @@ import functools
 import tempfile
 import uuid
 import weakref
+from collections.abc import Callable
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 # The folder of each table that ``materialize`` has made in this process.
 _OWN_TABLES: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_STEP_TABLES: ContextVar[list[DataFrame]] = ContextVar("tables of the running step")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -41,6 +44,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
     table = spark.read.schema(rows.schema).parquet(path)
     _OWN_TABLES[table] = path
+    _STEP_TABLES.get([]).append(table)
+    return table
+
+
+def materialize_step(step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``step`` returns, and release the tables that it made on the way."""
+    made: list[DataFrame] = []
+    outer = _STEP_TABLES.set(made)
+    try:
+        rows = step()
+    finally:
+        _STEP_TABLES.reset(outer)
+    table = materialize(rows, label)
+    release(*made)
     return table
 
 

@@ -11,7 +11,7 @@ from recordflow.schemas import INT, TEXT, struct_of
 from recordflow.sinks.commits import CommitFolder, VersionedFolder
 from recordflow.sinks.files import write_table
 from recordflow.sinks.keyed_table import KeyedTable
-from recordflow.workspace import materialize, new_folder, release
+from recordflow.workspace import materialize, materialize_step, new_folder, release
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
 
@@ -90,6 +90,18 @@ def test_only_working_tables_are_released(spark, tmp_path):
     assert not storage.exists(spark, file)
 
 
+def test_a_step_releases_its_own_tables_but_not_its_input(spark):
+    given, files = materialize(spark.range(3), "given"), []
+
+    def step():
+        doubled = materialize(given.union(given), "doubled")
+        files.extend(doubled.inputFiles())
+        return doubled
+
+    assert materialize_step(step, "result").count() == 2 * given.count()
+    assert files and not any(storage.exists(spark, file) for file in files)
+
+
 def test_upserts_insert_update_and_keep(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ROW, ["key"], newest_by=["time"])
     table.upsert(frame(spark, [("a", 5, "old"), ("b", 5, "kept"), (None, None, "old")], ROW), "one")
