@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of ta
 all that the stage before it kept. All but the last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from recordflow.llm.packing import pack_by_retrieval
 from recordflow.llm.quality_rules import drop_low_quality
 from recordflow.llm.queries import read, surrogate_secret
 from recordflow.llm.surrogates import replace_entities
-from recordflow.workspace import materialize, release
+from recordflow.workspace import materialize_step, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared folder."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder, and replaces the working tables before it.
+    """
     docs, written = read(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_step(partial(stage, spark, docs, sf_dir), name)
         release(*written)
         written = [docs]
     return docs
