@@ -13,8 +13,7 @@ FEATURES = (
     "next_words",
     "next_link_density",
     "is_heading",
-    "in_furniture",
-    "article_side",
+    "marked_as",
     "container_share",
 )
 
@@ -66,12 +65,13 @@ _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """An open element and what it inherits. ``article`` is 2 in an article and 1 in a main area."""
+    """An open element, with its nearest container and furniture and its outermost article."""
 
     name: str
     container: "_Element | None"
     furniture: "_Element | None"
-    article: int
+    article: "_Element | None"
+    in_main: bool
     linked: bool
     unread: bool
     plain_words: int = 0
@@ -82,7 +82,7 @@ class _Element:
 def text_blocks(page: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """The visible blocks in page order, with references decoded, and each one's ``FEATURES``.
 
-    ``article_side`` is 1 inside and -1 outside the marked article, and 0 if none is marked.
+    ``marked_as`` is 1 in the article, -1 outside it or in furniture, and 0 if no markup tells.
     ``container_share`` is the share of the page's unlinked words that lie in the same container.
     """
     texts, counts, densities, holders = [], [], [], []
@@ -94,12 +94,10 @@ def text_blocks(page: str) -> tuple[list[str], list[tuple[float, ...]]]:
             holders.append(holder)
 
     in_furniture = _in_furniture(holders, counts)
-    plain_words = article = 0
-    for holder, count, density, is_furniture in zip(holders, counts, densities, in_furniture):
-        if not is_furniture:
-            holder.container.plain_words += count * (1 - density)
-            plain_words += count * (1 - density)
-            article = max(article, holder.article)
+    plain = [0 if out else n - n * links for n, links, out in zip(counts, densities, in_furniture)]
+    for holder, count in zip(holders, plain):
+        holder.container.plain_words += count
+    plain_words = sum(plain)
     features = zip(
         counts,
         densities,
@@ -108,13 +106,30 @@ def text_blocks(page: str) -> tuple[list[str], list[tuple[float, ...]]]:
         [*counts[1:], 0],
         [*densities[1:], 0],
         [holder.name in _HEADINGS for holder in holders],
-        in_furniture,
-        [article and (1 if holder.article == article else -1) for holder in holders],
+        [-1 if out else side for out, side in zip(in_furniture, _article_sides(holders, plain))],
         [holder.container.plain_words / max(plain_words, 1) for holder in holders],
     )
     return texts, list(features)
 
 
+def _article_sides(holders: list[_Element], plain_words: list[float]) -> list[int]:
+    """Of several articles, such as teasers, only the longest and the one with the title count.
+
+    The main area counts instead if there is no article, or if the title lies there outside of one.
+    """
+    worded = [(holder, count) for holder, count in zip(holders, plain_words) if count]
+    title = next((h for h, _ in worded if h.name == "h1" and (h.article or h.in_main)), None)
+    lengths = Counter()
+    for holder, count in worded:
+        if holder.article:
+            lengths[holder.article] += count
+    if not lengths and not any(holder.in_main for holder, _ in worded):
+        return [0] * len(holders)
+    chosen = {max(lengths, key=lengths.get, default=None), title and title.article} - {None}
+    whole_main = not lengths or title is not None and not title.article
+    return [1 if h.article in chosen or whole_main and h.in_main else -1 for h in holders]
+
+
 def _in_furniture(holders: list[_Element], counts: list[int]) -> list[bool]:
     """Which blocks are furniture. What holds the title and most of the words is a wrapper."""
     for holder, count in zip(holders, counts):
@@ -128,7 +143,7 @@ def _in_furniture(holders: list[_Element], counts: list[int]) -> list[bool]:
 
 def _scan(page: str):
     """Each block's pieces of text, those of them inside links, and the element that holds it."""
-    top = _Element("", None, None, 0, False, False)
+    top = _Element("", None, None, None, False, False, False)
     top.container = holder = top
     stack, open_counts, pieces, linked = [], Counter(), [], []
     parts = _MARKUP.split(page)
@@ -181,22 +196,26 @@ def _ended_by(name: str, holder: str) -> str | None:
 def _opened(name: str, attributes: str, parent: _Element) -> _Element:
     unread = parent.unread or name in _UNREAD_ELEMENTS
     linked = parent.linked or name == "a"
-    element = _Element(name, parent.container, parent.furniture, parent.article, linked, unread)
+    inherited = parent.container, parent.furniture, parent.article, parent.in_main
+    element = _Element(name, *inherited, linked, unread)
     hints = set()
     if attributes and name not in ("a", "body", "html"):
         given = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
         element.unread |= "hidden" in given or bool(_NOT_DISPLAYED.search(given.get("style", "")))
+        if name in _HEADINGS:
+            # A heading's id repeats its words, as an anchor.
+            given.pop("id", None)
         labels = " ".join(given.get(key, "") for key in ("class", "id", "role", "itemprop"))
         hints = {word.lower() for word in _HINT_WORD.findall(_DESCRIPTIVE_CLASS.sub("", labels))}
     if name in _CONTAINERS:
         element.container = element
         hints.add(name)
         if hints & _ARTICLE_HINTS:
-            element.article = 2
+            element.article = parent.article or element
         elif hints & _MAIN_HINTS:
-            element.article = max(parent.article, 1)
+            element.in_main = True
     if hints:
-        if element.article == 2:
+        if element.article:
             # An article's own header holds its title.
             hints.discard("header")
         if name == "main":

@@ -22,7 +22,7 @@ from recordflow.llm.trees import Forest, fit_tree
 
 BLOCK_SEPARATOR = "\n\n"
 
-_DEPTH, _MIN_LEAF_BLOCKS = 10, 2
+_DEPTH, _MIN_LEAF_BLOCKS = 12, 4
 
 
 def extract_main_text(

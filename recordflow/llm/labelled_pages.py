@@ -1,12 +1,14 @@
 """A small table of pages with their main text, from which the default block classifier learns.
 
 The classifier never sees words, only their numbers and places. So the pages are common layouts
-filled with placeholder words, in three styles: semantic elements, named divs, and anonymous divs.
+filled with placeholder words, in four styles: semantic elements, named divs, anonymous divs, and
+flat pages, on which only the word counts and link densities around a block tell what it is.
 """
 
 import random
 
-_PAGES = 600
+_PAGES = 1000
+_STYLES = ("semantic", "named", "anonymous", "flat")
 
 # Each part of a page: its semantic element, and the class that it has where divs are used instead.
 _MARKS = {
@@ -20,13 +22,14 @@ _MARKS = {
     "sidebar": ("aside", "sidebar"),
     "signup": ("form", "newsletter"),
     "footer": ("footer", "footer"),
+    "stray": ("div", "box"),
 }
 
 
 def labelled_pages(count: int = _PAGES, seed: int = 0) -> list[tuple[str, str]]:
     """Rows of ``(html, text)``."""
     chance = random.Random(seed)
-    return [_Layout(chance, ("semantic", "named", "anonymous")[n % 3]).page() for n in range(count)]
+    return [_Layout(chance, _STYLES[n % len(_STYLES)]).page() for n in range(count)]
 
 
 class _Layout:
@@ -39,17 +42,17 @@ class _Layout:
             self._part("menu", self._links(1, 2), 0.9),
             self._part("notice", f"{self._other(6, 30)} <a>{self._other(1, 3)}</a>", 0.3),
             self._part("advert", self._other(2, 20), 0.5),
-            self._sometimes(f"<div>{self._other(2, 30)}</div>", 0.2),
+            self._part("stray", self._other(2, 30), 0.2),
         ]
         remarks = (
-            f"<div><p><a>{self._other(1, 2)}</a></p><p>{self._other(3, 50)}</p></div>"
+            self._part("stray", f"<p><a>{self._other(1, 2)}</a></p><p>{self._other(3, 50)}</p>", 1)
             for _ in range(self._chance.randint(1, 4))
         )
         after = [
             self._part("comments", f"<h3>{self._other(1, 2)}</h3>{''.join(remarks)}", 0.4),
             self._part("sidebar", f"<p>{self._other(2, 40)}</p>{self._links(2, 9)}", 0.5),
             self._part("signup", f"<p>{self._other(3, 15)}</p>", 0.2),
-            self._sometimes(f"<div>{self._other(2, 60)}</div>", 0.2),
+            self._part("stray", self._other(2, 60), 0.2),
             self._part("footer", self._other(3, 30) + self._sometimes(self._links(1, 2), 0.5), 0.9),
         ]
         article = self._part("article", self._article(), 1)
@@ -57,26 +60,30 @@ class _Layout:
 
     def _article(self) -> str:
         # Without any marks, an article can only be told by having more text than the rest.
-        least = 40 if self._style == "anonymous" else 1
-        blocks = [f"<h1>{self._main(1, 14)}</h1>", f"<p>{self._main(least, 200)}</p>"]
-        for kind in self._chance.choices("pppppphlasi", k=self._chance.choice([0, 1, 3, 6, 12])):
+        is_marked = self._style in ("semantic", "named")
+        blocks = [f"<h1>{self._main(1, 14)}</h1>"] if self._chance.random() < 0.8 else []
+        blocks.append(f"<p>{self._main(1 if is_marked else 40, 200)}</p>")
+        for kind in self._chance.choices("pppppphlasri", k=self._chance.choice([0, 1, 3, 6, 12])):
+            linked = self._chance.choice([0, 0, 0, 1, 3])
             if kind == "p":
-                blocks.append(f"<p>{self._main(1, 200, self._chance.choice([0, 0, 0, 1, 3]))}</p>")
+                blocks.append(f"<p>{self._main(1, 200, linked)}</p>")
             elif kind == "h":
-                blocks.append(f"<h2>{self._main(1, 8)}</h2>")
-            elif kind == "l":
-                blocks.append(f"<ul><li>{self._main(1, 15)}<li>{self._main(1, 15)}</ul>")
-            elif kind == "a":
+                blocks.append(f"<h2>{self._main(1, 8)}</h2><p>{self._main(1, 200)}</p>")
+            elif kind == "a" and self._style != "flat":
                 blocks.append(self._part("advert", self._other(2, 20), 1))
             elif kind == "s":
                 blocks.append(self._part("sharing", self._links(1, 2), 1))
-            elif self._style != "anonymous":
+            elif kind == "r":
+                blocks.append(self._links(2, 9))
+            elif kind == "l" and self._style != "flat":
+                blocks.append(f"<ul><li>{self._main(1, 15)}<li>{self._main(1, 15)}</ul>")
+            elif kind == "i" and is_marked:
                 blocks.append(f"<div><p>{self._main(1, 100)}</p></div>")
         return "".join(blocks)
 
     def _part(self, name: str, inner: str, likelihood: float) -> str:
         element, label = _MARKS[name]
-        start = {"semantic": element, "named": f'div class="{label}"'}.get(self._style, "div")
+        start = dict(zip(_STYLES, (element, f'div class="{label}"', "div", "p")))[self._style]
         return self._sometimes(f"<{start}>{inner}</{start.split()[0]}>", likelihood)
 
     def _sometimes(self, markup: str, likelihood: float) -> str:
@@ -92,7 +99,8 @@ class _Layout:
         return f"<a>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}"
 
     def _other(self, least: int, most: int) -> str:
-        return " ".join(["other"] * self._length(least, most))
+        longest = min(most, 16) if self._style == "flat" else most
+        return " ".join(["other"] * self._length(least, longest))
 
     def _length(self, least: int, most: int) -> int:
         return round(least * (most / least) ** self._chance.random())

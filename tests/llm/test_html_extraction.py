@@ -33,6 +33,8 @@ PAGES = {
         <div id="footer">Imprint</div>""": ARTICLE,
     f"<div>{MENU}</div><div>{BODY}</div><div>Copyright of somebody</div>": ARTICLE,
     f"<form id=page><nav>{MENU}</nav><div>{BODY}</div></form>": ARTICLE,
+    f"<article>{BODY}</article><article><h3><a>Next</a></h3><p>{SECOND}</p></article>": ARTICLE,
+    f"<main><h1 id=search-tips>Tips</h1><div class=entry><p>{FIRST}</main>": f"Tips\n\n{FIRST}",
     f"<article><header><h1>A title</h1></header><p>{FIRST}": f"A title\n\n{FIRST}",
     """<article><p> caf&eacute; &amp;amp; <b>bo</b>ld&#33;<br>1 < 2\n\t&#x1F642; <!-- <p>no</p> -->
         <script>let a = "</p>no";</script><style>p {}</style><span hidden>no</span>
@@ -72,8 +74,18 @@ def test_blocks_carry_the_counts_of_their_neighbours():
 
 
 def test_held_out_layouts_are_mostly_extracted_exactly(spark):
-    pages = frame(spark, labelled_pages(600, seed=1), "html string, truth string")
-    assert np.mean([row.text == row.truth for row in rows_of(extract_main_text(pages))]) > 0.9
+    nested = [page for n, page in enumerate(labelled_pages(800, seed=1)) if n % 4 != 3]
+    found = rows_of(extract_main_text(frame(spark, nested, "html string, truth string")))
+    assert np.mean([row.text == row.truth for row in found]) > 0.9
+
+
+def test_flat_pages_are_judged_by_words_and_links_alone(spark):
+    flat = frame(spark, labelled_pages(800, seed=1)[3::4], "html string, truth string")
+    found = rows_of(extract_main_text(flat))
+    kept = " ".join(row.text for row in found).split()
+    assert not any(re.search("<(div|article|nav)", row.html) for row in found)
+    assert kept.count("content") > 0.97 * sum(len(row.truth.split()) for row in found)
+    assert kept.count("other") < 0.1 * sum(row.html.count("other") for row in found)
 
 
 def test_a_tree_follows_the_labels_that_it_is_given(spark):

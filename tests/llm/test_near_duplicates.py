@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.llm import queries, ragged
+from recordflow.llm.equivalent_sql import DUPLICATE_GROUPS
 from recordflow.llm.linking import linked_components
 from recordflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from recordflow.llm.odd_sketches import Sketcher
-from recordflow.llm.reference_sql import DUPLICATE_GROUPS
 from tests.llm.corpus import DOCS, ODD_TEXTS, data_dir, documents, prose, reworded, words_of
 from tests.support.compare import assert_same_rows
 from tests.support.fixtures import settings

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.llm import queries
+from recordflow.llm.equivalent_sql import QUALITY_COUNTS
 from recordflow.llm.quality_rules import drop_low_quality, fit_label_model, judge_quality
-from recordflow.llm.reference_sql import QUALITY_COUNTS
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, data_dir, documents, prose, table
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame, rows_of
