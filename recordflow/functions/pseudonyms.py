@@ -8,8 +8,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.users import printed
-from recordflow.schemas import BINARY, struct_of
-from recordflow.workspace import small_frame
 
 # The SHA-256 block length and the two padding bytes of HMAC (RFC 2104).
 _BLOCK_BYTES = 64
@@ -52,8 +50,8 @@ def hmac_sha256(spark: SparkSession, secret: str) -> Callable[[Column], Column]:
     if len(key) > _BLOCK_BYTES:
         key = hashlib.sha256(key).digest()
     key = key.ljust(_BLOCK_BYTES, b"\0")
-    padded = tuple(bytes(byte ^ pad for byte in key) for pad in (_INNER_PAD, _OUTER_PAD))
-    keys = small_frame(spark, [padded], struct_of(inner_key=BINARY, outer_key=BINARY))
+    padded = [bytes(byte ^ pad for byte in key) for pad in (_INNER_PAD, _OUTER_PAD)]
+    keys = spark.sql("SELECT * FROM VALUES (?, ?) AS keys(inner_key, outer_key)", args=padded)
     inner_key, outer_key = (keys.select(name).scalar() for name in keys.columns)
 
     def token(text: Column) -> Column:
