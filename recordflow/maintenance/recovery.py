@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.common import let
-from recordflow.functions.json_text import last_member, members, parse_faultless
+from recordflow.functions.json_text import FAULT, parse_checked
 from recordflow.functions.users import is_empty_user
 from recordflow.operators.codec import decode
 from recordflow.schemas import INT, MESSAGE, POSITION, TEXT, USER, joined, only, struct_of
@@ -67,7 +67,7 @@ def repair(messages: DataFrame) -> DataFrame:
 
 
 def _is_object(text: Column) -> Column:
-    return text.rlike(r"\A\s*\{") & parse_faultless(text, only(USER, "name")).isNotNull()
+    return text.rlike(r"\A\s*\{") & parse_checked(text, only(USER, "name"))[FAULT].isNull()
 
 
 def _objects_in(array: Column) -> Column:
@@ -98,12 +98,12 @@ def _user(text: Column) -> Column:
         respelled = F.regexp_replace(respelled, key, f"$1{name}$1")
     numbers = F.from_json(respelled, only(USER, *_COORDINATES))
 
-    def lowered(entry: Column) -> Column:
-        return entry.withField("key", F.lower(entry["key"]))
+    def fields(members: Column) -> Column:
+        def last(name: str) -> Column:
+            matches = F.filter(members, lambda member: F.lower(member["key"]) == name)
+            return F.try_element_at(matches, F.lit(-1))["value"]
 
-    def fields(entries: Column) -> Column:
-        texts = {name: last_member(entries, name)["value"] for name in USER.names}
-        values = texts | {name: numbers[name] for name in _COORDINATES}
+        values = {n: numbers[n] if n in _COORDINATES else last(n) for n in USER.names}
         return F.struct(*(value.alias(name) for name, value in values.items()))
 
-    return let(F.transform(members(text), lowered), fields)
+    return let(F.map_entries(F.from_json(text, "map<string, string>")), fields)
