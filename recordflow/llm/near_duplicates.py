@@ -51,7 +51,8 @@ def drop_near_duplicates(
 
 def _identity(text_hash: Column) -> Column:
     """What finds a row again, even if its id is null or shared."""
-    return F.struct("doc_id", text_hash.alias("text_hash")).alias("identity")
+    # With one exact type on both sides, a join's partitioning also serves the grouping after it.
+    return F.struct("doc_id", text_hash).cast("struct<id: long, hash: long>").alias("identity")
 
 
 def _grouped(docs: DataFrame, sketcher: Sketcher, block_docs: int) -> DataFrame:
