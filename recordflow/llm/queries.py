@@ -1,5 +1,7 @@
 """Each operator with production settings over a folder of tables: ``(spark, data_dir)`` to rows."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from recordflow.llm.unigrams import fit_unigrams
 from recordflow.sources.tables import table_path
 from recordflow.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # Spark hides the value of a setting with "secret" in its name. Set it for any real corpus.
 SECRET_SETTING = "spark.recordflow.surrogates.secret"
 EXAMPLE_SECRET = "example-secret"
@@ -29,7 +33,10 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def surrogate_secret(spark: SparkSession) -> str:
-    return spark.conf.get(SECRET_SETTING, EXAMPLE_SECRET)
+    if secret := spark.conf.get(SECRET_SETTING, None):
+        return secret
+    log.warning("%s is not set, so anyone can work out the surrogates", SECRET_SETTING)
+    return EXAMPLE_SECRET
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
