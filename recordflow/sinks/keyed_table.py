@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow import storage
+from recordflow.functions.common import all_of
 from recordflow.operators.lookup import lookup
 from recordflow.schemas import LONG, joined, struct_of
 from recordflow.sinks.commits import Commit, VersionedFolder
@@ -68,7 +69,8 @@ class KeyedTable:
         layers = _layers(self._folder.latest())
         stored = self._stored(layers, partitions)
         if among is not None:
-            stored = stored.join(among, list(self.keys), "left_semi")
+            is_wanted = all_of(stored[key].eqNullSafe(among[key]) for key in self.keys)
+            stored = stored.join(among, is_wanted, "left_semi")
         return (self._merged(stored) if len(layers) > 1 else stored).select(*self.schema.names)
 
     def superseded(self) -> list[str]:

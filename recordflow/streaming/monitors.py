@@ -12,9 +12,8 @@ from recordflow.functions.pseudonyms import postcode_pseudonym
 from recordflow.functions.times import MICROS_PER_SECOND, MINUTE
 from recordflow.functions.users import is_empty_user
 from recordflow.operators.codec import decode
-from recordflow.operators.lookup import lookup
 from recordflow.schemas import USER, WRITE, only
-from recordflow.streaming.runner import LiveTable
+from recordflow.streaming.runner import LiveTable, RunningTotals
 from recordflow.workspace import materialize
 
 _TOPIC_WINDOW = ("topic", "window_start")
@@ -103,22 +102,30 @@ def producer_sessions(
     return LiveTable(slots, _TOPIC_WINDOW, root, sessions)
 
 
-def area_totals(messages: DataFrame, areas: DataFrame, root: str) -> LiveTable:
+def area_totals(messages: DataFrame, areas: DataFrame, root: str) -> RunningTotals:
     """Running deliveries per postal area, matched by nation and postcode pseudonym.
 
     Where areas share both, the smallest id takes the rows. Unmatched rows are totalled under null.
+    A batch is counted by postcode before it meets the directory, so that join has no hot key.
     """
     directory = areas.groupBy(
         F.col("country").alias("nation"), postcode_pseudonym(F.col("postcode")).alias("zip")
     ).agg(F.min(F.struct("area_id", "country", "city")).alias("area"))
     directory = materialize(directory.select("nation", "zip", "area.*"), "areas")
-    users = decode(messages, only(USER, "nation", "zip"), keep=["msg_offset", "msg_time"])
-    totals = (
-        lookup(users, directory, ["nation", "zip"])
-        .groupBy("area_id", "country", "city")
-        .agg(F.count("*").alias("deliveries"), F.max("msg_time").alias("last_at"))
+    area = ["area_id", "country", "city"]
+
+    def per_area(users: DataFrame) -> DataFrame:
+        return (
+            users.groupBy("nation", "zip")
+            .agg(F.count("*").alias("deliveries"), F.max("msg_time").alias("last_at"))
+            .join(directory, ["nation", "zip"], "left")
+            .select(*area, "deliveries", "last_at")
+        )
+
+    users = decode(messages, only(USER, "nation", "zip"), keep=["msg_time"])
+    return RunningTotals(
+        users, per_area, area, root, deliveries=F.sum("deliveries"), last_at=F.max("last_at")
     )
-    return LiveTable(totals, ["area_id", "country", "city"], root)
 
 
 def write_progress(

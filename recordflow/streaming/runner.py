@@ -7,12 +7,12 @@ stays up and looks for new input at that interval.
 import contextlib
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from recordflow import storage
 from recordflow.sinks.keyed_table import KeyedTable
-from recordflow.workspace import is_single_machine
+from recordflow.workspace import is_single_machine, materialize, release, small_frame
 
 # Jobs that accept arbitrarily late rows keep their state for good, so it must not live on the heap.
 _DISK_STATE = {
@@ -138,3 +138,47 @@ class LiveTable:
     def _upsert(self, changes: DataFrame, batch_id: int) -> None:
         if not self.table.upsert(changes, batch_label(changes, batch_id)):
             discard(changes)
+
+
+class RunningTotals:
+    """Totals that are kept in a table alone, without streaming state.
+
+    ``summarise`` reduces a batch to partial totals. It is batch code, so it may aggregate before it
+    joins, which a stream cannot. ``combine`` names the aggregates that merge partial totals by
+    ``keys``. The table and the checkpoint lie together in ``root``; a replayed batch counts once.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        summarise: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        root: str,
+        **combine: Column,
+    ) -> None:
+        spark = rows.sparkSession
+        self._rows, self._summarise, self._keys = rows, summarise, keys
+        self._combine = [total.alias(name) for name, total in combine.items()]
+        schema = self._combined(summarise(small_frame(spark, [], rows.schema))).schema
+        self.table = KeyedTable(spark, storage.join(root, "table"), schema, keys)
+        self.checkpoint = storage.join(root, "checkpoint")
+
+    def start(self, poll_seconds: float | None = None) -> StreamingQuery:
+        return start(self._rows.writeStream.foreachBatch(self._add), self.checkpoint, poll_seconds)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def refresh(self) -> DataFrame:
+        """Work off the backlog and return the totals."""
+        self.start().awaitTermination()
+        return self.read()
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        added = materialize(self._combined(self._summarise(batch)), "batch-totals")
+        earlier = self.table.read(among=added.select(*self._keys))
+        self.table.upsert(self._combined(added.unionByName(earlier)), batch_label(batch, batch_id))
+        release(added)
+
+    def _combined(self, partial: DataFrame) -> DataFrame:
+        return partial.groupBy(*self._keys).agg(*self._combine)

@@ -5,6 +5,7 @@ from collections import Counter, namedtuple
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from recordflow.operators.codec import decode
 from recordflow.sources.tables import read_table
@@ -61,6 +62,22 @@ def test_area_totals(spark, built_tables, follow, root):
     assert_same_rows(totals, expected.stream_area_totals(built_tables))
 
 
+def test_area_totals_do_not_copy_a_large_directory(
+    spark, as_if_large, built_tables, follow, root, monkeypatch
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    test_area_totals(spark, built_tables, follow, root)
+    matched = [plan for plan in plans if "Join LeftOuter" in plan]
+    assert matched and not any("_salt" in plan for plan in matched)
+    assert all("Aggregate [nation" in plan.partition("Join LeftOuter")[2] for plan in matched)
+
+
 def test_late_readable_messages_withdraw_an_alert(spark, built_tables, tmp_path, root):
     inbox = Inbox(spark, tmp_path / "inbox", "topic_messages")
     message = built_tables.topic_messages[0]
