@@ -55,9 +55,9 @@ def replace_entities(
     the same surrogate, the lesser keeps it. An empty table stays empty. Only the documents that
     hold an entity are shuffled.
     """
-    rows = docs.select(packed_row(docs, None))
-    own_text = F.col("row")[text]
-    has_entity = F.coalesce(own_text.rlike(MENTION), F.lit(False))
+    own_text, has_entity = F.col("row")[text], F.col("has_entity")
+    searched = once(F.coalesce(own_text.rlike(MENTION), F.lit(False)))
+    rows = docs.select(packed_row(docs, None)).withColumn("has_entity", searched)
     found = (
         rows.where(has_entity)
         .select("row", once(mention_pattern(own_text)).alias("pattern"))
@@ -85,7 +85,7 @@ def replace_entities(
     changed = found.join(replacements, "row_no").select(
         F.col("row").withField(f"`{text}`", F.array_join(pieces, "")), F.size("dressed")
     )
-    together = rows.where(~has_entity).withColumn("replaced", F.lit(0)).union(changed)
+    together = rows.where(~has_entity).select("row", F.lit(0).alias("replaced")).union(changed)
     return unpacked(together, **({count: F.col("replaced")} if count else {}))
 
 

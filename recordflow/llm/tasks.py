@@ -15,6 +15,24 @@ from recordflow.llm import ragged
 # Working memory is some twenty times the text in hand, so this keeps a worker near 200 MB.
 CHUNK_BYTES = 8 * 2**20
 
+# Less stored text than this is not worth a task of its own.
+_MIN_TASK_BYTES = 2**20
+
+
+def over_all_cores(table: DataFrame) -> DataFrame:
+    """A table of files, dealt out anew if reading it would leave cores idle.
+
+    Spark sizes its splits for cheap scans, but work on texts costs far more than moving them. A
+    table with a file or a full split for every core, as any large one has, is not shuffled.
+    """
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size >= cores * spark._jconf.filesMaxPartitionBytes():
+        return table
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return table.repartition(tasks) if tasks >= 2 * max(len(table.inputFiles()), 1) else table
+
 
 def text_of(column: str | Column) -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
