@@ -27,15 +27,28 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
 NAME = "name"
 
+# The words for kinds of street, by where they stand: after its name, joined to it, or before it.
+_STREET_AFTER = "Street|Avenue|Road|Lane|Drive|Boulevard|St|Ave|Rd|Blvd"
+_STREET_JOINED = "straße|strasse|gasse|allee"
+_STREET_BEFORE = "(?:[Rr]ue|avenue|boulevard|[Cc]alle|[Aa]venida)(?: de la| del| des?| du)?"
+# The part of a lower-cased address that says nothing about which address it is.
+STREET_WORD = (
+    rf"(?<= )(?:{_STREET_AFTER.lower()})$|(?:{_STREET_JOINED})(?= \d)|(?<!\S){_STREET_BEFORE}(?= )"
+)
+
 # Scripts without case are written without spaces, so their letters do not hide a boundary.
 _WORDLIKE = r"\p{LC}\p{Nd}"
 _STARTS, _ENDS = rf"(?<![{_WORDLIKE}])", rf"(?![{_WORDLIKE}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}+"
 _COUNTRY_CODE = r"\+(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _CAPITALISED = r"(?:O['’]|Ma?c(?=\p{Lu}))?\p{Lu}[\p{Ll}\p{M}]++"
 _SURNAME = rf"{_CAPITALISED}(?:-{_CAPITALISED})?"
 _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)})"
 _TITLE = r"(?:(?:Mrs?|Ms|Dra?|Prof|Sra?|Mme)\.?|Herr|Frau|Monsieur|Madame|Señora?) "
+_STREET_NAME = rf"{_SURNAME}(?: {_SURNAME}){{0,2}}"
+# A year is not taken for a house number, as in "in 2008 Wall Street fell".
+_HOUSE_NUMBER = r"(?!(?:1[89]|20)\d\d\b)[1-9]\d{0,4}+[A-Za-z]?"
 
 
 @dataclass(frozen=True)
@@ -54,19 +67,38 @@ KINDS = (
         r"""["']?(?: ?= ?|: ?(?=["']|[^\s\d]{0,64}+\d))["']?""",
         r"""[^\s"',;]{5,}[\p{L}\d]={0,2}""",
     ),
+    Kind("secret", r"[a-z][a-z\d+]{1,20}+://[^\s:/@]{1,64}+:", r"[^\s/@]++@[\w.-]*\w"),
+    Kind(
+        "secret",
+        r"BEGIN (?:[A-Z]++ )?PRIVATE KEY-----\s++",
+        r"[A-Za-z\d+/=]{16,}+(?:\r?\n[A-Za-z\d+/=]++)*+",
+    ),
     Kind(
         "email",
         "",
         rf"(?<![._%+-])[{_WORDLIKE}._%+-]++@(?:[{_WORDLIKE}-]++\.){{1,8}}\p{{LC}}{{2,}}+",
     ),
     Kind("secret", "A[KS]IA", r"[A-Z\d]{16}"),
-    Kind("secret", "(?:gh[pousr]_|sk-|[sr]k_live_)", r"[A-Za-z\d]{20,}+"),
+    Kind("secret", "(?:gh[pousr]_|hf_|sk-|[sr]k_live_)", r"[A-Za-z\d]{20,}+"),
+    Kind("secret", "(?:AIza|github_pat_|glpat-|xox[abprs]-)", r"[\w-]{20,}+"),
+    Kind("secret", r"(?:Bearer )?eyJ[\w-]++\.eyJ", r"[\w-]++\.[\w-]{16,}+"),
+    Kind("secret", "Bearer ", r"(?=[^\s\d]{0,64}+\d)[\w+/-]{20,}+"),
     Kind("ip", "", rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
+    Kind(
+        "ipv6",
+        r"(?:[23]\p{XDigit}{3}|(?i:fe80|f[cd]\p{XDigit}{2})):",
+        rf"(?:(?:{_HEXTET}:){{6}}{_HEXTET}|(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}})",
+    ),
+    Kind("mac", "", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}"),
     Kind("iban", "", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Kind("card", "", r"(?:\d{4}(?:[ -]?\d{4}){3}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{5})"),
     Kind("ssn", "", r"\d{3}-\d\d-\d{4}"),
     Kind("phone", _COUNTRY_CODE, r"(?:[ .()-]{0,2}\d){7,12}"),
     Kind("phone", "", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"),
+    Kind("street", "", rf"{_HOUSE_NUMBER} {_STREET_NAME} (?:{_STREET_AFTER})"),
+    Kind("street", "", rf"{_HOUSE_NUMBER},? {_STREET_BEFORE} {_STREET_NAME}"),
+    Kind("street", "", rf"{_STREET_BEFORE} {_STREET_NAME},? {_HOUSE_NUMBER}"),
+    Kind("street", "", rf"\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_STREET_JOINED}) {_HOUSE_NUMBER}"),
     Kind(NAME, rf"(?=\p{{Lu}})(?:{_TITLE}){{1,3}}", rf"{_SURNAME}(?: {_SURNAME})?"),
     Kind(
         NAME,

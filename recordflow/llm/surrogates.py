@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.common import constant, once
 from recordflow.functions.pseudonyms import hmac_sha256
-from recordflow.llm.entities import GIVEN_NAMES, MENTION, NAME, entities_in, mention_pattern
+from recordflow.llm.entities import (
+    GIVEN_NAMES,
+    MENTION,
+    NAME,
+    STREET_WORD,
+    entities_in,
+    mention_pattern,
+)
 from recordflow.llm.tasks import packed_row, unpacked
 from recordflow.operators.lookup import lookup
 from recordflow.workspace import materialize
@@ -49,11 +56,11 @@ def replace_entities(
 ) -> DataFrame:
     """Replace the entities in ``text``, and add or replace their number in the column ``count``.
 
-    Entities are names, emails, phone, card, bank account and social security numbers, IPv4
-    addresses and credentials. Everything else in the whole text, and every other column, stays as
-    it is; so does a null or empty text. Repeated rows stay, and agree. Of two entities that draw
-    the same surrogate, the lesser keeps it. An empty table stays empty. Only the documents that
-    hold an entity are shuffled.
+    Entities are names; email, street, IP and MAC addresses; phone, card, bank account and social
+    security numbers; and credentials, such as tokens, private keys and logins in URLs. Everything
+    else in the whole text, and every other column, stays as it is; so does a null or empty text.
+    Repeated rows stay, and agree. Of two entities that draw the same surrogate, the lesser keeps
+    it. An empty table stays empty. Only the documents that hold an entity are shuffled.
     """
     own_text, has_entity = F.col("row")[text], F.col("has_entity")
     searched = once(F.coalesce(own_text.rlike(MENTION), F.lit(False)))
@@ -169,7 +176,7 @@ def _drawn(kind: Column, identity: Column, seed: Column, growth: int) -> Column:
     if growth > 0:
         filler = F.when(kind == NAME, F.left(body, F.lit(1))).otherwise("0")
         body = F.concat(body, F.repeat(filler, growth))
-    is_hex = (kind == "secret") & identity.rlike(r"^\p{XDigit}+$")
+    is_hex = kind.isin("ipv6", "mac") | (kind == "secret") & identity.rlike(r"^\p{XDigit}+$")
     redrawn = F.when(is_hex, _redrawn(body, pick, ((r"\p{L}", "abcdef"), *_ALPHABETS[:1])))
     redrawn = F.array(F.concat(head, redrawn.otherwise(_redrawn(body, pick, _ALPHABETS)), tail))
 
@@ -178,6 +185,7 @@ def _drawn(kind: Column, identity: Column, seed: Column, growth: int) -> Column:
         return (
             F.when(kind == "card", _with_luhn_digit(value))
             .when(kind == "iban", _with_iban_digits(value))
+            .when(kind == "street", _with_street_word(value, identity))
             .when(kind.isin("phone", "ssn"), F.overlay(value, leading_digit, 1))
             .when((kind == "ip") & F.lit(growth <= 0), _address_like(identity, pick))
             .otherwise(value)
@@ -211,6 +219,13 @@ def _address_like(address: Column, pick: Callable) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), other), ".")
 
 
+def _with_street_word(drawn: Column, address: Column) -> Column:
+    """A drawn address with the real one's word for its kind of street, and no leading zero."""
+    word = F.regexp_extract(address, STREET_WORD, 0)
+    worded = F.overlay(drawn, word, F.regexp_instr(address, F.lit(STREET_WORD)))
+    return F.regexp_replace(worded, r"(?<!\S)0", "1")
+
+
 def _with_luhn_digit(number: Column) -> Column:
     def worth(digit: Column, place: Column) -> Column:
         doubled = F.translate(digit, "0123456789", "0246813579")
