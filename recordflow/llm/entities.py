@@ -107,7 +107,11 @@ KINDS = (
     ),
 )
 
-MENTION = f"{_STARTS}(?:{'|'.join(kind.lead + kind.value for kind in KINDS)}){_ENDS}"
+# Most of a text is plain lower-case words. Such a word opens a mention only if it is a kind of
+# street or is assigned to, so all others are passed over without trying each kind on them.
+NOT_PROSE = rf"(?>(?!\p{{Ll}}*+[,.]?+\s(?!=))|(?={_STREET_BEFORE}))"
+_ANY_KIND = "|".join(kind.lead + kind.value for kind in KINDS)
+MENTION = f"{_STARTS}{NOT_PROSE}(?:{_ANY_KIND}){_ENDS}"
 
 
 def mention_pattern(text: Column) -> Column:
