@@ -13,7 +13,7 @@ from recordflow.llm.decontamination import drop_contaminated
 from recordflow.llm.near_duplicates import drop_near_duplicates
 from recordflow.llm.packing import pack_by_retrieval
 from recordflow.llm.quality_rules import drop_low_quality
-from recordflow.llm.queries import read, read_texts, surrogate_secret
+from recordflow.llm.queries import read, read_documents, surrogate_secret
 from recordflow.llm.surrogates import replace_entities
 from recordflow.workspace import materialize_step, release
 
@@ -60,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each result is written to the shared folder, and replaces the working tables before it.
     """
-    docs, written = read_texts(spark, sf_dir), []
+    docs, written = read_documents(spark, sf_dir), []
     for name, stage in STAGES:
         docs = materialize_step(partial(stage, spark, docs, sf_dir), name)
         release(*written)

@@ -33,8 +33,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def read_texts(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    return over_all_cores(read(spark, data_dir, table))
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return over_all_cores(read(spark, data_dir, "documents"))
 
 
 def surrogate_secret(spark: SparkSession) -> str:
@@ -46,31 +46,31 @@ def surrogate_secret(spark: SparkSession) -> str:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    extracted = extract_main_text(read_texts(spark, data_dir, "pages"))
+    extracted = extract_main_text(read(spark, data_dir, "pages"))
     return extracted.select("page_id", "url", "text", "n_chars")
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per encoded length, with the totals that each length leaves as a context limit."""
-    return length_histogram(read_texts(spark, data_dir))
+    return length_histogram(read_documents(spark, data_dir))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items that it holds."""
-    docs = read_texts(spark, data_dir).select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return find_leaks(docs, read(spark, data_dir, "benchmark")).drop("text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
-    docs = read_texts(spark, data_dir).select("doc_id", "text", "lang", _held_out(5, 0))
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", _held_out(5, 0))
     model = fit_language_model(docs.where("NOT held_out"))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in sequences of 4,096, with a checksum of each piece."""
-    pieces = pack_by_retrieval(read_texts(spark, data_dir))
+    pieces = pack_by_retrieval(read_documents(spark, data_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
@@ -79,12 +79,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, its rules' votes, and whether it is kept."""
-    return judge_quality(read_texts(spark, data_dir), keep=["doc_id"])
+    return judge_quality(read_documents(spark, data_dir), keep=["doc_id"])
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, learned from two thirds of the labels."""
-    docs = read_texts(spark, data_dir).select("doc_id", "text", _held_out(3, 1))
+    docs = read_documents(spark, data_dir).select("doc_id", "text", _held_out(3, 1))
     measured = materialize(with_statistics(docs).drop("text"), "statistics")
     labels = read(spark, data_dir, "labels").select("doc_id", "quality").distinct()
     model = fit_quality_model(measured.where("NOT held_out").join(labels, "doc_id"))
@@ -93,12 +93,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, by four-word shingles."""
-    return near_duplicate_groups(read_texts(spark, data_dir), Sketcher(shingle_words=4))
+    return near_duplicate_groups(read_documents(spark, data_dir), Sketcher(shingle_words=4))
 
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability by bytes and by words, learned from six sevenths."""
-    docs = read_texts(spark, data_dir).select("doc_id", "text", _held_out(7, 2))
+    docs = read_documents(spark, data_dir).select("doc_id", "text", _held_out(7, 2))
     training = docs.where("NOT held_out")
     unigrams = fit_unigrams(training)
     scored = score_texts(docs, keep=["doc_id", "held_out"], words=unigrams, ppm=fit_ppm(training))
@@ -116,7 +116,7 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with stand-ins for its personal data and credentials."""
-    docs = read_texts(spark, data_dir).select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return replace_entities(docs, surrogate_secret(spark))
 
 
