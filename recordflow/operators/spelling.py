@@ -30,7 +30,7 @@ def near_spellings(texts: DataFrame, keys: Sequence[str], text: str) -> DataFram
     pairs = _candidates(members.drop("row"))
     for side in "ab":
         rows = members.select(F.col("id").alias(f"id_{side}"), F.col("row").alias(side))
-        pairs = lookup(pairs, rows, [f"id_{side}"], "inner")
+        pairs = lookup(pairs, rows, [f"id_{side}"], "probe")
 
     one, other = F.col("a"), F.col("b")
     in_order = one[text] < other[text]
@@ -68,7 +68,7 @@ def _candidates(members: DataFrame) -> DataFrame:
     probes = thirds.select("signature", F.struct("id", "text").alias("b"))
     comes_first = (F.length("a.text") < F.length("b.text")) | (F.col("a.id") < F.col("b.id"))
     is_near = F.levenshtein("a.text", "b.text", MAX_EDITS) > 0
-    pairs = _id_pairs(lookup(probes, owners, ["signature"], "inner").where(comes_first & is_near))
+    pairs = _id_pairs(lookup(probes, owners, ["signature"], "probe").where(comes_first & is_near))
     if not crowded.isEmpty():
         in_crowds = lookup(thirds, crowded, ["signature"], "left_semi").select(members.columns)
         variants = _variants(in_crowds.repartition(shuffle_partitions(members), "id").distinct())

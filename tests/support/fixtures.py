@@ -9,7 +9,7 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from recordflow.operators.components import FINISH_SETTING
 from recordflow.operators.skew import SAMPLE_RATE_SETTING
@@ -76,6 +76,20 @@ def either_size(request, spark):
         yield
 
 
+@pytest.fixture
+def written_joins(monkeypatch):
+    """The joins that Spark plans for each Parquet table written during the test, one line each."""
+    joins, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+        joins.extend(line.lstrip(" :+-") for line in plan.splitlines() if "Join " in line)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return joins
+
+
 @pytest.fixture(scope="session")
 def built_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("built"), odd_tables.build())

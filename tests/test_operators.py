@@ -191,3 +191,14 @@ def test_many_names_of_one_length_and_prefix_are_spread_over_tasks(spark, as_if_
     monkeypatch.setattr(spelling, "lookup", recorded)
     near_spellings(names, ["home"], "name")
     assert joins == [(50_000, True)]
+
+
+@pytest.mark.parametrize("limit, join", [("64k", "SortMergeJoin"), ("10m", "BroadcastHashJoin")])
+def test_near_spellings_broadcasts_no_probes_or_pairs(spark, written_joins, tmp_path, limit, join):
+    names = spark.range(3000).selectExpr("id DIV 2 home", "md5(string(id DIV 2)) || id % 2 name")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        near_spellings(names, ["home"], "name").write.parquet(str(tmp_path / "pairs"))
+    assert not [line for line in written_joins if "BuildLeft" in line]
+    assert [line.split()[0] for line in written_joins if "levenshtein(a" in line][0] == join
+    found = spark.read.parquet(str(tmp_path / "pairs")).select("a.home", "distance")
+    assert_same_rows(found, [(home, 1) for home in range(1500)])
