@@ -132,7 +132,7 @@ def _with_frequencies(profiles: DataFrame) -> DataFrame:
     repeated = values.groupBy("value").count().where(F.col("count") > 1)
     counts = [F.max(F.when(F.col("field") == at, F.col("count"))) for at in range(len(_FIELDS))]
     frequencies = (
-        lookup(values, repeated, ["value"], "inner")
+        lookup(values, repeated, ["value"], "probe")
         .groupBy("node")
         .agg(F.array(*counts).alias("frequency"))
     )
@@ -154,7 +154,7 @@ def _training_pairs(profiles: DataFrame) -> DataFrame:
         .where(F.col("n") > 1)
     )
     return (
-        lookup(members, leaders, ["group"], "inner")
+        lookup(members, leaders, ["group"], "probe")
         .where(F.col("node") != F.col("leader"))
         .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
         .distinct()
@@ -179,7 +179,7 @@ def _promising_pairs(
     signature = F.xxhash64("block", *(F.zeroifnull(F.col(name)["hash"]) for name in _FIELDS))
     signed = choices.where(_same_person(priors, evidence) >= threshold * (1 - 1e-9))
     signed = materialize(signed.select(signature.alias("signature"), "node"), "signatures")
-    met = lookup(*(signed.toDF("signature", side) for side in "ab"), ["signature"], "inner")
+    met = lookup(*(signed.toDF("signature", side) for side in "ab"), ["signature"], "probe")
     return met.where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 
@@ -230,7 +230,7 @@ def _compare(candidates: DataFrame, profiles: DataFrame, population: int) -> Dat
     pairs = candidates = materialize(candidates, "candidates")
     for side in "ab":
         details = profiles.select(F.col("node").alias(side), F.struct("*").alias(f"profile_{side}"))
-        pairs = lookup(pairs, details, [side], "inner")
+        pairs = lookup(pairs, details, [side], "probe")
     one, other = F.col("profile_a"), F.col("profile_b")
 
     def surprise(at: int) -> Column:

@@ -142,3 +142,9 @@ def test_centres_find_towns_on_the_date_line_and_at_the_pole(spark, rng):
     centres = fit_centres(frame(spark, rows, "flat_users"), count=3)
     for centre, town in zip(centres, [(-33, 21), (12, 180), (90, 0)], strict=True):
         assert haversine_km(*centre, *town) < 30
+
+
+def test_linkage_broadcasts_neither_group_members_nor_pairs(spark, rng, written_joins):
+    rows = population(rng, 200)
+    assert link_records(frame(spark, rows, "flat_users")).persons.count() == len(rows)
+    assert written_joins and not [line for line in written_joins if "BuildLeft" in line]
